@@ -93,11 +93,16 @@ def campaign_list_matches(list_files: DataFrame, list_rows: DataFrame, members:
 
 
 def specialty_addon(requests: DataFrame, members: DataFrame, specialty_vocab: DataFrame,
-                    list_files: DataFrame, list_rows: DataFrame) -> DataFrame:
-    """``addon_id, campaign_id, userid``: SDA members not already on the campaign's client list."""
+                    list_files: DataFrame, list_rows: DataFrame,
+                    on_list: DataFrame | None = None) -> DataFrame:
+    """``addon_id, campaign_id, userid``: SDA members not already on the campaign's client list.
+
+    ``on_list`` may pass :func:`campaign_list_matches` when the caller has it already.
+    """
     crit = request_criteria(requests.where(F.col("kind") == "SDA"), specialty_vocab)
     chosen = _criteria_members(members, crit)
-    on_list = campaign_list_matches(list_files, list_rows, members)
+    if on_list is None:
+        on_list = campaign_list_matches(list_files, list_rows, members)
     return (chosen.join(on_list, ["campaign_id", "userid"], "left_anti")
             .select("addon_id", "campaign_id", "userid"))
 
@@ -123,7 +128,7 @@ def behavior_addon(requests: DataFrame, campaigns: DataFrame, lookups: DataFrame
                                         F.lit(False)))))
     on_list = campaign_list_matches(list_files, list_rows, members)
     kept = qualified.join(on_list, ["campaign_id", "userid"], "left_anti")
-    sda = specialty_addon(requests, members, specialty_vocab, list_files, list_rows)
+    sda = specialty_addon(requests, members, specialty_vocab, list_files, list_rows, on_list)
     in_sda = sda.select("campaign_id", "userid").distinct().withColumn("in_sda", F.lit(True))
     kept = (kept.join(in_sda, ["campaign_id", "userid"], "left")
             .where(~(F.col("dedupe") & F.coalesce("in_sda", F.lit(False)))))

@@ -5,11 +5,13 @@ when the ME number is equal and tier 3 when first name, last name and ZIP all ar
 row takes its best (lowest) tier, the lowest ``userid`` of that tier and reports how many
 members were candidates there.
 
-Plan shape: one equi-join per tier, never a join on ``npi OR me OR name`` (which Spark can
-only run as a nested loop).  The tiers are unioned and reduced by a single aggregation on
-``row_id`` that keeps, per tier, the least ``userid`` and a count.  Both are combinable, so
-Spark pre-aggregates on the map side and shuffles at most one row per list row and map task.
-Blank keys are NULL and are filtered before each join, so they never match each other.
+Plan shape: never a join on ``npi OR me OR name`` (which Spark can only run as a nested
+loop).  Each list row and each member is exploded into one tier-tagged key per tier it can
+match in, and a single equi-join on that key finds the candidates of every tier at once.  The
+candidates are reduced by one aggregation on ``row_id`` that keeps, per tier, the least
+``userid`` and a count.  Both are combinable, so Spark pre-aggregates on the map side and
+shuffles at most one row per list row and map task.  Blank keys are NULL and produce no key,
+so they never match each other.
 
 The fuzzy 3PT variant allows one edit in the last name without comparing every pair of a
 ZIP and first-name block: each last name is expanded into its one-deletion variants and
@@ -65,33 +67,47 @@ def member_keys(members: DataFrame) -> DataFrame:
     )
 
 
-def _tier_join(left: DataFrame, members: DataFrame, keys: Sequence[str], tier: int,
-               left_id: str, left_carry: Sequence[str]) -> DataFrame:
-    present = [F.col(k).isNotNull() for k in keys]
-    cond = present[0]
-    for p in present[1:]:
-        cond = cond & p
-    lhs = left.select(left_id, *left_carry, *keys).where(cond)
-    rhs = members.select("userid", *keys).where(cond)
-    return lhs.join(rhs, list(keys), "inner").select(
-        left_id, *left_carry, "userid", F.lit(tier).alias("tier"))
+TIER_KEYS = {NPI: ("k_npi",), ME: ("k_me",), NAME_ZIP: ("k_fname", "k_lname", "k_zip")}
+# Joins the parts of the 3PT key; it never occurs in a cleaned name or ZIP.
+_KEY_SEP = "\u0001"
 
 
-TIER_KEYS = {NPI: ("k_npi",), ME: ("k_me",), NAME_ZIP: ("k_fname", "k_lname", "k_zip")}
+def tier_key(tier: int) -> Column:
+    """The tier-tagged join key of a row for one tier, NULL when a part of it is missing."""
+    parts = [F.col(k) for k in TIER_KEYS[tier]]
+    present = parts[0].isNotNull()
+    for p in parts[1:]:
+        present = present & p.isNotNull()
+    key = F.concat_ws(_KEY_SEP, F.lit(str(tier)), *parts)
+    return F.when(present, key)
+
+
+def tier_keys(tiers: Sequence[int], uses: dict[int, Column] | None = None) -> Column:
+    """Array of ``(tier, key)`` structs of a row, one per tier it can match in.
+
+    ``uses`` optionally restricts a tier to rows where its condition holds.
+    """
+    entries = []
+    for t in tiers:
+        key = tier_key(t)
+        if uses is not None and t in uses:
+            key = F.when(uses[t], key)
+        entries.append(F.struct(F.lit(t).alias("cand_tier"), key.alias("key")))
+    return F.filter(F.array(*entries), lambda e: e["key"].isNotNull())
 
 
 def tier_candidates(left: DataFrame, members: DataFrame, tiers: Sequence[int] = ALL_TIERS,
-                    left_id: str = "row_id", left_carry: Sequence[str] = ()) -> DataFrame:
-    """All (left row, member, tier) candidate pairs for the given tiers.
+                    left_id: str = "row_id", left_carry: Sequence[str] = (),
+                    uses: dict[int, Column] | None = None) -> DataFrame:
+    """All (left row, member, ``cand_tier``) candidate pairs for the given tiers, in one equi-join.
 
-    ``left`` and ``members`` carry the cleaned key columns of :func:`list_keys` and
-    :func:`member_keys`.
+    Each side is exploded into its tier-tagged keys, so every tier is matched by the same join:
+    each side is scanned and shuffled once, and blank keys never join.  ``left`` and
+    ``members`` carry the cleaned key columns of :func:`list_keys` and :func:`member_keys`.
     """
-    parts = [_tier_join(left, members, TIER_KEYS[t], t, left_id, left_carry) for t in tiers]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    lhs = left.select(left_id, *left_carry, F.inline(tier_keys(tiers, uses)))
+    rhs = members.select("userid", F.inline(tier_keys(tiers)).alias("m_tier", "key")).drop("m_tier")
+    return lhs.join(rhs, "key").select(left_id, *left_carry, "userid", "cand_tier")
 
 
 def _deletion_variants(c: str) -> Column:
@@ -122,7 +138,7 @@ def fuzzy_name_zip_candidates(left: DataFrame, members: DataFrame, max_edits: in
                    F.explode(_deletion_variants("k_lname")).alias("variant")))
     pairs = lhs.join(rhs, [*keys, "variant"], "inner")
     close = pairs.where(F.levenshtein("l_lname", "m_lname", max_edits) >= 0)
-    return close.select(left_id, "userid").distinct().withColumn("tier", F.lit(NAME_ZIP))
+    return close.select(left_id, "userid").distinct().withColumn("cand_tier", F.lit(NAME_ZIP))
 
 
 def tier_summary(candidates: DataFrame, tiers: Sequence[int] = ALL_TIERS,
@@ -134,7 +150,7 @@ def tier_summary(candidates: DataFrame, tiers: Sequence[int] = ALL_TIERS,
     """
     aggs = []
     for t in tiers:
-        in_tier = F.col("tier") == t
+        in_tier = F.col("cand_tier") == t
         aggs.append(F.min(F.when(in_tier, F.col("userid"))).alias(f"u{t}"))
         aggs.append(F.count(F.when(in_tier, F.lit(1))).alias(f"n{t}"))
     return candidates.groupBy(left_id).agg(*aggs)

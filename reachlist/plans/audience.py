@@ -4,8 +4,8 @@ A campaign's *matched audience* is the set of members its match mode matches to
 files of kind ``list`` (Standard modes use tiers 1-3, Exact modes 1-2, Fuzzy tier 3, None
 nothing).  A member on several rows keeps the row with the lowest ``row_id``.
 
-All campaigns are matched in one plan: every list row is joined once per tier, restricted to
-rows whose campaign mode uses that tier, and the per-row choice depends on the row's mode.
+All campaigns are matched in one plan: every list row offers one key per tier its campaign's
+mode uses, one join finds all candidates, and the per-row choice depends on the row's mode.
 """
 
 from __future__ import annotations
@@ -16,8 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reachlist.operators.match import (
-    ALL_TIERS, ME, MODE_TIERS, NAME_ZIP, NPI, TIER_KEYS, best_of, list_keys, member_keys,
-    tier_summary,
+    ALL_TIERS, ME, MODE_TIERS, NPI, best_of, list_keys, member_keys, tier_candidates,
 )
 from reachlist.functions.keys import match_id, match_name, match_zip
 
@@ -51,25 +50,27 @@ def mode_choice(mode: Column) -> Column:
 
 def matched_rows(campaigns: DataFrame, list_files: DataFrame, list_rows: DataFrame,
                  members: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """Matched list rows of every campaign: row_id, campaign_id, userid, match_tier, carried columns."""
+    """Matched list rows of every campaign: row_id, campaign_id, userid, match_tier, carried columns.
+
+    A row offers a key only for the tiers its campaign's mode uses, so one join serves every
+    mode.  The row's campaign, mode and carried columns travel with its keys, which spares a
+    join back to the list.
+    """
     rows = campaign_list_rows(campaigns, list_files, list_rows, carry)
-    keyed = list_keys(rows, "campaign_id", "match_mode", *carry)
-    mkeys = member_keys(members)
-    parts = []
-    for tier in ALL_TIERS:
-        keys = list(TIER_KEYS[tier])
-        cond = F.col("match_mode").isin(modes_using(tier))
-        for k in keys:
-            cond = cond & F.col(k).isNotNull()
-        lhs = keyed.where(cond).select("row_id", *keys)
-        rhs = mkeys.select("userid", *keys).where(
-            F.expr(" AND ".join(f"{k} IS NOT NULL" for k in keys)))
-        parts.append(lhs.join(rhs, keys).select("row_id", "userid", F.lit(tier).alias("tier")))
-    cands = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    summary = tier_summary(cands, ALL_TIERS)
-    chosen = (keyed.select("row_id", "campaign_id", "match_mode", *carry)
-              .join(summary, "row_id")
-              .select("row_id", "campaign_id", *carry, mode_choice(F.col("match_mode")).alias("m"))
+    payload = ("campaign_id", "match_mode", *carry)
+    keyed = list_keys(rows, *payload)
+    uses = {t: F.col("match_mode").isin(modes_using(t)) for t in ALL_TIERS}
+    cands = tier_candidates(keyed, member_keys(members), ALL_TIERS, left_carry=payload, uses=uses)
+    aggs = []
+    for t in ALL_TIERS:
+        in_tier = F.col("cand_tier") == t
+        aggs.append(F.min(F.when(in_tier, F.col("userid"))).alias(f"u{t}"))
+        aggs.append(F.count(F.when(in_tier, F.lit(1))).alias(f"n{t}"))
+    # Payload columns are the same on every candidate of a row.
+    aggs += [F.min(c).alias(c) for c in payload]
+    summary = cands.groupBy("row_id").agg(*aggs)
+    chosen = (summary.select("row_id", "campaign_id", *carry,
+                             mode_choice(F.col("match_mode")).alias("m"))
               .where(F.col("m").isNotNull()))
     return chosen.select("row_id", "campaign_id", "m.userid", "m.match_tier", *carry)
 
@@ -97,18 +98,9 @@ def suppressed_members(list_files: DataFrame, suppression_rows: DataFrame, membe
                        tiers: Sequence[int] = ALL_TIERS) -> DataFrame:
     """Members named by a campaign's suppression rows: campaign_id, userid, tier (least tier)."""
     skeys = suppression_keys(list_files, suppression_rows)
-    mkeys = member_keys(members)
-    parts = []
-    for tier in tiers:
-        keys = list(TIER_KEYS[tier])
-        cond = F.expr(" AND ".join(f"{k} IS NOT NULL" for k in keys))
-        lhs = skeys.where(cond).select("campaign_id", *keys)
-        rhs = mkeys.where(cond).select("userid", *keys)
-        parts.append(lhs.join(rhs, keys).select("campaign_id", "userid", F.lit(tier).alias("tier")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.groupBy("campaign_id", "userid").agg(F.min("tier").alias("tier"))
+    cands = tier_candidates(skeys, member_keys(members), tiers, left_id="supp_row_id",
+                            left_carry=("campaign_id",))
+    return cands.groupBy("campaign_id", "userid").agg(F.min("cand_tier").alias("tier"))
 
 
 def suppress(audience: DataFrame, suppressed: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -53,3 +53,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A sub-folder of the shared checkpoint folder for a job's durable intermediate state."""
     return os.path.join(checkpoint_dir(spark), name)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and return a frame reading it back.
+
+    Used where one intermediate result feeds several branches of a plan (a capped audience is
+    counted, joined back and ranked): the branches then read the stored rows instead of each
+    recomputing the whole matching lineage.  The checkpoint is reliable, so it survives the
+    loss of the executors that wrote it.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
