@@ -97,3 +97,21 @@ def read_with_header_names(spark: SparkSession, data_path: str, names: list[str]
     all_names = [*names, *FEED_FILLERS]
     schema = StructType([StructField(n, StringType()) for n in all_names])
     return spark.read.schema(schema).option("header", False).option("sep", sep).option("quote", "\u0000").csv(data_path)
+
+
+def list_headers(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """``path, position, header`` of the first line of every text list file at ``paths``.
+
+    The first line of a file is the one from its first block that was read first; each file's
+    delimiter is decided over the whole file, as for reading.
+    """
+    from reachlist.sources.text_lists import split_fields
+    lines = spark.read.text(paths).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id()).alias("at"),
+        "value")
+    first = lines.groupBy("path").agg(F.min_by("value", "at").alias("line"))
+    delim = sniff_files(spark, paths).select("path", "delimiter")
+    parsed = first.join(delim, "path").where(F.col("delimiter") != "unknown").select(
+        "path", F.posexplode(split_fields(F.col("line"), F.col("delimiter"))).alias("position", "header"))
+    return parsed.select("path", F.col("position").cast("int"), "header")
