@@ -7,7 +7,7 @@ Line 0 holds the header; a data line with another field count than the header go
 quarantine instead of yielding cells.
 
 Parsing is a chain of built-in expressions (a quote-aware regex split), so lines never leave
-the JVM; the per-file tables (delimiter, header) are small and broadcast when measured small.
+the JVM; the per-file tables (delimiter, header) have one row per file and are joined back.
 """
 
 from __future__ import annotations
@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reachlist.operators.headers import sanitize
-from reachlist.operators.joins import broadcast_if_small
 
 PIPE, TAB = "|", "\t"
 TEXT_EXTENSION = ".txt"
@@ -73,14 +72,14 @@ def parse_text_lines(list_files: DataFrame, list_lines: DataFrame, kinds=("list"
     files = list_files.where(F.col("kind").isin(list(kinds)) & is_text_file(F.col("file_name")))
     lines = list_lines.join(files.select("file_id"), "file_id", "left_semi")
     sniffed = sniff_delimiter(files, lines)
-    clear = broadcast_if_small(sniffed.where(F.col("delimiter") != "unknown")
-                               .select("file_id", "delimiter"))
+    # One row per file: adaptive execution broadcasts these per-file tables once it has
+    # measured them, without a second pass over the lines to size them first.
+    clear = sniffed.where(F.col("delimiter") != "unknown").select("file_id", "delimiter")
     unclear = sniffed.where(F.col("delimiter") == "unknown")
     parsed = lines.join(clear, "file_id").select(
         "file_id", "line_no", "line", split_fields(F.col("line"), F.col("delimiter")).alias("fields"))
-    headers = broadcast_if_small(
-        parsed.where(F.col("line_no") == 0)
-        .select("file_id", F.transform("fields", lambda h: sanitize(h)).alias("header")))
+    headers = (parsed.where(F.col("line_no") == 0)
+               .select("file_id", F.transform("fields", lambda h: sanitize(h)).alias("header")))
     data = parsed.where(F.col("line_no") != 0).join(headers, "file_id")
     fits = F.size("fields") == F.size("header")
     cells = (data.where(fits)

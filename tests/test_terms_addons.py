@@ -99,3 +99,18 @@ def test_behavior_addon_rules(spark, sf001):
     assert joined.where("n_lookups < min_n").count() == 0
     assert joined.count() == got.count()
     assert got.groupBy("addon_id", "userid").count().where("count > 1").count() == 0
+
+
+def test_addon_summary_equals_set_union(spark, sf001):
+    from reachlist.plans.audience import matched_audience
+    from reachlist.tables import load_tables
+    t = load_tables(spark, sf001)
+    got = {r.addon_id: (r.campaign_id, r.members, r.with_list) for r in q.addon_summary(spark, sf001).collect()}
+    sda = {(r.addon_id, r.userid) for r in q.specialty_addon(spark, sf001).collect()}
+    bda = {(r.addon_id, r.userid) for r in q.behavior_addon(spark, sf001).collect()}
+    aud = {}
+    for r in matched_audience(t.campaigns, t.list_files, t.list_rows, t.members).collect():
+        aud.setdefault(r.campaign_id, set()).add(r.userid)
+    for r in t.addon_requests.collect():
+        members = {u for a, u in sda | bda if a == r.addon_id}
+        assert got[r.addon_id] == (r.campaign_id, len(members), len(members | aud.get(r.campaign_id, set())))
