@@ -161,3 +161,40 @@ def staging_names(list_files: DataFrame) -> DataFrame:
     counts = named.groupBy("campaign_id", "table_name").agg(F.count("*").alias("n"))
     return named.join(counts, ["campaign_id", "table_name"]).select(
         "file_id", "campaign_id", "table_name", (F.col("n") > 1).alias("clash"))
+
+
+def segment_name(name: str) -> str:
+    """The extract name of a carried segment: lower case; ``group`` and a leading digit get ``_``."""
+    low = name.lower()
+    return f"_{low}" if low == "group" or low[:1].isdigit() else low
+
+
+def carry_segments(df: DataFrame, keys: Sequence[str], cols: Sequence[str],
+                   seg_var: str | None = None) -> DataFrame:
+    """Key columns, then the chosen segment columns, then the split column if it is not among them.
+
+    Carried columns get their extract names (:func:`segment_name`).
+    """
+    carried = list(cols) + ([seg_var] if seg_var and seg_var not in cols else [])
+    return df.select(*keys, *[F.col(c).alias(segment_name(c)) for c in carried])
+
+
+SUPPRESSION_KEYS_EXACT = ("me", "npi")
+SUPPRESSION_KEYS_STANDARD = ("me", "npi", "fname", "lname", "zip")
+
+
+def prepare_suppression(df: DataFrame, mode: str = "Standard") -> DataFrame:
+    """Keys of a suppression list whose columns carry recognised names.
+
+    Absent keys are added as NULL text, NPI, ME and ZIP lose a final ``.0``, and the result holds
+    ``me, npi`` (Exact) or also ``fname, lname, zip`` (Standard).  A full-name column fills
+    missing first and last names.
+    """
+    keys = SUPPRESSION_KEYS_EXACT if mode.startswith("Exact") else SUPPRESSION_KEYS_STANDARD
+    have = set(df.columns)
+    padded = df.withColumns({k: F.lit(None).cast("string") for k in SUPPRESSION_KEYS_STANDARD if k not in have})
+    if "full_name" in have:
+        first, last = split_full_name("full_name")
+        padded = padded.withColumns({"fname": F.coalesce("fname", first), "lname": F.coalesce("lname", last)})
+    cleaned = padded.withColumns({k: strip_float_suffix(k) for k in ("npi", "me", "zip")})
+    return cleaned.select(*keys)

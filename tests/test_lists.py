@@ -56,3 +56,13 @@ def test_edit_hand_cases(spark):
     lines.append(Row(file_id=1, line_no=9, line="short|line"))
     kept = ed.feed_suppression(spark.createDataFrame(lines)).collect()
     assert [(r.line_no, r.zip) for r in kept] == [(0, "02134")]
+
+
+def test_carry_segments_and_prepare_suppression(spark):
+    # Made-up list and suppression rows for the test.
+    df = spark.createDataFrame([("1", "A", "web", "x")], "npi string, Tier string, Group string, `2018_Decile` string")
+    out = ed.carry_segments(df, ["npi"], ["Tier", "Group"], "2018_Decile")
+    assert out.columns == ["npi", "tier", "_group", "_2018_decile"]
+    supp = spark.createDataFrame([("1234.0", None, "Ann Lee", "2134.0")], "npi string, me string, full_name string, zip string")
+    assert [tuple(r) for r in ed.prepare_suppression(supp).collect()] == [(None, "1234", "Ann", "Lee", "2134")]
+    assert ed.prepare_suppression(supp, "Exact").columns == ["me", "npi"]

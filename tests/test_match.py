@@ -26,6 +26,7 @@ def test_match_modes_equal_sql(spark, sf001, job, sql):
 
 
 def _people(spark):
+    # Made-up members and list rows for the test.
     members = spark.createDataFrame([
         Row(userid=1, npi="1000000001", me="0000000011", first_name="Ann", last_name="Lee", zip="02134"),
         Row(userid=2, npi="1000000002", me="0000000022", first_name="Bob", last_name="Wu", zip="10001"),
