@@ -68,37 +68,33 @@ def member_keys(members: DataFrame) -> DataFrame:
 
 
 TIER_KEYS = {NPI: ("k_npi",), ME: ("k_me",), NAME_ZIP: ("k_fname", "k_lname", "k_zip")}
-# Joins the parts of the 3PT key; it never occurs in a cleaned name or ZIP.
-_KEY_SEP = "\u0001"
 
 
-def tier_key(tier: int) -> Column:
-    """The tier-tagged join key of a row for one tier, NULL when a part of it is missing."""
-    parts = [F.col(k) for k in TIER_KEYS[tier]]
-    present = parts[0].isNotNull()
-    for p in parts[1:]:
-        present = present & p.isNotNull()
-    key = F.concat_ws(_KEY_SEP, F.lit(str(tier)), *parts)
-    return F.when(present, key)
+def tier_key_sql(tier: int, use: str | None = None) -> str:
+    """SQL of a row's tier-tagged join key for one tier; NULL when a part is missing or ``use`` fails.
+
+    The parts of the 3PT key are joined by ``chr(1)``, which never occurs in a cleaned name or ZIP.
+    """
+    parts = TIER_KEYS[tier]
+    present = " AND ".join(f"{p} IS NOT NULL" for p in parts)
+    if use:
+        present = f"({use}) AND {present}"
+    return f"CASE WHEN {present} THEN concat_ws(chr(1), '{tier}', {', '.join(parts)}) END"
 
 
-def tier_keys(tiers: Sequence[int], uses: dict[int, Column] | None = None) -> Column:
-    """Array of ``(tier, key)`` structs of a row, one per tier it can match in.
+def tier_keys(tiers: Sequence[int], uses: dict[int, str] | None = None) -> Column:
+    """Array of ``(cand_tier, key)`` structs of a row, one per tier it can match in.
 
-    ``uses`` optionally restricts a tier to rows where its condition holds.
+    ``uses`` optionally restricts a tier to rows where an SQL condition holds.
     """
-    entries = []
-    for t in tiers:
-        key = tier_key(t)
-        if uses is not None and t in uses:
-            key = F.when(uses[t], key)
-        entries.append(F.struct(F.lit(t).alias("cand_tier"), key.alias("key")))
-    return F.filter(F.array(*entries), lambda e: e["key"].isNotNull())
+    entries = ", ".join(
+        f"named_struct('cand_tier', {t}, 'key', {tier_key_sql(t, (uses or {}).get(t))})" for t in tiers)
+    return F.expr(f"filter(array({entries}), e -> e.key IS NOT NULL)")
 
 
 def tier_candidates(left: DataFrame, members: DataFrame, tiers: Sequence[int] = ALL_TIERS,
                     left_id: str = "row_id", left_carry: Sequence[str] = (),
-                    uses: dict[int, Column] | None = None) -> DataFrame:
+                    uses: dict[int, str] | None = None) -> DataFrame:
     """All (left row, member, ``cand_tier``) candidate pairs for the given tiers, in one equi-join.
 
     Each side is exploded into its tier-tagged keys, so every tier is matched by the same join:
@@ -156,15 +152,17 @@ def tier_summary(candidates: DataFrame, tiers: Sequence[int] = ALL_TIERS,
     return candidates.groupBy(left_id).agg(*aggs)
 
 
+def best_of_sql(tiers: Sequence[int]) -> str:
+    """SQL of the struct (match_tier, userid, n_candidates) of the best tier among ``tiers``."""
+    whens = " ".join(
+        f"WHEN n{t} > 0 THEN named_struct('match_tier', {t}, 'userid', u{t}, 'n_candidates', n{t})"
+        for t in tiers)
+    return f"CASE {whens} END"
+
+
 def best_of(tiers: Sequence[int]) -> Column:
     """Struct (match_tier, userid, n_candidates) of the best tier among ``tiers`` with candidates."""
-    options = [
-        F.when(F.col(f"n{t}") > 0, F.struct(
-            F.lit(t).alias("match_tier"), F.col(f"u{t}").alias("userid"),
-            F.col(f"n{t}").alias("n_candidates")))
-        for t in tiers
-    ]
-    return F.coalesce(*options) if len(options) > 1 else options[0]
+    return F.expr(best_of_sql(tiers))
 
 
 def best_match(candidates: DataFrame, tiers: Sequence[int], left_id: str = "row_id") -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reachlist.operators.match import (
-    ALL_TIERS, ME, MODE_TIERS, NPI, best_of, list_keys, member_keys, tier_candidates,
+    ALL_TIERS, ME, MODE_TIERS, NPI, best_of_sql, list_keys, member_keys, tier_candidates,
 )
 from reachlist.functions.keys import match_id, match_name, match_zip
 
@@ -39,13 +39,10 @@ def campaign_list_rows(campaigns: DataFrame, list_files: DataFrame, list_rows: D
                     "npi", "me", "first_name", "last_name", "full_name", "zip"))
 
 
-def mode_choice(mode: Column) -> Column:
+def mode_choice() -> Column:
     """The (match_tier, userid, n_candidates) struct a row takes under its campaign's mode."""
-    out = None
-    for name, tiers in MODE_TIERS.items():
-        out = (F.when(mode == name, best_of(tiers)) if out is None
-               else out.when(mode == name, best_of(tiers)))
-    return out
+    whens = " ".join(f"WHEN '{name}' THEN {best_of_sql(tiers)}" for name, tiers in MODE_TIERS.items())
+    return F.expr(f"CASE match_mode {whens} END")
 
 
 def matched_rows(campaigns: DataFrame, list_files: DataFrame, list_rows: DataFrame,
@@ -59,7 +56,7 @@ def matched_rows(campaigns: DataFrame, list_files: DataFrame, list_rows: DataFra
     rows = campaign_list_rows(campaigns, list_files, list_rows, carry)
     payload = ("campaign_id", "match_mode", *carry)
     keyed = list_keys(rows, *payload)
-    uses = {t: F.col("match_mode").isin(modes_using(t)) for t in ALL_TIERS}
+    uses = {t: "match_mode IN ({})".format(", ".join(f"'{m}'" for m in modes_using(t))) for t in ALL_TIERS}
     cands = tier_candidates(keyed, member_keys(members), ALL_TIERS, left_carry=payload, uses=uses)
     aggs = []
     for t in ALL_TIERS:
@@ -70,7 +67,7 @@ def matched_rows(campaigns: DataFrame, list_files: DataFrame, list_rows: DataFra
     aggs += [F.min(c).alias(c) for c in payload]
     summary = cands.groupBy("row_id").agg(*aggs)
     chosen = (summary.select("row_id", "campaign_id", *carry,
-                             mode_choice(F.col("match_mode")).alias("m"))
+                             mode_choice().alias("m"))
               .where(F.col("m").isNotNull()))
     return chosen.select("row_id", "campaign_id", "m.userid", "m.match_tier", *carry)
 
