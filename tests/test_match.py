@@ -7,7 +7,7 @@ from pyspark.sql import Row
 
 from reachlist.operators import match as m
 from reachlist.plans import matching as q
-from tests.conftest import assert_same
+from tests.conftest import assert_same, sf_dir
 
 CASES = [
     (q.match_npi, q.MATCH_NPI_SQL),
@@ -21,8 +21,10 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_match_modes_equal_sql(spark, sf001, job, sql):
-    assert_same(job(spark, sf001), sql, sf001)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_match_modes_equal_sql(spark, folder, job, sql):
+    d = sf_dir(folder)
+    assert_same(job(spark, d), sql, d)
 
 
 def _people(spark):
