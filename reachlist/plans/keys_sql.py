@@ -1,6 +1,6 @@
 """DuckDB SQL fragments for the comparison cleaning of match keys.
 
-They state the same rules as :mod:`reachlist.functions.keys` in SQL, so the reference SQL of
+They state the same rules as :mod:`reachlist.functions.keys` in SQL, so the SQL statements of
 the matching, suppression and audience queries can be written against the raw tables.
 """
 
