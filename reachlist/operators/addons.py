@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reachlist.functions.terms import split_terms
-from reachlist.operators.joins import broadcast_if_small
-from reachlist.operators.terms import DEFAULT_PERIOD_DAYS, request_criteria
+from reachlist.operators.joins import BROADCAST_MAX_ROWS
+from reachlist.operators.terms import DEFAULT_PERIOD_DAYS, comma_specialties, request_criteria
 
 
 def drug_key(c) -> F.Column:
@@ -56,16 +56,17 @@ def lookup_counts(requests: DataFrame, campaigns: DataFrame, drug_vocab: DataFra
                   lookups: DataFrame) -> DataFrame:
     """``addon_id, userid, n_lookups``: distinct qualifying lookups per request and member."""
     criteria = lookup_criteria(requests, campaigns, drug_vocab)
-    # The overall window, as text cast back to the column's type, prunes the log scan.
-    bounds = criteria.agg(F.min("start").cast("string").alias("lo"),
-                          F.max("end").cast("string").alias("hi")).first()
+    # One small aggregate sizes the criteria table and gives the overall window, which is
+    # pushed into the log scan (as text cast back to the column's type).
+    stats = criteria.agg(F.count("*").alias("n"), F.min("start").cast("string").alias("lo"),
+                         F.max("end").cast("string").alias("hi")).first()
     log = lookups.where(F.col("userid").isNotNull() & F.col("drug").isNotNull())
-    if bounds is not None and bounds["lo"] is not None:
+    if stats["lo"] is not None:
         ts_type = lookups.schema["looked_up_at"].dataType
-        log = log.where((F.col("looked_up_at") > F.lit(bounds["lo"]).cast(ts_type))
-                        & (F.col("looked_up_at") < F.lit(bounds["hi"]).cast(ts_type)))
+        log = log.where((F.col("looked_up_at") > F.lit(stats["lo"]).cast(ts_type))
+                        & (F.col("looked_up_at") < F.lit(stats["hi"]).cast(ts_type)))
     keyed = log.select("lookup_id", "userid", "looked_up_at", drug_key("drug").alias("drug_key"))
-    crit = broadcast_if_small(criteria)
+    crit = F.broadcast(criteria) if stats["n"] <= BROADCAST_MAX_ROWS else criteria
     hits = keyed.join(crit, (keyed.drug_key == crit.drug_key)
                       & (keyed.looked_up_at > crit.start) & (keyed.looked_up_at < crit.end))
     distinct = hits.select("addon_id", "userid", "lookup_id").distinct()
@@ -74,9 +75,9 @@ def lookup_counts(requests: DataFrame, campaigns: DataFrame, drug_vocab: DataFra
 
 def _criteria_members(members: DataFrame, crit: DataFrame) -> DataFrame:
     """Members meeting each request's occupation and specialty criteria (join on occupation)."""
+    # One row per request and occupation: Spark broadcasts it when its measured size is small.
     occ = crit.select("addon_id", "campaign_id", "any_specialty", "specialty_list",
                       F.explode(F.array_distinct("occupation_list")).alias("occupation"))
-    occ = broadcast_if_small(occ)
     joined = members.select("userid", "occupation", "specialty").join(occ, "occupation")
     return joined.where(F.col("any_specialty")
                         | F.coalesce(F.array_contains("specialty_list", F.col("specialty")), F.lit(False)))
@@ -94,12 +95,12 @@ def campaign_list_matches(list_files: DataFrame, list_rows: DataFrame, members:
 
 def specialty_addon(requests: DataFrame, members: DataFrame, specialty_vocab: DataFrame,
                     list_files: DataFrame, list_rows: DataFrame,
-                    on_list: DataFrame | None = None) -> DataFrame:
+                    on_list: DataFrame | None = None, comma_names: list[str] | None = None) -> DataFrame:
     """``addon_id, campaign_id, userid``: SDA members not already on the campaign's client list.
 
     ``on_list`` may pass :func:`campaign_list_matches` when the caller has it already.
     """
-    crit = request_criteria(requests.where(F.col("kind") == "SDA"), specialty_vocab)
+    crit = request_criteria(requests.where(F.col("kind") == "SDA"), specialty_vocab, comma_names)
     chosen = _criteria_members(members, crit)
     if on_list is None:
         on_list = campaign_list_matches(list_files, list_rows, members)
@@ -117,9 +118,10 @@ def behavior_addon(requests: DataFrame, campaigns: DataFrame, lookups: DataFrame
     the same campaign.
     """
     counts = lookup_counts(requests, campaigns, drug_vocab, lookups)
-    crit = request_criteria(requests.where(F.col("kind") == "BDA"), specialty_vocab)
+    names = comma_specialties(specialty_vocab)
+    crit = request_criteria(requests.where(F.col("kind") == "BDA"), specialty_vocab, names)
     people = members.select("userid", "occupation", "specialty")
-    qualified = (counts.join(broadcast_if_small(crit), "addon_id")
+    qualified = (counts.join(crit, "addon_id")
                  .where(F.col("n_lookups") >= F.col("min_lookups"))
                  .join(people, "userid")
                  .where(F.array_contains("occupation_list", F.col("occupation"))
@@ -128,7 +130,11 @@ def behavior_addon(requests: DataFrame, campaigns: DataFrame, lookups: DataFrame
                                         F.lit(False)))))
     on_list = campaign_list_matches(list_files, list_rows, members)
     kept = qualified.join(on_list, ["campaign_id", "userid"], "left_anti")
-    sda = specialty_addon(requests, members, specialty_vocab, list_files, list_rows, on_list)
+    # Only campaigns with a de-duplicating BDA request need their SDA members.
+    dedupe_campaigns = (requests.where((F.col("kind") == "BDA") & F.coalesce("dedupe", F.lit(False)))
+                        .select("campaign_id").distinct())
+    sda_requests = requests.join(dedupe_campaigns, "campaign_id", "left_semi")
+    sda = specialty_addon(sda_requests, members, specialty_vocab, list_files, list_rows, on_list, names)
     in_sda = sda.select("campaign_id", "userid").distinct().withColumn("in_sda", F.lit(True))
     kept = (kept.join(in_sda, ["campaign_id", "userid"], "left")
             .where(~(F.col("dedupe") & F.coalesce("in_sda", F.lit(False)))))

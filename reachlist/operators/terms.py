@@ -43,9 +43,13 @@ def request_specialties(requests: DataFrame, specialty_vocab: DataFrame) -> Data
             .select("addon_id", F.col("position").cast("int"), "specialty"))
 
 
-def request_criteria(requests: DataFrame, specialty_vocab: DataFrame) -> DataFrame:
-    """Per request: occupation and specialty arrays, and whether any specialty qualifies."""
-    names = comma_specialties(specialty_vocab)
+def request_criteria(requests: DataFrame, specialty_vocab: DataFrame,
+                     comma_names: list[str] | None = None) -> DataFrame:
+    """Per request: occupation and specialty arrays, and whether any specialty qualifies.
+
+    ``comma_names`` may pass :func:`comma_specialties` when the caller has it already.
+    """
+    names = comma_names if comma_names is not None else comma_specialties(specialty_vocab)
     return requests.select(
         "addon_id", "campaign_id", "kind",
         split_occupations("occupations").alias("occupation_list"),
