@@ -110,7 +110,8 @@ def specialty_addon(requests: DataFrame, members: DataFrame, specialty_vocab: Da
 
 def behavior_addon(requests: DataFrame, campaigns: DataFrame, lookups: DataFrame,
                    drug_vocab: DataFrame, members: DataFrame, specialty_vocab: DataFrame,
-                   list_files: DataFrame, list_rows: DataFrame) -> DataFrame:
+                   list_files: DataFrame, list_rows: DataFrame,
+                   on_list: DataFrame | None = None, comma_names: list[str] | None = None) -> DataFrame:
     """``addon_id, userid, n_lookups``: BDA members with enough recent lookups.
 
     Members must meet the request's occupation and specialty criteria, must not be on the
@@ -118,7 +119,7 @@ def behavior_addon(requests: DataFrame, campaigns: DataFrame, lookups: DataFrame
     the same campaign.
     """
     counts = lookup_counts(requests, campaigns, drug_vocab, lookups)
-    names = comma_specialties(specialty_vocab)
+    names = comma_names if comma_names is not None else comma_specialties(specialty_vocab)
     crit = request_criteria(requests.where(F.col("kind") == "BDA"), specialty_vocab, names)
     people = members.select("userid", "occupation", "specialty")
     qualified = (counts.join(crit, "addon_id")
@@ -128,7 +129,8 @@ def behavior_addon(requests: DataFrame, campaigns: DataFrame, lookups: DataFrame
                         & (F.col("any_specialty")
                            | F.coalesce(F.array_contains("specialty_list", F.col("specialty")),
                                         F.lit(False)))))
-    on_list = campaign_list_matches(list_files, list_rows, members)
+    if on_list is None:
+        on_list = campaign_list_matches(list_files, list_rows, members)
     kept = qualified.join(on_list, ["campaign_id", "userid"], "left_anti")
     # Only campaigns with a de-duplicating BDA request need their SDA members.
     dedupe_campaigns = (requests.where((F.col("kind") == "BDA") & F.coalesce("dedupe", F.lit(False)))
@@ -183,3 +185,16 @@ def merge_lookups(lookups: DataFrame) -> DataFrame:
     fields = ["userid", "drug", "looked_up_at", "received_at", "channel"]
     return (cleaned.groupBy("lookup_id").agg(F.min(F.struct(*fields)).alias("r"))
             .select("lookup_id", *[f"r.{c}" for c in fields]))
+
+
+def combine_audience(list_members: DataFrame, addon_members: DataFrame) -> DataFrame:
+    """One audience from a campaign's list members and its add-on members.
+
+    ``list_members`` has ``campaign_id, userid`` (a fresh match or an earlier, saved one);
+    ``addon_members`` has ``addon_id, campaign_id, userid``.  Each row keeps its source
+    (``list`` or the add-on id); a member in several sources appears once per source.
+    """
+    listed = list_members.select("campaign_id", "userid", F.lit(None).cast("bigint").alias("addon_id"),
+                                 F.lit("list").alias("source"))
+    added = addon_members.select("campaign_id", "userid", "addon_id", F.lit("addon").alias("source"))
+    return listed.unionByName(added).dropDuplicates(["campaign_id", "userid", "addon_id", "source"])

@@ -114,3 +114,12 @@ def test_addon_summary_equals_set_union(spark, sf001):
     for r in t.addon_requests.collect():
         members = {u for a, u in sda | bda if a == r.addon_id}
         assert got[r.addon_id] == (r.campaign_id, len(members), len(members | aud.get(r.campaign_id, set())))
+
+
+def test_combine_audience_keeps_sources(spark):
+    from reachlist.operators.addons import combine_audience
+    listed = spark.createDataFrame([(1, 10), (1, 10), (1, 11)], "campaign_id long, userid long")
+    added = spark.createDataFrame([(5, 1, 10), (6, 1, 12)], "addon_id long, campaign_id long, userid long")
+    got = sorted(map(tuple, combine_audience(listed, added).collect()), key=str)
+    assert got == sorted([(1, 10, None, "list"), (1, 11, None, "list"), (1, 10, 5, "addon"),
+                          (1, 12, 6, "addon")], key=str)
