@@ -123,3 +123,29 @@ def test_combine_audience_keeps_sources(spark):
     got = sorted(map(tuple, combine_audience(listed, added).collect()), key=str)
     assert got == sorted([(1, 10, None, "list"), (1, 11, None, "list"), (1, 10, 5, "addon"),
                           (1, 12, 6, "addon")], key=str)
+
+
+@pytest.mark.parametrize("folder", ["sf0.1", "odd"])
+def test_explode_specialties_equals_python(spark, folder):
+    import duckdb
+    d = sf_dir(folder)
+    con = duckdb.connect()
+    comma = [r[0] for r in con.execute(f"SELECT specialty FROM '{d}/specialty_vocab.parquet' "
+                                       f"WHERE has_comma OR specialty LIKE '%, %'").fetchall()]
+    want = set()
+    for addon_id, text in con.execute(f"SELECT addon_id, specialties FROM '{d}/addon_requests.parquet'").fetchall():
+        if text is None or text.strip() == "":
+            continue
+        parts, i, pos = text.split(", "), 0, 0
+        while i < len(parts):
+            for n in sorted(comma, key=len, reverse=True):
+                k = n.count(", ") + 1
+                if ", ".join(parts[i:i + k]) == n:
+                    want.add((addon_id, pos, n))
+                    i += k
+                    break
+            else:
+                want.add((addon_id, pos, parts[i]))
+                i += 1
+            pos += 1
+    assert {tuple(r) for r in q.explode_specialties(spark, d).collect()} == want
