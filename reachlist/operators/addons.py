@@ -38,10 +38,11 @@ def lookup_criteria(requests: DataFrame, campaigns: DataFrame, drug_vocab: DataF
                         F.explode(split_terms("drugs")).alias("term"))
              .select("addon_id", "by_class", drug_key("term").alias("drug_key")))
     vocab = drug_vocab.select(drug_key("drug").alias("vkey"), "therapy_class")
-    classes = (terms.where("by_class").join(F.broadcast(vocab.where(F.col("therapy_class").isNotNull())),
+    # Vocabulary joins stay inside this small criteria plan; Spark picks their strategy by size.
+    classes = (terms.where("by_class").join(vocab.where(F.col("therapy_class").isNotNull()),
                                            F.col("drug_key") == F.col("vkey"))
                .select("addon_id", "therapy_class").distinct())
-    by_class = (classes.join(F.broadcast(vocab), "therapy_class")
+    by_class = (classes.join(vocab, "therapy_class")
                 .select("addon_id", F.col("vkey").alias("drug_key")))
     keys = terms.select("addon_id", "drug_key").unionByName(by_class).distinct()
     window = bda.join(campaigns.select("campaign_id", "as_of"), "campaign_id").select(
