@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reachlist.functions.terms import split_terms
-from reachlist.operators.joins import BROADCAST_MAX_ROWS
+from reachlist.operators.joins import BROADCAST_MAX_ROWS, broadcast_if_small
 from reachlist.operators.terms import DEFAULT_PERIOD_DAYS, comma_specialties, request_criteria
 
 
@@ -37,8 +37,8 @@ def lookup_criteria(requests: DataFrame, campaigns: DataFrame, drug_vocab: DataF
     terms = (bda.select("addon_id", F.coalesce("by_class", F.lit(False)).alias("by_class"),
                         F.explode(split_terms("drugs")).alias("term"))
              .select("addon_id", "by_class", drug_key("term").alias("drug_key")))
-    vocab = drug_vocab.select(drug_key("drug").alias("vkey"), "therapy_class")
-    # Vocabulary joins stay inside this small criteria plan; Spark picks their strategy by size.
+    # The vocabulary is broadcast once its row count is checked.
+    vocab = broadcast_if_small(drug_vocab.select(drug_key("drug").alias("vkey"), "therapy_class"))
     classes = (terms.where("by_class").join(vocab.where(F.col("therapy_class").isNotNull()),
                                            F.col("drug_key") == F.col("vkey"))
                .select("addon_id", "therapy_class").distinct())
