@@ -66,3 +66,14 @@ def test_carry_segments_and_prepare_suppression(spark):
     supp = spark.createDataFrame([("1234.0", None, "Ann Lee", "2134.0")], "npi string, me string, full_name string, zip string")
     assert [tuple(r) for r in ed.prepare_suppression(supp).collect()] == [(None, "1234", "Ann", "Lee", "2134")]
     assert ed.prepare_suppression(supp, "Exact").columns == ["me", "npi"]
+
+
+def test_rank_distinct_equals_sort(spark):
+    from reachlist.operators.report import rank_distinct
+    # Made-up values: short, empty, shared prefixes, accents and upper/lower case.
+    values = ["", "a", "ab", "abc", "abd", "b", "B", "Zoë", "zo", "é", "10", "2", "ab "]
+    df = spark.createDataFrame([(g, v) for g in (1, 2) for v in values[g - 1:]], "g long, v string")
+    got = {(r.g, r.v): r.rank for r in rank_distinct(df, "g", "v").collect()}
+    for g in (1, 2):
+        ordered = sorted(values[g - 1:], key=lambda x: x.encode("utf-8"))
+        assert all(got[(g, v)] == i for i, v in enumerate(ordered))
