@@ -28,7 +28,6 @@ from pyspark.sql import functions as F
 
 from reachlist.functions.keys import list_first_last, match_id, match_name, match_zip
 
-KEY_COLUMNS = ("k_npi", "k_me", "k_fname", "k_lname", "k_zip")
 NPI, ME, NAME_ZIP = 1, 2, 3
 ALL_TIERS = (NPI, ME, NAME_ZIP)
 

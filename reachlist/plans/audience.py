@@ -20,10 +20,6 @@ from reachlist.operators.match import (
 )
 from reachlist.functions.keys import match_id, match_name, match_zip
 
-STANDARD_MODES = ("Standard", "Standard_Seg")
-EXACT_MODES = ("Exact", "Exact_Seg")
-
-
 def modes_using(tier: int) -> list[str]:
     return [m for m, ts in MODE_TIERS.items() if tier in ts]
 
@@ -106,9 +102,6 @@ def suppress(audience: DataFrame, suppressed: DataFrame) -> DataFrame:
                          "left_anti")
 
 
-SUPP_MODE_TIERS = {"Standard": ALL_TIERS, "Exact": (NPI, ME)}
-
-
 def targeting_audience(campaigns: DataFrame, list_files: DataFrame, list_rows: DataFrame,
                        members: DataFrame, suppression_rows: DataFrame,
                        carry: Sequence[str] = (), case_type: str | None = "Targeting") -> DataFrame:

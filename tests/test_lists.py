@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from reachlist.operators import edit as ed
 from reachlist.plans import lists as q
@@ -77,3 +78,17 @@ def test_rank_distinct_equals_sort(spark):
     for g in (1, 2):
         ordered = sorted(values[g - 1:], key=lambda x: x.encode("utf-8"))
         assert all(got[(g, v)] == i for i, v in enumerate(ordered))
+
+
+def test_small_edits(spark):
+    from reachlist.operators.report import segment_pivot_wide
+    # Made-up rows for the test.
+    df = spark.createDataFrame([("A", None, "Y"), ("B", "web", "y"), ("A", "web", "Y")],
+                               "tier string, grp string, flag string")
+    assert [r[0] for r in ed.preview_concat(df, "tier", "grp").collect()] == ["A_", "B_web", "A_web"]
+    assert ed.filter_flagged(df, position=2).count() == 2
+    assert ed.rename_column(df, "grp", "group").columns == ["tier", "group", "flag"]
+    assert ed.add_column(df, "x").first().x == ""
+    aud = df.withColumn("campaign_id", F.lit(1))
+    wide = {r.tier: (r["web"], r[""]) for r in segment_pivot_wide(aud, "tier", "grp", ["web", ""]).collect()}
+    assert wide == {"A": (1, 1), "B": (1, 0)}
