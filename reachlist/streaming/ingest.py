@@ -61,7 +61,7 @@ def process_lines(spark: SparkSession, batch: DataFrame, list_files: DataFrame,
     touched = [r[0] for r in batch.select("file_id").distinct().collect()]
     if not touched:
         return
-    lines = (spark.read.parquet(staged_path).where(F.col("file_id").isin(touched))
+    lines = (_read_by_file(spark, staged_path).where(F.col("file_id").isin(touched))
              .dropDuplicates(["file_id", "line_no"]))
     parsed = _parsed_rows(list_files, lines)
     (parsed.select(*PARSED_COLUMNS).write.mode("overwrite")
@@ -78,14 +78,19 @@ def start_list_ingest(spark: SparkSession, landing_dir: str, list_files: DataFra
     return writer.start()
 
 
+def _read_by_file(spark: SparkSession, path: str) -> DataFrame:
+    """A folder partitioned by ``file_id``, with the id back as bigint (partition values read as int)."""
+    return spark.read.parquet(path).withColumn("file_id", F.col("file_id").cast("bigint"))
+
+
 def ingested_cells(spark: SparkSession, out_dir: str) -> DataFrame:
     """``file_id, line_no, position, header, value`` of every parsed cell so far."""
-    parsed = spark.read.parquet(f"{out_dir}/parsed")
+    parsed = _read_by_file(spark, f"{out_dir}/parsed")
     return parsed.where(F.col("record") == "cell").select("file_id", "line_no", "position", "header", "value")
 
 
 def ingested_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
     """Lines whose field count differs from their file's header, with both counts."""
-    parsed = spark.read.parquet(f"{out_dir}/parsed")
+    parsed = _read_by_file(spark, f"{out_dir}/parsed")
     return parsed.where(F.col("record") == "quarantine").select("file_id", "line_no", "line",
                                                                 "n_fields", "n_expected")
