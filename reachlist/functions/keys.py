@@ -16,7 +16,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A final ".0" left where a spreadsheet stored a number as a float.
-FLOAT_SUFFIX = r"\.0$"
+FLOAT_SUFFIX = ".0"
 
 
 def _col(c: Column | str) -> Column:
@@ -30,19 +30,26 @@ def blank_to_null(c: Column | str) -> Column:
 
 
 def strip_float_suffix(c: Column | str) -> Column:
-    """Remove one final ``.0``: ``2134.0`` becomes ``2134`` while ``10.05`` stays."""
-    return F.regexp_replace(_col(c), FLOAT_SUFFIX, "")
+    """Remove one final ``.0``: ``2134.0`` becomes ``2134`` while ``10.05`` stays.
+
+    Plain string functions rather than a regular expression: this runs on every key of every
+    list and member row.
+    """
+    c = _col(c)
+    return F.when(c.endswith(FLOAT_SUFFIX), c.substr(F.lit(1), F.length(c) - len(FLOAT_SUFFIX))).otherwise(c)
 
 
 def match_id(c: Column | str) -> Column:
     """NPI or ME for comparison: trimmed, final ``.0`` and then leading zeros dropped."""
-    stripped = F.regexp_replace(strip_float_suffix(F.trim(_col(c))), "^0+", "")
-    return blank_to_null(stripped)
+    return blank_to_null(F.ltrim(strip_float_suffix(F.trim(_col(c))), F.lit("0")))
 
 
 def match_name(c: Column | str) -> Column:
-    """A name for comparison: Unicode letters only, upper-cased."""
-    return blank_to_null(F.upper(F.regexp_replace(_col(c), r"[^\p{L}]", "")))
+    """A name for comparison: Unicode letters only, upper-cased.
+
+    The pattern takes each run of other characters at once, not one character per match.
+    """
+    return blank_to_null(F.upper(F.regexp_replace(_col(c), r"[^\p{L}]+", "")))
 
 
 def match_zip(c: Column | str) -> Column:
