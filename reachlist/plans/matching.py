@@ -159,6 +159,20 @@ GROUP BY 1, 2, 3
 """)
 
 
+# Reach by tier: the matched audience less what each campaign's own supp_mode removes (Standard:
+# any tier, Exact: NPI or ME, otherwise nothing), counted by the tier of the member's lowest row.
+REACH_BY_TIER_SQL = ("WITH " + AUDIENCE_CTES_SQL + "," + SUPPRESSED_CTES_SQL + """,
+  kept AS (
+    SELECT aud.* FROM aud JOIN campaigns k ON k.campaign_id = aud.campaign_id
+    WHERE NOT EXISTS (SELECT 1 FROM sup WHERE sup.campaign_id = aud.campaign_id
+                      AND sup.userid = aud.userid
+                      AND (k.supp_mode = 'Standard' OR (k.supp_mode = 'Exact' AND sup.tier IN (1, 2)))))
+SELECT kept.campaign_id, coalesce(r.tier, '') AS tier, count(*) AS members
+FROM kept JOIN list_rows r ON r.row_id = kept.row_id
+GROUP BY kept.campaign_id, coalesce(r.tier, '')
+""")
+
+
 def reach_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many people of each campaign's list can be reached, by tier, after its suppression.
 

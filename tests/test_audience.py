@@ -13,6 +13,7 @@ CASES = [
     (q.match_summary, q.MATCH_SUMMARY_SQL),
     (q.segment_counts, q.SEGMENT_COUNTS_SQL),
     (q.segment_pivot, q.SEGMENT_PIVOT_SQL),
+    (q.reach_by_tier, q.REACH_BY_TIER_SQL),
 ]
 
 
