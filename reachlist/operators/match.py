@@ -7,11 +7,12 @@ members were candidates there.
 
 Plan shape: never a join on ``npi OR me OR name`` (which Spark can only run as a nested
 loop).  Each list row and each member is exploded into one tier-tagged key per tier it can
-match in, and a single equi-join on that key finds the candidates of every tier at once.  The
-candidates are reduced by one aggregation on ``row_id`` that keeps, per tier, the least
-``userid`` and a count.  Both are combinable, so Spark pre-aggregates on the map side and
-shuffles at most one row per list row and map task.  Blank keys are NULL and produce no key,
-so they never match each other.
+match in, and a single equi-join on that key finds the candidates of every tier at once.  A
+row only needs, per tier, the least candidate ``userid`` and the number of candidates, so the
+member side is first reduced to one row per key with exactly those two values: the join then
+gives at most one row per list row and tier, however many list rows and members share a hot
+key, and never pairs them all.  One aggregation on ``row_id`` picks the best tier.  Blank keys
+are NULL and produce no key, so they never match each other.
 
 The fuzzy 3PT variant allows one edit in the last name without comparing every pair of a
 ZIP and first-name block: each last name is expanded into its one-deletion variants and
@@ -96,18 +97,44 @@ def tier_keys(tiers: Sequence[int], uses: dict[int, str] | None = None) -> Colum
     return F.expr(f"filter(array({entries}), e -> e.key IS NOT NULL)")
 
 
+def member_tier_keys(members: DataFrame, tiers: Sequence[int] = ALL_TIERS) -> DataFrame:
+    """``userid, key``: one tier-tagged key per tier a member can be matched in."""
+    return members.select("userid", F.inline(tier_keys(tiers)).alias("m_tier", "key")).drop("m_tier")
+
+
+def key_candidates(members: DataFrame, tiers: Sequence[int] = ALL_TIERS) -> DataFrame:
+    """``key, userid, n_cand``: per tier-tagged key, the least member id and the number of members.
+
+    Both are combinable aggregates, so a key shared by many members collapses on the map side.
+    """
+    return (member_tier_keys(members, tiers).groupBy("key")
+            .agg(F.min("userid").alias("userid"), F.count("*").alias("n_cand")))
+
+
 def tier_candidates(left: DataFrame, members: DataFrame, tiers: Sequence[int] = ALL_TIERS,
                     left_id: str = "row_id", left_carry: Sequence[str] = (),
                     uses: dict[int, str] | None = None) -> DataFrame:
-    """All (left row, member, ``cand_tier``) candidate pairs for the given tiers, in one equi-join.
+    """Per left row and tier with candidates: ``cand_tier``, least ``userid`` and ``n_cand``.
 
-    Each side is exploded into its tier-tagged keys, so every tier is matched by the same join:
-    each side is scanned and shuffled once, and blank keys never join.  ``left`` and
-    ``members`` carry the cleaned key columns of :func:`list_keys` and :func:`member_keys`.
+    Each side is exploded into its tier-tagged keys, so every tier is matched by the same join
+    and blank keys never join.  The member side is one row per key (:func:`key_candidates`), so
+    a left row meets each of its keys once.  ``left`` and ``members`` carry the cleaned key
+    columns of :func:`list_keys` and :func:`member_keys`.
     """
     lhs = left.select(left_id, *left_carry, F.inline(tier_keys(tiers, uses)))
-    rhs = members.select("userid", F.inline(tier_keys(tiers)).alias("m_tier", "key")).drop("m_tier")
-    return lhs.join(rhs, "key").select(left_id, *left_carry, "userid", "cand_tier")
+    return (lhs.join(key_candidates(members, tiers), "key")
+            .select(left_id, *left_carry, "userid", "cand_tier", "n_cand"))
+
+
+def named_members(left: DataFrame, members: DataFrame, tiers: Sequence[int], group: str) -> DataFrame:
+    """``group, userid, cand_tier``: every member a ``group`` (such as a campaign) names by a key.
+
+    For lists that remove members, where every named member counts.  Keys are made distinct per
+    group before the join, so repeated rows of a group do not repeat its members; the join gives
+    at most one row per group, member and tier.
+    """
+    keys = left.select(group, F.inline(tier_keys(tiers))).distinct()
+    return keys.join(member_tier_keys(members, tiers), "key").select(group, "userid", "cand_tier")
 
 
 def _deletion_variants(c: str) -> Column:
@@ -138,22 +165,28 @@ def fuzzy_name_zip_candidates(left: DataFrame, members: DataFrame, max_edits: in
                    F.explode(_deletion_variants("k_lname")).alias("variant")))
     pairs = lhs.join(rhs, [*keys, "variant"], "inner")
     close = pairs.where(F.levenshtein("l_lname", "m_lname", max_edits) >= 0)
-    return close.select(left_id, "userid").distinct().withColumn("cand_tier", F.lit(NAME_ZIP))
+    return (close.select(left_id, "userid").distinct()
+            .withColumn("cand_tier", F.lit(NAME_ZIP)).withColumn("n_cand", F.lit(1).cast("bigint")))
 
 
 def tier_summary(candidates: DataFrame, tiers: Sequence[int] = ALL_TIERS,
                  left_id: str = "row_id") -> DataFrame:
     """Per left row and tier: the least candidate ``userid`` (``u{t}``) and the count (``n{t}``).
 
-    Members are unique, so a member is a candidate at most once per row and tier and the count
-    is the number of distinct candidates.
+    Members are unique, so the count is the number of distinct candidates.
     """
+    return candidates.groupBy(left_id).agg(*tier_aggregates(tiers))
+
+
+def tier_aggregates(tiers: Sequence[int]) -> list[Column]:
+    """``u{t}`` and ``n{t}`` of each tier over candidate rows of :func:`tier_candidates`."""
     aggs = []
     for t in tiers:
         in_tier = F.col("cand_tier") == t
         aggs.append(F.min(F.when(in_tier, F.col("userid"))).alias(f"u{t}"))
-        aggs.append(F.count(F.when(in_tier, F.lit(1))).alias(f"n{t}"))
-    return candidates.groupBy(left_id).agg(*aggs)
+        aggs.append(F.coalesce(F.sum(F.when(in_tier, F.col("n_cand"))), F.lit(0).cast("bigint"))
+                    .alias(f"n{t}"))
+    return aggs
 
 
 def best_of_sql(tiers: Sequence[int]) -> str:

@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reachlist.operators.match import (
-    ALL_TIERS, ME, MODE_TIERS, NPI, best_of_sql, list_keys, member_keys, tier_candidates,
+    ALL_TIERS, ME, MODE_TIERS, NPI, best_of_sql, list_keys, member_keys, named_members,
+    tier_aggregates, tier_candidates,
 )
 from reachlist.functions.keys import match_id, match_name, match_zip
 
@@ -54,13 +55,8 @@ def matched_rows(campaigns: DataFrame, list_files: DataFrame, list_rows: DataFra
     keyed = list_keys(rows, *payload)
     uses = {t: "match_mode IN ({})".format(", ".join(f"'{m}'" for m in modes_using(t))) for t in ALL_TIERS}
     cands = tier_candidates(keyed, member_keys(members), ALL_TIERS, left_carry=payload, uses=uses)
-    aggs = []
-    for t in ALL_TIERS:
-        in_tier = F.col("cand_tier") == t
-        aggs.append(F.min(F.when(in_tier, F.col("userid"))).alias(f"u{t}"))
-        aggs.append(F.count(F.when(in_tier, F.lit(1))).alias(f"n{t}"))
     # Payload columns are the same on every candidate of a row.
-    aggs += [F.min(c).alias(c) for c in payload]
+    aggs = tier_aggregates(ALL_TIERS) + [F.min(c).alias(c) for c in payload]
     summary = cands.groupBy("row_id").agg(*aggs)
     chosen = (summary.select("row_id", "campaign_id", *carry,
                              mode_choice().alias("m"))
@@ -91,9 +87,8 @@ def suppressed_members(list_files: DataFrame, suppression_rows: DataFrame, membe
                        tiers: Sequence[int] = ALL_TIERS) -> DataFrame:
     """Members named by a campaign's suppression rows: campaign_id, userid, tier (least tier)."""
     skeys = suppression_keys(list_files, suppression_rows)
-    cands = tier_candidates(skeys, member_keys(members), tiers, left_id="supp_row_id",
-                            left_carry=("campaign_id",))
-    return cands.groupBy("campaign_id", "userid").agg(F.min("cand_tier").alias("tier"))
+    named = named_members(skeys, member_keys(members), tiers, "campaign_id")
+    return named.groupBy("campaign_id", "userid").agg(F.min("cand_tier").alias("tier"))
 
 
 def suppress(audience: DataFrame, suppressed: DataFrame) -> DataFrame:

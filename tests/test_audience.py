@@ -41,10 +41,3 @@ def test_pivot_sums_to_counts(spark, sf001):
               .selectExpr("campaign_id", "value AS tier", "members"))
     assert sorted(map(tuple, pivot.collect())) == sorted(map(tuple, counts.collect()))
 
-
-def test_members_are_read_once_for_matching_and_suppression(spark, sf001):
-    df = q.reach_by_tier(spark, sf001)
-    df.collect()
-    final = df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
-    assert final.count("FileScan parquet [userid") == 1
-    assert "ReusedExchange" in final

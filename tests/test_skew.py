@@ -53,3 +53,28 @@ def test_heavy_account_counts_exactly(spark):
     # The log meets the criteria in a broadcast join: it is never shuffled on the drug key,
     # where a popular drug would pile up in one task.
     assert "BroadcastHashJoin" in plan and "hashpartitioning(drug_key" not in plan
+
+
+def test_key_hot_on_both_sides_is_not_paired(spark):
+    # Made-up data: 200 members share one NPI and a third of 3000 list rows carry it.
+    members = spark.createDataFrame(
+        [(u, "1000000007" if u <= 200 else f"{1000000000 + u}", None, "Ann", "Lee", "10001")
+         for u in range(1, 401)],
+        "userid long, npi string, me string, first_name string, last_name string, zip string")
+    rows = [(r, "1000000007" if r % 3 == 0 else f"{1000000000 + 200 + r % 300}", None, None, None, None, None)
+            for r in range(1, 3001)]
+    lst = spark.createDataFrame(rows, "row_id long, npi string, me string, first_name string, "
+                                      "last_name string, full_name string, zip string")
+    got = {r.row_id: (r.userid, r.match_tier, r.n_candidates)
+           for r in m.match_npi(lst.repartition(16), members).collect()}
+    want = {}
+    for r, npi, *_ in rows:
+        n = int(npi) - 1000000000
+        if n == 7:
+            want[r] = (1, 1, 200)
+        elif 201 <= n <= 400:
+            want[r] = (n, 1, 1)
+    assert got == want
+    plan = m.match_npi(lst, members)._jdf.queryExecution().executedPlan().toString()
+    # Members are reduced to one row per key before they meet the list rows.
+    assert "HashAggregate(keys=[key" in plan
