@@ -15,9 +15,9 @@ key, and never pairs them all.  One aggregation on ``row_id`` picks the best tie
 are NULL and produce no key, so they never match each other.
 
 The fuzzy 3PT variant allows one edit in the last name without comparing every pair of a
-ZIP and first-name block: each last name is expanded into its one-deletion variants and
-rows join on (ZIP, first name, variant).  Two names within one edit always share a variant,
-so the candidates are exact after a final ``levenshtein`` check.
+ZIP and first-name block: each distinct last name is expanded into its one-deletion variants
+and names join on (ZIP, first name, variant).  Two names within one edit always share a
+variant, so the candidates are exact after a final ``levenshtein`` check.
 """
 
 from __future__ import annotations
@@ -149,7 +149,12 @@ def fuzzy_name_zip_candidates(left: DataFrame, members: DataFrame, max_edits: in
                               left_id: str = "row_id") -> DataFrame:
     """3PT candidates with equal ZIP and first name and last names within ``max_edits`` edits.
 
-    ``max_edits`` 0 is the exact 3PT join; 1 uses one-deletion variants as the join key.
+    ``max_edits`` 0 is the exact 3PT join; 1 uses one-deletion variants as the join key.  Names,
+    not rows, are paired: the list side is its distinct (ZIP, first, last) names and the member
+    side one row per name with its least id and member count, so repeated rows and members who
+    share a name never multiply.  Each list name's close member names are summed into one
+    candidate row, joined back to the list rows that carry it.  Columns as
+    :func:`tier_candidates`.
     """
     if max_edits <= 0:
         return tier_candidates(left, members, (NAME_ZIP,), left_id)
@@ -157,16 +162,19 @@ def fuzzy_name_zip_candidates(left: DataFrame, members: DataFrame, max_edits: in
         raise ValueError("only up to one edit in the last name is supported")
     keys = ("k_zip", "k_fname")
     cond = F.col("k_zip").isNotNull() & F.col("k_fname").isNotNull() & F.col("k_lname").isNotNull()
-    lhs = (left.where(cond)
-           .select(left_id, *keys, F.col("k_lname").alias("l_lname"),
-                   F.explode(_deletion_variants("k_lname")).alias("variant")))
-    rhs = (members.where(cond)
-           .select("userid", *keys, F.col("k_lname").alias("m_lname"),
-                   F.explode(_deletion_variants("k_lname")).alias("variant")))
-    pairs = lhs.join(rhs, [*keys, "variant"], "inner")
-    close = pairs.where(F.levenshtein("l_lname", "m_lname", max_edits) >= 0)
-    return (close.select(left_id, "userid").distinct()
-            .withColumn("cand_tier", F.lit(NAME_ZIP)).withColumn("n_cand", F.lit(1).cast("bigint")))
+    rows = left.where(cond).select(left_id, *keys, "k_lname")
+    list_names = (rows.select(*keys, F.col("k_lname").alias("l_lname")).distinct()
+                  .select("*", F.explode(_deletion_variants("l_lname")).alias("variant")))
+    member_names = (members.where(cond).groupBy(*keys, F.col("k_lname").alias("m_lname"))
+                    .agg(F.min("userid").alias("m_userid"), F.count("*").alias("m_n"))
+                    .select("*", F.explode(_deletion_variants("m_lname")).alias("variant")))
+    pairs = list_names.join(member_names, [*keys, "variant"])
+    close = (pairs.where(F.levenshtein("l_lname", "m_lname", max_edits) >= 0)
+             .select(*keys, "l_lname", "m_lname", "m_userid", "m_n").distinct())
+    per_name = close.groupBy(*keys, F.col("l_lname").alias("k_lname")).agg(
+        F.min("m_userid").alias("userid"), F.sum("m_n").alias("n_cand"))
+    return rows.join(per_name, [*keys, "k_lname"]).select(
+        left_id, "userid", F.lit(NAME_ZIP).alias("cand_tier"), "n_cand")
 
 
 def tier_summary(candidates: DataFrame, tiers: Sequence[int] = ALL_TIERS,

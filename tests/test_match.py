@@ -71,12 +71,14 @@ def test_fuzzy_allows_one_edit(spark):
     assert 17 not in exact
 
 
-def test_fuzzy_equals_brute_force(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_fuzzy_equals_brute_force(spark, folder):
     """The deletion-variant join finds exactly the pairs a full comparison finds."""
     from pyspark.sql import functions as F
-    got = q.match_name_zip_fuzzy(spark, sf001)
-    lk = m.list_keys(spark.read.parquet(f"{sf001}/list_rows.parquet")).alias("l")
-    mk = m.member_keys(spark.read.parquet(f"{sf001}/members.parquet")).alias("r")
+    d = sf_dir(folder)
+    got = q.match_name_zip_fuzzy(spark, d)
+    lk = m.list_keys(spark.read.parquet(f"{d}/list_rows.parquet")).alias("l")
+    mk = m.member_keys(spark.read.parquet(f"{d}/members.parquet")).alias("r")
     pairs = lk.join(mk, (F.col("l.k_zip") == F.col("r.k_zip")) & (F.col("l.k_fname") == F.col("r.k_fname")))
     close = pairs.where(F.levenshtein("l.k_lname", "r.k_lname") <= 1)
     brute = (close.groupBy("l.row_id").agg(F.min("r.userid").alias("userid"),
