@@ -75,13 +75,25 @@ def lookup_counts(requests: DataFrame, campaigns: DataFrame, drug_vocab: DataFra
 
 
 def _criteria_members(members: DataFrame, crit: DataFrame) -> DataFrame:
-    """Members meeting each request's occupation and specialty criteria (join on occupation)."""
-    # One row per request and occupation: Spark broadcasts it when its measured size is small.
+    """Members meeting each request's occupation and specialty criteria.
+
+    Requests that name specialties join members on (occupation, specialty) and the others on
+    occupation alone, so the join yields only qualifying (request, member) pairs and never
+    pairs a popular occupation's members with requests that want other specialties.  The
+    criteria rows are few (requests by occupations and specialties); Spark broadcasts them when
+    their measured size is small.
+    """
     occ = crit.select("addon_id", "campaign_id", "any_specialty", "specialty_list",
                       F.explode(F.array_distinct("occupation_list")).alias("occupation"))
-    joined = members.select("userid", "occupation", "specialty").join(occ, "occupation")
-    return joined.where(F.col("any_specialty")
-                        | F.coalesce(F.array_contains("specialty_list", F.col("specialty")), F.lit(False)))
+    people = members.select("userid", "occupation", "specialty")
+    any_spec = people.join(occ.where("any_specialty").select("addon_id", "campaign_id", "occupation"),
+                           "occupation")
+    named = (occ.where(~F.col("any_specialty"))
+             .select("addon_id", "campaign_id", "occupation",
+                     F.explode(F.array_distinct("specialty_list")).alias("specialty")))
+    by_spec = people.join(named, ["occupation", "specialty"])
+    cols = ["addon_id", "campaign_id", "userid"]
+    return any_spec.select(*cols).unionByName(by_spec.select(*cols))
 
 
 def campaign_list_matches(list_files: DataFrame, list_rows: DataFrame, members: DataFrame) -> DataFrame:
