@@ -78,3 +78,35 @@ def test_key_hot_on_both_sides_is_not_paired(spark):
     plan = m.match_npi(lst, members)._jdf.queryExecution().executedPlan().toString()
     # Members are reduced to one row per key before they meet the list rows.
     assert "HashAggregate(keys=[key" in plan
+
+
+def test_repeated_suppression_keys_name_each_member_once(spark):
+    from reachlist.plans.audience import suppressed_members
+    # Made-up data: 150 members share one NPI; campaign 1's suppression file repeats that NPI
+    # on 1000 rows next to other keys, campaign 2 names two members by name and ZIP.
+    members = spark.createDataFrame(
+        [(u, "1000000007" if u <= 150 else f"{1000000000 + u}", f"M{u}", "Ann", "Lee" + "abcdefg"[u % 7], "10001")
+         for u in range(1, 301)],
+        "userid long, npi string, me string, first_name string, last_name string, zip string")
+    files = spark.createDataFrame([(10, 1, "suppression"), (20, 2, "suppression"), (30, 2, "list")],
+                                  "file_id long, campaign_id long, kind string")
+    supp = [(r, 10, "1000000007" if r % 3 else f"{1000000000 + 150 + r % 150}", None, None, None, None)
+            for r in range(1, 3001)]
+    supp += [(5001, 20, None, None, "ann", "leed", "10001-1234"), (5002, 30, "1000000200", None, None, None, None)]
+    rows = spark.createDataFrame(supp, "row_id long, file_id long, npi string, me string, "
+                                       "first_name string, last_name string, zip string")
+    got = sorted(map(tuple, suppressed_members(files, rows.repartition(16), members).collect()))
+    want = {}
+    for _, file_id, npi, _me, first, last, _zip in supp:
+        if file_id == 10:
+            n = int(npi) - 1000000000
+            for u in (range(1, 151) if n == 7 else [n] if 151 <= n <= 300 else []):
+                want[(1, u)] = 1
+        elif file_id == 20:
+            for u in range(1, 301):
+                if u % 7 == 3:
+                    want.setdefault((2, u), 3)
+    assert got == sorted((c, u, t) for (c, u), t in want.items())
+    plan = suppressed_members(files, rows, members)._jdf.queryExecution().executedPlan().toString()
+    # Keys are made distinct per campaign before they meet the members.
+    assert "HashAggregate(keys=[campaign_id" in plan
