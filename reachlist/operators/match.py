@@ -59,8 +59,8 @@ def member_keys(members: DataFrame) -> DataFrame:
     """Cleaned match keys of members (``userid`` is unique in the member table).
 
     A member without an id cannot be reached and is left out.  Stating that filter here, not
-    leaving it to be inferred from later joins, keeps every use of the member keys in one plan
-    alike, so Spark scans, cleans and shuffles (or broadcasts) the members once and reuses it.
+    leaving it to be inferred from later joins, keeps like uses of the member keys in one plan
+    identical, so Spark can reuse one scan and exchange for them.
     """
     return members.where(F.col("userid").isNotNull()).select(
         "userid",
