@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import Row
 
@@ -149,3 +151,12 @@ def test_explode_specialties_equals_python(spark, folder):
                 i += 1
             pos += 1
     assert {tuple(r) for r in q.explode_specialties(spark, d).collect()} == want
+
+
+def test_specialty_requests_join_on_occupation_and_specialty(spark, sf001):
+    df = q.specialty_addon(spark, sf001)
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    # Requests naming specialties meet members on both columns, so a popular occupation's
+    # members are not paired with requests that want other specialties.
+    assert re.search(r"Join \[occupation#\d+, specialty#\d+\], \[occupation#\d+, specialty#\d+\]", plan)
