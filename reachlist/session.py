@@ -35,16 +35,16 @@ def build_session(app_name: str = "reachlist", master: str | None = None,
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder.
+    """The cluster's shared checkpoint folder, as named by ``spark.checkpoint.dir``.
 
-    The folder named by ``spark.checkpoint.dir`` is used as is.  Only when the session has
-    none (a local test run) is a fresh private folder made and registered.
+    A session whose executors run in the driver's own process may leave it unset; a fresh
+    private folder is then made.  On a cluster such a folder would lie on one machine, so a
+    missing setting is an error there.
     """
     current = spark.conf.get(CHECKPOINT_KEY, None)
     if not current:
-        current = spark.sparkContext.getCheckpointDir() if hasattr(
-            spark.sparkContext, "getCheckpointDir") else None
-    if not current:
+        if not spark.sparkContext.master.split("[")[0] == "local":
+            raise ValueError(f"set {CHECKPOINT_KEY} to a folder that the driver and all executors share")
         current = tempfile.mkdtemp(prefix="reachlist-ckpt-")
         spark.conf.set(CHECKPOINT_KEY, current)
     spark.sparkContext.setCheckpointDir(current)
