@@ -9,11 +9,22 @@ from reachlist.llm.text_arrays import Hashed
 
 def _places(chars: np.ndarray, sizes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Stable order by character, each one's rank among its equals in that order, and the counts."""
-    order = np.argsort(chars, kind="stable")
+    order = np.argsort(chars.astype(np.uint16), kind="stable")
     counts = np.bincount(chars, minlength=sizes)
     return order, np.arange(len(chars)) - np.repeat(np.cumsum(counts) - counts, counts), counts
 
 
+def _sorted_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Order of pairs of ranks, and the pairs in that order as one number each."""
+    bits = len(first).bit_length()
+    keys = first << bits | second
+    if 3 * bits > 63:
+        order = np.argsort(keys)
+        return order, keys[order]
+    packed = np.sort(keys << bits | np.arange(len(first)))  # sorting values is far faster than sorting places
+    return packed & ((1 << bits) - 1), packed >> bits
+
+
 class _Induced:
     """Places all suffixes from the order of the leftmost-smaller ones."""
 
@@ -73,7 +84,7 @@ class _Induced:
 def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     """Starts of all suffixes of ``text`` in order of their first ``depth`` values.
 
-    ``text`` holds small non-negative integers and ends with its only 0.  The substrings between
+    ``text`` holds integers from 0 to 65,535 and ends with its only 0.  The substrings between
     leftmost-smaller suffixes are sorted by induction and named; the order of those suffixes follows
     from their names by doubling; and it induces the order of all others.
     """
@@ -93,9 +104,8 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
         while names.max() < len(names) and 2 * step < 2 * depth:  # two values a substring at least
             following = np.zeros(len(names), dtype=np.int64)
             following[:-step] = names[step:]
-            keys = names * (len(names) + 1) + following
-            order = np.argsort(keys)
-            names[order] = np.cumsum(np.concatenate([[True], keys[order][1:] != keys[order][:-1]]))
+            order, keys = _sorted_pairs(names, following)
+            names[order] = np.cumsum(np.concatenate([[True], keys[1:] != keys[:-1]]))
             step *= 2
         leftmost = leftmost[np.argsort(names)]
     return induced.sort(leftmost)
