@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SHARD_PLACES = 4_000_000
+SHARD_PLACES = 1_000_000
 PACKED = "shard int, docs binary, counts binary, low binary, high binary, marks binary, prints binary"
 _BLOB = {"docs": np.int64, "counts": np.int32, "low": np.uint16, "high": np.uint16, "marks": np.uint8}
 #: What is known of a place: others may match it, it is shared, it is shared and sends no fingerprint.

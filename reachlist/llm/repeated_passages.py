@@ -38,7 +38,7 @@ def _probes(block: int, shards: int):
 def _around(length: int, block: int, shards: int):
     """Every window of ``length`` words that holds a hit."""
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in pieces(batches):
+        for rows in pieces(batches, having="at"):
             words, owner, at = _places(rows)
             windows, inside = words.windows(length)
             near = _covered(rows, words, block - length, 1)
@@ -94,11 +94,11 @@ def remove_repeated_passages(documents: DataFrame, length: int = 50) -> DataFram
     confirmed in full, and neighbours among them join to the longest repeats.
     """
     block = (length + 1) // 2
-    # Dealt out once; every step below reads the same exchange.
     texts = documents.select(F.col("doc_id").cast("long"), "text").repartition("doc_id")
+    # Only left joins follow: an inner one would filter the texts first and so deal them out anew.
     shards = shard_count(documents, BYTES_A_WORD)
     hits = shared_places(texts.mapInArrow(_probes(block, shards), PACKED), np.uint32)
-    windows = texts.join(hits, "doc_id").mapInArrow(_around(length, block, shards), PACKED)
+    windows = texts.join(hits, "doc_id", "left").mapInArrow(_around(length, block, shards), PACKED)
     repeats = shared_places(windows)
     return texts.join(repeats, "doc_id", "left").mapInArrow(
         _cut(length), "doc_id long, n_words long, n_removed long, kept string")

@@ -65,7 +65,7 @@ def _anchors(length: int, shards: int):
 def _stretches(length: int, shards: int):
     """Text around every shared anchor, with all its windows; of equal stretches in a piece only the first has it."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in pieces(batches):
+        for rows in pieces(batches, having="at"):
             found = _Anchored(rows, length)
             places = rows.column("at")
             owner = np.repeat(np.arange(len(rows)), places.value_lengths().to_numpy(zero_copy_only=False))
@@ -155,9 +155,10 @@ def remove_repeated_strings(documents: DataFrame, length: int = 400) -> DataFram
     array finds them.  Equal stretches of text are sorted once.
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text").repartition("doc_id")
+    # Only left joins follow: an inner one would filter the texts first and so deal them out anew.
     anchored = shared_places(texts.mapInArrow(_anchors(length, shard_count(documents, length / 4)), PACKED))
     shards = math.ceil((documents.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0) / SHARD_BYTES) + 1
-    stretches = texts.join(anchored, "doc_id").mapInArrow(
+    stretches = texts.join(anchored, "doc_id", "left").mapInArrow(
         _stretches(length, shards), "shard int, doc_id long, start int, windows int, shared boolean, stretch binary")
     found = stretches.groupBy("shard").applyInArrow(_sort(length), "doc_id long, first int, last int")
     runs = found.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("runs"))

@@ -103,9 +103,14 @@ class Words:
 
 
 def pieces(batches: Iterator[pa.RecordBatch], column: str = "text",
-           limit: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in slices of about ``limit`` bytes of text, one row at least."""
+           limit: int = PIECE_BYTES, having: str | None = None) -> Iterator[pa.RecordBatch]:
+    """The same rows in slices of about ``limit`` bytes of text, one row at least.
+
+    ``having`` names a column that leaves out the rows where it is null.
+    """
     for batch in batches:
+        if having:
+            batch = batch.filter(pc.is_valid(batch.column(having)))
         lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         total, start = np.cumsum(lengths, dtype=np.int64), 0
         while start < len(lengths):
