@@ -113,19 +113,21 @@ def _fit(rows: pa.Table) -> pa.Table:
     out = []
     for kind, values in (("log", log), ("back", back)):
         lengths = values.index.str.len()
-        for order in range(0 if kind == "back" else 1, ORDER + 1):
+        for order in range(ORDER + 1):
             own = values[lengths == order]
             if own.empty:
                 continue
             codes = np.frombuffer("".join(own.index).encode("utf-32-le", "surrogatepass"), np.uint32)
-            slots = _slots(codes, order)[order - 1::order] if order else np.zeros(1, np.int64)
-            slots, first = np.unique(slots, return_index=True)
-            out.append((kind, order, slots, own.to_numpy()[first]))
-    kinds, orders, slots, values = zip(*out, strict=True)
-    n = len(out)
+            last = np.arange(len(own)) * order + order - 1
+            slots, first = np.unique(_slots(codes, order)[last] if order else last * 0, return_index=True)
+            context, shorter = (_slots(codes, order - 1)[last[first] - back] if order > 1 else slots * 0 for back in (1, 0))
+            out.append((kind, order, slots, own.to_numpy()[first], context, shorter))
+    kinds, orders, slots, values, contexts, shorter = zip(*out, strict=True)
+    n, places = len(out), pa.list_(pa.int64())
     return pa.table({
         "lang": pa.array([rows.column("lang")[0].as_py()] * n), "kind": pa.array(kinds), "gram_order": pa.array(orders, pa.int32()),
-        "slots": pa.array(slots, pa.list_(pa.int64())), "values": pa.array(values, pa.list_(pa.float64())),
+        "slots": pa.array(slots, places), "values": pa.array(values, pa.list_(pa.float64())),
+        "contexts": pa.array(contexts, places), "shorter": pa.array(shorter, places),
         "mean": pa.array([mean] * n), "deviation": pa.array([deviation] * n)})
 
 
@@ -137,35 +139,44 @@ class Model:
         limits = rows.groupby("lang")[["mean", "deviation"]].first().loc[self.langs]
         self.limits = (limits["mean"] + REJECT_DEVIATIONS * limits["deviation"]).to_numpy()
         self.tables: dict[tuple[str, int], tuple[np.ndarray, np.ndarray]] = {}
-        for (kind, order), part in rows.groupby(["kind", "gram_order"]):
-            slots = np.unique(np.concatenate(part["slots"].tolist()))
-            values = np.full((len(slots) + 1, len(self.langs)), np.nan if kind == "log" else 0.0)
-            for lang, own, logs in zip(part["lang"], part["slots"], part["values"], strict=True):
-                values[np.searchsorted(slots, own), self.langs.index(lang)] = logs
-            self.tables[kind, order] = (slots, values)
-
-    def _look_up(self, kind: str, order: int, slots: np.ndarray) -> np.ndarray:
-        known, values = self.tables.get((kind, order), (np.zeros(0, np.int64), None))
-        if values is None:
-            return np.full((len(slots), len(self.langs)), np.nan if kind == "log" else 0.0)
-        place = np.searchsorted(known, slots)
-        found = place < len(known)
-        found[found] = known[place[found]] == slots[found]
-        return values[np.where(found, place, len(known))]
+        for kind in ("back", "log"):
+            for order, part in rows[rows["kind"] == kind].groupby("gram_order"):
+                slots, first = np.unique(np.concatenate(part["slots"].tolist()), return_index=True)
+                values = np.full((len(slots), len(self.langs)), np.nan if kind == "log" else 0.0)
+                for lang, own, logs in zip(part["lang"], part["slots"], part["values"], strict=True):
+                    values[np.searchsorted(slots, own), self.langs.index(lang)] = logs
+                if kind == "log":
+                    # A gram that only some languages know gets its backed-off value in the others.
+                    contexts, shorter = (np.concatenate(part[c].tolist())[first] for c in ("contexts", "shorter"))
+                    backed = self._look_up("back", order - 1, contexts)[0]
+                    backed += self._look_up("log", order - 1, shorter)[0] if order > 1 else -np.log(len(slots) + 1)
+                    values = np.where(np.isnan(values), backed, values)
+                self.tables[kind, order] = (slots, values)
+
+    def _look_up(self, kind: str, order: int, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Values at ``slots``, 0 where there is none, and whether there is one."""
+        known, values = self.tables.get((kind, order), (np.zeros(1, np.int64) - 1, np.zeros((1, len(self.langs)))))
+        place = np.minimum(np.searchsorted(known, slots), len(known) - 1)
+        found = known[place] == slots
+        return values[place] * found[:, None], found
 
     def scores(self, words: list[str]) -> np.ndarray:
         """Log probability of each word in each language, by row."""
         codes, place = _code_points(words)
         slots = {order: _slots(codes, order) for order in range(1, ORDER + 1)}
-        last = slots[1][:1] * 0
-        total = np.tile(self._look_up("back", 0, last), (len(codes), 1)) - np.log(len(self.tables["log", 1][0]) + 1)
-        for order in range(1, ORDER + 1):
-            full = np.flatnonzero(place >= order - 1)
-            seen = self._look_up("log", order, slots[order][full])
-            if order > 1:
-                total[full] += self._look_up("back", order - 1, slots[order - 1][full - 1])
-            total[full] = np.where(np.isnan(seen), total[full], seen)
-        total[place == 0] = 0
+        slots[0] = slots[1] * 0
+        total = np.zeros((len(codes), len(self.langs)))
+        longest = np.minimum(place + 1, ORDER)
+        left = np.flatnonzero(place > 0)
+        for order in range(ORDER, 0, -1):
+            due = longest[left] >= order
+            at, left = left[due], left[~due]
+            values, found = self._look_up("log", order, slots[order][at])
+            total[at] += values
+            at = at[~found]
+            total[at] += self._look_up("back", order - 1, slots[order - 1][at - 1])[0]
+            left = np.concatenate([left, at])
+        total[left] -= np.log(len(self.tables["log", 1][0]) + 1)
         return np.add.reduceat(total, np.flatnonzero(place == 0), axis=0)
 
 
@@ -207,7 +218,8 @@ def fit_languages(labelled: DataFrame) -> Model | None:
     counted = labelled.where("lang is not null").select("lang", "text").mapInArrow(_count_grams, "lang string, gram string, n long")
     grams = counted.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     rows = grams.groupBy("lang").applyInArrow(
-        _fit, "lang string, kind string, gram_order int, slots array<long>, values array<double>, mean double, deviation double")
+        _fit, "lang string, kind string, gram_order int, slots array<long>, values array<double>, "
+        "contexts array<long>, shorter array<long>, mean double, deviation double")
     fitted = rows.toPandas()
     return Model(fitted) if len(fitted) else None
 
