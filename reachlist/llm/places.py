@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SHARD_PLACES = 1_000_000
+SHARD_PLACES = 2_000_000
 PACKED = "shard int, docs binary, counts binary, low binary, high binary, marks binary, prints binary"
 _BLOB = {"docs": np.int64, "counts": np.int32, "low": np.uint16, "high": np.uint16, "marks": np.uint8}
 #: What is known of a place: others may match it, it is shared, it is shared and sends no fingerprint.
@@ -28,10 +28,11 @@ def shard_count(documents: DataFrame, bytes_a_place: float) -> int:
 
 
 def pack(ids: np.ndarray, owner: np.ndarray, at: np.ndarray, prints: np.ndarray, reference: np.ndarray,
-         shards: int, width: type = np.uint64) -> pa.RecordBatch:
+         shards: int, width: type = np.uint64, by: np.ndarray | None = None) -> pa.RecordBatch:
     """Rows for the places ``at`` of the texts ``ids[owner]``; ``reference`` places are what others may match.
 
-    ``width`` is the type that fingerprints are cut to within a shard.
+    ``width`` is the type that fingerprints are cut to within a shard.  ``by`` chooses the shard in place of
+    the fingerprint; it must be equal where fingerprints are.
     """
     order = np.argsort(prints, kind="stable")
     fresh = np.ones(len(order), dtype=bool)
@@ -43,9 +44,9 @@ def pack(ids: np.ndarray, owner: np.ndarray, at: np.ndarray, prints: np.ndarray,
     # One place stands for all of a shared fingerprint; without a reference, all places have to ask.
     marks = np.zeros(len(order), dtype=np.uint8)
     marks[order] = known[group] * REFERENCE + shared * SHARED + (shared & ~fresh) * SILENT
-    shard = ((prints >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int32)
-    by = np.argsort(shard, kind="stable")
-    owner, at, prints, marks, shard = owner[by], at[by], prints[by], marks[by], shard[by]
+    shard = (((prints if by is None else by) >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int32)
+    dealt = np.argsort(shard, kind="stable")
+    owner, at, prints, marks, shard = owner[dealt], at[dealt], prints[dealt], marks[dealt], shard[dealt]
     columns: dict[str, list] = {name: [] for name in ("shard", *_BLOB, "prints")}
     cuts = np.flatnonzero(np.diff(shard)) + 1
     for a, b in zip([0, *cuts], [*cuts, len(shard)], strict=True) if len(shard) else ():
@@ -64,8 +65,6 @@ def pack(ids: np.ndarray, owner: np.ndarray, at: np.ndarray, prints: np.ndarray,
 def _match(width: type):
     def match(rows: pa.Table) -> pa.Table:
         flat = {c: np.frombuffer(b"".join(rows.column(c).to_pylist()), kind) for c, kind in (*_BLOB.items(), ("prints", width))}
-        docs = np.repeat(flat["docs"], flat["counts"])
-        at = flat["low"].astype(np.int32) | flat["high"].astype(np.int32) << 16
         asking = np.flatnonzero(flat["marks"] < SILENT)
         order = np.argsort(flat["prints"], kind="stable")
         ordered = flat["prints"][order]
@@ -74,7 +73,9 @@ def _match(width: type):
         sizes = np.diff(np.append(starts, len(ordered)))
         hit = flat["marks"] >= SHARED
         hit[asking[order]] |= np.repeat((known > 0) & (sizes > 1), sizes)
-        docs, at = docs[hit], at[hit]
+        hit = np.flatnonzero(hit)
+        docs = flat["docs"][np.searchsorted(np.cumsum(flat["counts"], dtype=np.int64), hit, side="right")]
+        at = flat["low"][hit].astype(np.int32) | flat["high"][hit].astype(np.int32) << 16
         by = np.lexsort((at, docs))
         docs, at = docs[by], at[by]
         turns = np.flatnonzero(np.concatenate([[True], docs[1:] != docs[:-1]])[:len(docs)])

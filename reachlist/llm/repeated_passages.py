@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reachlist.llm.places import PACKED, pack, shard_count, shared_places
-from reachlist.llm.text_arrays import Words, pieces
+from reachlist.llm.text_arrays import Words, least_of, mixed, pieces
 
 BYTES_A_WORD = 6
 
@@ -43,8 +43,10 @@ def _around(length: int, block: int, shards: int):
             windows, inside = words.windows(length)
             near = _covered(rows, words, block - length, 1)
             start = np.flatnonzero(inside & near[:len(inside)])
+            # Dealt by their least block, successive windows mostly go to one shard.
+            by = mixed(least_of(words.windows(block)[0], length - block + 1)[start])
             yield pack(rows.column("doc_id").to_numpy(), owner[start], at[start], windows[start],
-                       np.ones(len(start), dtype=bool), shards)
+                       np.ones(len(start), dtype=bool), shards, by=by)
     return extend
 
 

@@ -12,22 +12,11 @@ from pyspark.sql import functions as F
 
 from reachlist.llm.places import PACKED, pack, shard_count, shared_places
 from reachlist.llm.suffix_arrays import shared_starts
-from reachlist.llm.text_arrays import Hashed, joined, mixed, pieces
+from reachlist.llm.text_arrays import Hashed, joined, least_of, mixed, pieces
 
 SHARD_BYTES = 2 << 20
 
 
-def _least(values: np.ndarray, width: int) -> np.ndarray:
-    """Smallest of every ``width`` successive values."""
-    n = len(values)
-    padded = np.full(-(-n // width) * width, np.iinfo(np.uint64).max, dtype=np.uint64)
-    padded[:n] = values
-    rows = padded.reshape(-1, width)
-    left = np.minimum.accumulate(rows, axis=1).ravel()
-    right = np.minimum.accumulate(rows[:, ::-1], axis=1)[:, ::-1].ravel()
-    return np.minimum(right[:n - width + 1], left[width - 1:n])
-
-
 class _Anchored:
     """Windows of ``length`` bytes of some texts, grouped by the anchor that each holds.
 
@@ -45,7 +34,7 @@ class _Anchored:
         start = np.arange(len(self.owner)) - np.repeat(np.cumsum(starts) - starts, starts) + self.offsets[self.owner]
         if len(start):
             keys = (self.parts & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(self.parts), dtype=np.uint64)
-            anchors = (_least(keys, length - part + 1)[start] & np.uint64(0xFFFFFFFF)).astype(np.int64)
+            anchors = (least_of(keys, length - part + 1)[start] & np.uint64(0xFFFFFFFF)).astype(np.int64)
             turns = np.flatnonzero(np.diff(anchors, prepend=-1))
             self.anchor, self.first, self.last = anchors[turns], start[turns], start[np.append(turns[1:], len(start)) - 1]
             self.owner = self.owner[turns]

@@ -45,6 +45,19 @@ def _powers(base: int, n: int) -> np.ndarray:
     return _POWERS[base][:n]
 
 
+def least_of(values: np.ndarray, width: int) -> np.ndarray:
+    """Smallest of every ``width`` successive values."""
+    n = len(values)
+    if n < width:
+        return values[:0]
+    padded = np.full(-(-n // width) * width, np.iinfo(np.uint64).max, dtype=np.uint64)
+    padded[:n] = values
+    rows = padded.reshape(-1, width)
+    left = np.minimum.accumulate(rows, axis=1).ravel()
+    right = np.minimum.accumulate(rows[:, ::-1], axis=1)[:, ::-1].ravel()
+    return np.minimum(right[:n - width + 1], left[width - 1:n])
+
+
 class Hashed:
     """Prefix sums over a sequence of 64-bit values, giving the hash of any stretch."""
 
