@@ -66,12 +66,13 @@ def lookup_counts(requests: DataFrame, campaigns: DataFrame, drug_vocab: DataFra
         ts_type = lookups.schema["looked_up_at"].dataType
         log = log.where((F.col("looked_up_at") > F.lit(stats["lo"]).cast(ts_type))
                         & (F.col("looked_up_at") < F.lit(stats["hi"]).cast(ts_type)))
-    keyed = log.select("lookup_id", "userid", "looked_up_at", drug_key("drug").alias("drug_key"))
+    # Redeliveries go before each lookup meets the requests that want it.
+    log = log.dropDuplicates(["lookup_id"])
+    keyed = log.select( "userid", "looked_up_at", drug_key("drug").alias("drug_key"))
     crit = F.broadcast(criteria) if stats["n"] <= BROADCAST_MAX_ROWS else criteria
     hits = keyed.join(crit, (keyed.drug_key == crit.drug_key)
                       & (keyed.looked_up_at > crit.start) & (keyed.looked_up_at < crit.end))
-    distinct = hits.select("addon_id", "userid", "lookup_id").distinct()
-    return distinct.groupBy("addon_id", "userid").agg(F.count("*").alias("n_lookups"))
+    return hits.groupBy("addon_id", "userid").agg(F.count("*").alias("n_lookups"))
 
 
 def _criteria_members(members: DataFrame, crit: DataFrame) -> DataFrame:

@@ -31,7 +31,7 @@ def _lit_array(values: Sequence[str]) -> Column:
 
 def names_per_file(named: DataFrame) -> DataFrame:
     """``file_id, names``: the set of recognised column names of each file."""
-    return named.groupBy("file_id").agg(F.collect_set("name").alias("names"))
+    return named.groupBy("file_id").agg(F.collect_set(F.lower("name")).alias("names"))
 
 
 def missing_keys(headers: DataFrame) -> DataFrame:
@@ -89,7 +89,9 @@ def ensure_columns(df: DataFrame, names: Sequence[str] = PADDED_COLUMNS) -> Data
 
 
 def audit_agency_layout(headers: DataFrame, list_files: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """Status of every agency-layout field in every landed list file.
+    """Status of every agency-layout field in every landed list file, whatever the case of its headers.
+
+    A file without a header row has every field missing.
 
     ``found`` when the recognised headers name the field; ``possible`` for a missing segment
     field while some other column mentions "segment" (it may hold that segment); otherwise
@@ -106,10 +108,13 @@ def audit_agency_layout(headers: DataFrame, list_files: DataFrame, campaigns: Da
     routes = route_layouts(campaigns)
     status = F.transform(_lit_array(AGENCY_FIELDS), lambda f: F.struct(
         f.alias("field"),
-        F.when(F.array_contains(F.col("names"), f), "found")
+        F.when(F.array_contains(F.col("names"), F.lower(f)), "found")
          .when(f.isin(list(SEGMENT_FIELDS)) & F.col("loose_segment"), "possible")
          .otherwise("missing").alias("status")))
-    rows = (per_file.join(files, "file_id").join(routes, "campaign_id", "left")
+    audited = files.join(per_file, "file_id", "left").withColumns({
+        "names": F.coalesce("names", F.array().cast("array<string>")),
+        "loose_segment": F.coalesce("loose_segment", F.lit(False))})
+    rows = (audited.join(routes, "campaign_id", "left")
             .select("file_id", "campaign_id", "layout", F.inline(status)))
     blocked = (rows.groupBy("file_id")
                .agg(F.bool_or((F.col("status") == "possible") & (F.col("layout") == "agency"))

@@ -98,17 +98,20 @@ def tier_keys(tiers: Sequence[int], uses: dict[int, str] | None = None) -> Colum
 
 
 def member_tier_keys(members: DataFrame, tiers: Sequence[int] = ALL_TIERS) -> DataFrame:
-    """``userid, key``: one tier-tagged key per tier a member can be matched in."""
-    return members.select("userid", F.inline(tier_keys(tiers)).alias("m_tier", "key")).drop("m_tier")
+    """``userid, m_tier, key``: one tier-tagged key per tier a member can be matched in."""
+    return members.select("userid", F.inline(tier_keys(tiers)).alias("m_tier", "key"))
 
 
 def key_candidates(members: DataFrame, tiers: Sequence[int] = ALL_TIERS) -> DataFrame:
     """``key, userid, n_cand``: per tier-tagged key, the least member id and the number of members.
 
     Both are combinable aggregates, so a key shared by many members collapses on the map side.
+    Grouping by tier as well leaves the rows dealt otherwise than a join on ``key`` needs.  The
+    join then has an exchange of its own on either side, and adaptive execution can split a list
+    key that very many rows share.
     """
-    return (member_tier_keys(members, tiers).groupBy("key")
-            .agg(F.min("userid").alias("userid"), F.count("*").alias("n_cand")))
+    return (member_tier_keys(members, tiers).groupBy("m_tier", "key")
+            .agg(F.min("userid").alias("userid"), F.count("*").alias("n_cand")).drop("m_tier"))
 
 
 def tier_candidates(left: DataFrame, members: DataFrame, tiers: Sequence[int] = ALL_TIERS,
@@ -171,8 +174,9 @@ def fuzzy_name_zip_candidates(left: DataFrame, members: DataFrame, max_edits: in
     pairs = list_names.join(member_names, [*keys, "variant"])
     close = (pairs.where(F.levenshtein("l_lname", "m_lname", max_edits) >= 0)
              .select(*keys, "l_lname", "m_lname", "m_userid", "m_n").distinct())
-    per_name = close.groupBy(*keys, F.col("l_lname").alias("k_lname")).agg(
-        F.min("m_userid").alias("userid"), F.sum("m_n").alias("n_cand"))
+    # The length keeps the join below splittable, as the tier does in key_candidates.
+    per_name = close.groupBy(*keys, F.col("l_lname").alias("k_lname"), F.length("l_lname").alias("_length")).agg(
+        F.min("m_userid").alias("userid"), F.sum("m_n").alias("n_cand")).drop("_length")
     return rows.join(per_name, [*keys, "k_lname"]).select(
         left_id, "userid", F.lit(NAME_ZIP).alias("cand_tier"), "n_cand")
 

@@ -91,6 +91,20 @@ def suppressed_members(list_files: DataFrame, suppression_rows: DataFrame, membe
     return named.groupBy("campaign_id", "userid").agg(F.min("cand_tier").alias("tier"))
 
 
+def suppressed_by_mode(campaigns: DataFrame, list_files: DataFrame, suppression_rows: DataFrame,
+                       members: DataFrame) -> DataFrame:
+    """``campaign_id, userid`` of everyone whom a campaign must not reach under its ``supp_mode``.
+
+    Standard counts members named by NPI, ME or 3PT, Exact by NPI or ME, and no mode nobody.
+    """
+    modes = campaigns.where(F.col("supp_mode").isNotNull()).select("campaign_id", "supp_mode")
+    applies = (F.col("supp_mode") == "Standard") | (
+        (F.col("supp_mode") == "Exact") & F.col("tier").isin(NPI, ME))
+    files = list_files.join(modes, "campaign_id", "left_semi")
+    named = suppressed_members(files, suppression_rows, members)
+    return named.join(modes, "campaign_id").where(applies).select("campaign_id", "userid")
+
+
 def suppress(audience: DataFrame, suppressed: DataFrame) -> DataFrame:
     """Remove suppressed (campaign_id, userid) pairs from an audience."""
     return audience.join(suppressed.select("campaign_id", "userid"), ["campaign_id", "userid"],
@@ -100,16 +114,7 @@ def suppress(audience: DataFrame, suppressed: DataFrame) -> DataFrame:
 def targeting_audience(campaigns: DataFrame, list_files: DataFrame, list_rows: DataFrame,
                        members: DataFrame, suppression_rows: DataFrame,
                        carry: Sequence[str] = (), case_type: str | None = "Targeting") -> DataFrame:
-    """Each campaign's matched audience after its own suppression mode.
-
-    ``supp_mode`` Standard removes members named by NPI, ME or 3PT, Exact by NPI or ME, and
-    no mode removes nobody.
-    """
+    """Each campaign's matched audience after its own suppression mode."""
     camps = campaigns if case_type is None else campaigns.where(F.col("case_type") == case_type)
     audience = matched_audience(camps, list_files, list_rows, members, carry)
-    supp = suppressed_members(list_files, suppression_rows, members)
-    modes = campaigns.select("campaign_id", "supp_mode")
-    applies = (F.col("supp_mode") == "Standard") | (
-        (F.col("supp_mode") == "Exact") & F.col("tier").isin(NPI, ME))
-    scoped = supp.join(modes, "campaign_id").where(applies)
-    return suppress(audience, scoped)
+    return suppress(audience, suppressed_by_mode(camps, list_files, suppression_rows, members))

@@ -12,6 +12,7 @@ the JVM; the per-file tables (delimiter, header) have one row per file and are j
 
 from __future__ import annotations
 
+import re
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -43,20 +44,27 @@ def sniff_delimiter(list_files: DataFrame, list_lines: DataFrame) -> DataFrame:
     return counts.select("file_id", "pipes", "tabs", delim.alias("delimiter"))
 
 
-def _split_outside_quotes(line: Column, delim_regex: str) -> Column:
-    # Split at delimiters followed by an even number of quotes: those outside quoted fields.
-    return F.split(line, delim_regex + r'(?=(?:[^"]*"[^"]*")*[^"]*$)', -1)
+# A field in quotes, where two quotes stand for one, with whatever follows it up to the delimiter.
+_QUOTED = r'"((?:[^"]++|"")*+)"'
+
+
+def _split_outside_quotes(line: Column, delimiter: str) -> Column:
+    # One pass over the line: each match is a delimiter and the field after it.  Only a quote at
+    # the start of a field opens a quoted one; quotes elsewhere are text.
+    field = rf'{re.escape(delimiter)}({_QUOTED}[^{delimiter}]*+|[^{delimiter}]*+)'
+    return F.regexp_extract_all(F.concat(F.lit(delimiter), line), F.lit(field), F.lit(1))
 
 
 def _unquote(field: Column) -> Column:
-    inner = F.regexp_extract(field, r'^"(.*)"$', 1)
-    return F.when(field.rlike(r'^".*"$'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    whole = rf'(?s)^{_QUOTED}(.*)$'
+    inner = F.replace(F.regexp_extract(field, whole, 1), F.lit('""'), F.lit('"'))
+    return F.when(field.rlike(whole), F.concat(inner, F.regexp_extract(field, whole, 2))).otherwise(field)
 
 
 def split_fields(line: Column, delimiter: Column) -> Column:
     """The fields of a delimited line, quotes removed; ``delimiter`` is ``|`` or ``tab``."""
-    parts = (F.when(delimiter == "|", _split_outside_quotes(line, r"\|"))
-             .when(delimiter == "tab", _split_outside_quotes(line, r"\t")))
+    parts = (F.when(delimiter == "|", _split_outside_quotes(line, PIPE))
+             .when(delimiter == "tab", _split_outside_quotes(line, TAB)))
     return F.transform(parts, _unquote)
 
 

@@ -17,37 +17,8 @@ TABLE_NAMES = (
 )
 
 
-# Table frames already created, per session and path, with the path's modification time.
-_OPENED: dict[tuple[int, str], tuple[int, DataFrame]] = {}
-
-
-def _modified(spark: SparkSession, path: str) -> int | None:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.getFileStatus(p).getModificationTime() if fs.exists(p) else None
-
-
-def open_table(spark: SparkSession, path: str) -> DataFrame:
-    """The Parquet dataset at ``path``, reusing this session's frame while the path is unchanged.
-
-    Creating a frame lists the files and reads a footer; jobs that run many queries over the
-    same tables in one session skip that while the path's modification time stays the same,
-    and read the table afresh once it changes.
-    """
-    key = (id(spark._jsparkSession), path)
-    stamp = _modified(spark, path)
-    hit = _OPENED.get(key)
-    if hit is not None and stamp is not None and hit[0] == stamp:
-        return hit[1]
-    df = spark.read.parquet(path)
-    if stamp is not None:
-        _OPENED[key] = (stamp, df)
-    return df
-
-
 class Tables:
-    """Lazy, cached handles on the Parquet tables of one folder."""
+    """Lazy handles on the Parquet tables of one folder, each read once a job."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
@@ -61,7 +32,7 @@ class Tables:
         if name.startswith("_") or name not in TABLE_NAMES:
             raise AttributeError(name)
         if name not in self._frames:
-            self._frames[name] = open_table(self.spark, self.path(name))
+            self._frames[name] = self.spark.read.parquet(self.path(name))
         return self._frames[name]
 
 

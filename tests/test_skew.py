@@ -77,7 +77,30 @@ def test_key_hot_on_both_sides_is_not_paired(spark):
     assert got == want
     plan = m.match_npi(lst, members)._jdf.queryExecution().executedPlan().toString()
     # Members are reduced to one row per key before they meet the list rows.
-    assert "HashAggregate(keys=[key" in plan
+    assert "HashAggregate(keys=[m_tier" in plan
+
+
+def test_hot_list_key_is_split_in_the_match_join(spark):
+    # Made-up data: most list rows carry one NPI.
+    members = spark.range(1, 3001).selectExpr(
+        "id as userid", "cast(1000000000 + id as string) as npi", "cast(null as string) as me",
+        "'Ann' as first_name", "'Lee' as last_name", "'10001' as zip")
+    rows = spark.range(60_000).selectExpr(
+        "id as row_id", "cast(1000000000 + if(id % 10 < 8, 7, 1 + id % 3000) as string) as npi",
+        *(f"cast(null as string) as {c}" for c in ("me", "first_name", "last_name", "full_name", "zip"))).repartition(16)
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2"}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        matched = m.match_npi(rows, members)
+        assert len(matched.collect()) == 60_000
+        assert "skew=true" in matched._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
 
 
 def test_repeated_suppression_keys_name_each_member_once(spark):

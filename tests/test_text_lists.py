@@ -6,10 +6,11 @@ import csv
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from reachlist.operators.headers import LIST_HEADER_CHARS
 from reachlist.plans import landing
-from reachlist.sources.text_lists import parse_text_lines
+from reachlist.sources.text_lists import parse_text_lines, split_fields
 from tests.conftest import sf_dir
 
 
@@ -54,3 +55,11 @@ def test_text_lists_equal_python_csv(spark, folder):
                              spark.read.parquet(f"{d}/list_lines.parquet"))
     assert {(r.file_id, r.line_no) for r in parse.quarantine.collect()} == quarantine
     assert {r.file_id for r in parse.unclear.collect()} == unclear
+
+
+def test_quotes_within_fields_and_long_quoted_lines_equal_python_csv(spark):
+    # Made-up lines: stray quotes, quoted delimiters, doubled quotes, empty fields, many quoted fields.
+    lines = ['x|5" pipe|z', '"a|b"|c|', '"say ""hi"""||"d"e', "", "|".join(['"q|r"'] * 6000), 'a"b"c|"|"|""']
+    frame = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "n int, line string")
+    got = {r.n: r.f for r in frame.select("n", split_fields(F.col("line"), F.lit("|")).alias("f")).collect()}
+    assert got == {i: next(csv.reader([line], delimiter="|"), [""]) or [""] for i, line in enumerate(lines)}
