@@ -14,7 +14,7 @@ from reachlist.llm.places import PACKED, pack, shard_count, shared_places
 from reachlist.llm.suffix_arrays import shared_starts
 from reachlist.llm.text_arrays import Hashed, joined, least_of, mixed, pieces
 
-SHARD_BYTES = 2 << 20
+SHARD_BYTES = 1 << 20
 
 
 class _Anchored:
