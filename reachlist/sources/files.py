@@ -36,17 +36,28 @@ def header_names(spark: SparkSession, raw: list[str], rules=hd.LIST_RULES) -> li
     return [r.name for r in named.orderBy("position").collect()]
 
 
-def read_delimited(spark: SparkSession, path: str, sep: str = ",", recognise: bool = True) -> DataFrame:
-    """A delimited list file as text columns named by its cleaned header."""
+def read_delimited(spark: SparkSession, path: str, sep: str = ",", recognise: bool = True,
+                   quarantine: bool = False) -> DataFrame:
+    """A delimited list file as text columns named by its cleaned header.
+
+    Records with another number of fields than the header are left out; with ``quarantine`` they
+    are what is returned, as ``record`` text.
+    """
     first = spark.read.text(path).limit(1).collect()
     if not first:
         raise ValueError(f"{path}: empty file")
     raw = next(csv.reader([first[0][0]], delimiter=sep, quotechar='"'))
     names = header_names(spark, raw, hd.LIST_RULES if recognise else None)
-    schema = StructType([StructField(f"_c{i}", StringType()) for i in range(len(names))])
+    fields = [f"_c{i}" for i in range(len(names))]
+    schema = StructType([StructField(f, StringType()) for f in [*fields, "_record"]])
     df = (spark.read.schema(schema).option("header", True).option("sep", sep)
-          .option("quote", '"').option("escape", '"').option("mode", "PERMISSIVE").csv(path))
-    return df.toDF(*names)
+          .option("quote", '"').option("escape", '"').option("mode", "PERMISSIVE")
+          .option("columnNameOfCorruptRecord", "_record").option("columnPruning", False).csv(path))
+    if quarantine:
+        # Spark refuses to read the record column alone, so the filter looks at another one too.
+        wrong = F.col("_record").isNotNull() & (F.coalesce(F.length(fields[0]), F.lit(0)) >= 0)
+        return df.where(wrong).select(F.col("_record").alias("record"))
+    return df.where(F.col("_record").isNull()).select(*fields).toDF(*names)
 
 
 def read_csv_list(spark: SparkSession, path: str) -> DataFrame:
@@ -76,8 +87,13 @@ def read_list(spark: SparkSession, path: str) -> DataFrame:
             raise ValueError(f"{path}: no clear delimiter (pipes and tabs are equal)")
         return read_delimited(spark, path, "|" if sniffed["delimiter"] == "|" else "\t")
     if lower.endswith(".xlsx"):
-        cells = workbooks.first_sheet_cells(workbooks.workbook_cells(spark, path))
-        return cells.groupBy("line_no").pivot("header").agg(F.first("value"))
+        cells = workbooks.workbook_cells(spark, path).where("sheet = 0 and col >= 0")
+        header = {r["col"]: r["value"] for r in cells.where("row = 0").select("col", "value").collect()}
+        positions = list(range(max(header, default=-1) + 1))
+        names = header_names(spark, [header.get(i) or "" for i in positions], hd.LIST_RULES)
+        rows = cells.where("row > 0").groupBy(F.col("row").alias("line_no")).agg(
+            *(F.max(F.when(F.col("col") == i, F.col("value"))).alias(f"_c{i}") for i in positions))
+        return rows.toDF("line_no", *names)
     raise ValueError(f"{path}: unsupported file type")
 
 

@@ -41,7 +41,10 @@ def _text(node) -> str:
 
 
 def decode_workbook(content: bytes) -> list[tuple[int, str, int, int, str]]:
-    """Cells of every sheet of one workbook: (sheet, sheet name, row, col, value), 0-based."""
+    """Cells of every sheet of one workbook: (sheet, sheet name, row, col, value), 0-based.
+
+    A blank sheet gives one entry at row and column -1, so that it counts as a sheet.
+    """
     with zipfile.ZipFile(io.BytesIO(content)) as z:
         names = set(z.namelist())
         shared = []
@@ -57,7 +60,9 @@ def decode_workbook(content: bytes) -> list[tuple[int, str, int, int, str]]:
         for s_idx, sheet in enumerate(book.iter(f"{_MAIN}sheet")):
             target = rels.get(sheet.get(f"{_REL}id"), f"worksheets/sheet{s_idx + 1}.xml")
             part = target if target.startswith("xl/") else f"xl/{target}"
+            before = len(out)
             if part not in names:
+                out.append((s_idx, sheet.get("name"), -1, -1, None))
                 continue
             for r_idx, row in enumerate(ElementTree.fromstring(z.read(part)).iter(f"{_MAIN}row")):
                 row_no = int(row.get("r")) - 1 if row.get("r") else r_idx
@@ -77,16 +82,16 @@ def decode_workbook(content: bytes) -> list[tuple[int, str, int, int, str]]:
                     else:
                         value = v.text or ""
                     out.append((s_idx, sheet.get("name"), row_no, col, value))
+            if len(out) == before:
+                out.append((s_idx, sheet.get("name"), -1, -1, None))
         return out
 
 
 def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
-        rows = []
         for path, content in zip(pdf["path"], pdf["content"]):
-            for sheet, name, row, col, value in decode_workbook(bytes(content)):
-                rows.append((path, sheet, name, row, col, value))
-        yield pd.DataFrame(rows, columns=["path", "sheet", "sheet_name", "row", "col", "value"])
+            rows = [(path, *cell) for cell in decode_workbook(bytes(content))]
+            yield pd.DataFrame(rows, columns=["path", "sheet", "sheet_name", "row", "col", "value"])
 
 
 def workbook_cells(spark: SparkSession, paths: str | list[str]) -> DataFrame:

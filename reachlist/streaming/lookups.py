@@ -49,10 +49,17 @@ def store_hits(spark: SparkSession, batch: DataFrame, criteria: DataFrame, state
 
 def start_lookup_stream(spark: SparkSession, landing_dir: str, schema, requests: DataFrame,
                         campaigns: DataFrame, drug_vocab: DataFrame, state_dir: str,
-                        checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Start counting qualifying lookups arriving in ``landing_dir``."""
+                        checkpoint: str, available_now: bool = True,
+                        files_a_batch: int | None = None) -> StreamingQuery:
+    """Start counting qualifying lookups arriving in ``landing_dir``.
+
+    A micro-batch takes every file that has arrived, or ``files_a_batch`` of them.
+    """
     criteria = broadcast_if_small(lookup_criteria(requests, campaigns, drug_vocab))
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(landing_dir)
+    stream = spark.readStream.schema(schema)
+    if files_a_batch:
+        stream = stream.option("maxFilesPerTrigger", files_a_batch)
+    stream = stream.parquet(landing_dir)
     writer = (stream.writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(lambda df, batch_id: store_hits(spark, df, criteria, state_dir, batch_id)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

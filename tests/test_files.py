@@ -52,3 +52,11 @@ def test_latest_file_and_feed_names(spark):
     feed = _write(d, "feed.dat", "1|2|3|4|5|6\n")
     df = files.read_with_header_names(spark, feed, ["rec"])
     assert df.columns == ["rec", *files.FEED_FILLERS] and df.first().filler5 == "6"
+
+
+def test_records_of_another_width_go_to_quarantine(spark):
+    d = tempfile.mkdtemp(prefix="reachlist-width-")
+    # Made-up list: one surplus field, one field too few.
+    path = _write(d, "w.csv", "id,flag\n1,N\n2,Y,surplus\n3\n4,N\n")
+    assert [r.id for r in files.read_csv_list(spark, path).select("id").collect()] == ["1", "4"]
+    assert [r.record for r in files.read_delimited(spark, path, quarantine=True).collect()] == ["2,Y,surplus", "3"]
