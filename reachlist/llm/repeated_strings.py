@@ -14,7 +14,8 @@ from reachlist.llm.places import PACKED, pack, shard_count, shared_places
 from reachlist.llm.suffix_arrays import shared_starts
 from reachlist.llm.text_arrays import Hashed, joined, least_of, mixed, pieces
 
-SHARD_BYTES = 1 << 20
+#: Text in a shard and in a piece: the arrays over it take about a hundred times as much memory.
+SHARD_BYTES = PIECE_BYTES = 1 << 20
 
 
 class _Anchored:
@@ -44,7 +45,7 @@ class _Anchored:
 
 def _anchors(length: int, shards: int):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in pieces(batches):
+        for rows in pieces(batches, limit=PIECE_BYTES):
             found = _Anchored(rows, length)
             yield pack(rows.column("doc_id").to_numpy(), found.owner, found.anchor - found.offsets[found.owner],
                        found.parts[found.anchor], np.ones(len(found.anchor), dtype=bool), shards)
@@ -54,7 +55,7 @@ def _anchors(length: int, shards: int):
 def _stretches(length: int, shards: int):
     """Text around every shared anchor, with all its windows; of equal stretches in a piece only the first has it."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in pieces(batches, having="at"):
+        for rows in pieces(batches, limit=PIECE_BYTES, having="at"):
             found = _Anchored(rows, length)
             places = rows.column("at")
             owner = np.repeat(np.arange(len(rows)), places.value_lengths().to_numpy(zero_copy_only=False))
@@ -145,7 +146,7 @@ def remove_repeated_strings(documents: DataFrame, length: int = 400) -> DataFram
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text").repartition("doc_id")
     # Only left joins follow: an inner one would filter the texts first and so deal them out anew.
-    anchored = shared_places(texts.mapInArrow(_anchors(length, shard_count(documents, length / 4)), PACKED))
+    anchored = shared_places(texts.mapInArrow(_anchors(length, shard_count(documents, length / 16)), PACKED))
     shards = math.ceil((documents.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0) / SHARD_BYTES) + 1
     stretches = texts.join(anchored, "doc_id", "left").mapInArrow(
         _stretches(length, shards), "shard int, doc_id long, start int, windows int, shared boolean, stretch binary")
