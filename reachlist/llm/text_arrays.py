@@ -131,3 +131,4 @@ def pieces(batches: Iterator[pa.RecordBatch], column: str = "text",
             end = max(int(np.searchsorted(total, before + limit, side="right")), start + 1)
             yield batch.slice(start, end - start)
             start = end
+        pa.default_memory_pool().release_unused()  # a worker runs many tasks and would keep its peak
