@@ -108,11 +108,12 @@ def campaign_list_matches(list_files: DataFrame, list_rows: DataFrame, members:
 
 
 def specialty_addon(requests: DataFrame, members: DataFrame, specialty_vocab: DataFrame,
-                    list_files: DataFrame, list_rows: DataFrame,
+                    list_files: DataFrame | None, list_rows: DataFrame | None,
                     on_list: DataFrame | None = None, comma_names: list[str] | None = None) -> DataFrame:
     """``addon_id, campaign_id, userid``: SDA members not already on the campaign's client list.
 
-    ``on_list`` may pass :func:`campaign_list_matches` when the caller has it already.
+    ``on_list`` may pass :func:`campaign_list_matches` when the caller has it already, or another
+    audience to leave out; the list tables are not read then.
     """
     crit = request_criteria(requests.where(F.col("kind") == "SDA"), specialty_vocab, comma_names)
     chosen = _criteria_members(members, crit)
@@ -124,7 +125,7 @@ def specialty_addon(requests: DataFrame, members: DataFrame, specialty_vocab: Da
 
 def behavior_addon(requests: DataFrame, campaigns: DataFrame, lookups: DataFrame,
                    drug_vocab: DataFrame, members: DataFrame, specialty_vocab: DataFrame,
-                   list_files: DataFrame, list_rows: DataFrame,
+                   list_files: DataFrame | None, list_rows: DataFrame | None,
                    on_list: DataFrame | None = None, comma_names: list[str] | None = None) -> DataFrame:
     """``addon_id, userid, n_lookups``: BDA members with enough recent lookups.
 

@@ -101,14 +101,14 @@ def audit_agency_layout(headers: DataFrame, list_files: DataFrame, campaigns: Da
     from reachlist.operators.layouts import route_layouts
     named = agency_headers(headers)
     per_file = named.groupBy("file_id").agg(
-        F.collect_set("name").alias("names"),
+        F.collect_set(F.lower("name")).alias("names"),
         F.bool_or(F.lower("name").contains("segment")
                   & ~F.lower("name").isin(list(SEGMENT_FIELDS))).alias("loose_segment"))
     files = list_files.where(F.col("kind") == "list").select("file_id", "campaign_id")
     routes = route_layouts(campaigns)
     status = F.transform(_lit_array(AGENCY_FIELDS), lambda f: F.struct(
         f.alias("field"),
-        F.when(F.array_contains(F.col("names"), F.lower(f)), "found")
+        F.when(F.array_contains(F.col("names"), f), "found")
          .when(f.isin(list(SEGMENT_FIELDS)) & F.col("loose_segment"), "possible")
          .otherwise("missing").alias("status")))
     audited = files.join(per_file, "file_id", "left").withColumns({

@@ -140,6 +140,25 @@ def feed_suppression(feed_lines: DataFrame, flag: str = "Y") -> DataFrame:
         for name, i in FEED_KEY_FIELDS.items()])
 
 
+# Names of the five fields that a feed carries after those its header workbook names.
+FEED_LAST_FIELDS = ("de1", "del2", "del3", "del4", "del5")
+
+
+def flagged_feed_lines(feed_lines: DataFrame, flag: str = "Y") -> DataFrame:
+    """Lines of headerless pipe feeds whose flag field is exactly ``flag``."""
+    return feed_lines.where(F.split_part("line", F.lit("|"), F.lit(FEED_FLAG_FIELD)) == flag)
+
+
+def named_feed_fields(feed_lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    """``file_id, line_no, position, name, value`` of every field of pipe feed lines, unchanged.
+
+    ``names`` are the fields' names from position 0 on; the fields after them have a null name.
+    """
+    fields = feed_lines.select("file_id", "line_no", F.posexplode(F.split("line", r"\|", -1)).alias("position", "value"))
+    name = F.get(F.array(*[F.lit(n) for n in names]), F.col("position"))
+    return fields.select("file_id", "line_no", "position", name.alias("name"), "value")
+
+
 def latest_files(list_files: DataFrame, kind: str = "list") -> DataFrame:
     """Per campaign, the file of ``kind`` landed last (ties: greatest name, then greatest id)."""
     latest = F.max(F.struct("landed_at", "file_name", "file_id")).alias("f")

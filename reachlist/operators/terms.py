@@ -75,16 +75,23 @@ def duplicate_terms(requests: DataFrame) -> DataFrame:
             .where(F.col("n") >= 2))
 
 
+VOCABULARY_BLOCK = 1000
+
+
 def suggest_terms(unknown: DataFrame, drug_vocab: DataFrame, k: int = 2) -> DataFrame:
     """The ``k`` vocabulary drugs closest to each unknown term, with scores.
 
     Both sides are compared lower-cased.  ``score = floor(100 * (L - e) / L)`` with ``L`` the
     longer length and ``e`` the edit distance; rank by score descending, then suggestion.
-    The vocabulary is a fixed list, so every term is scored against all of it inside one
-    expression (no pairs are materialised as rows).
+    Each distinct term meets the vocabulary in blocks of about 1,000 names, and only a block's
+    ``k`` best leave it, so a vocabulary of any size will do.
     """
-    drugs = sorted(bounded_values(vocabulary(drug_vocab), "drug"))
-    vocab = F.array(*[F.lit(d) for d in drugs]) if drugs else F.array().cast("array<string>")
+    drugs = vocabulary(drug_vocab)
+    blocks = drugs.count() // VOCABULARY_BLOCK + 1
+    vocab = (drugs.groupBy(F.pmod(F.xxhash64("drug"), F.lit(blocks)).alias("block"))
+             .agg(F.collect_list("drug").alias("drugs")))
+    wanted = unknown.select("term").distinct().withColumn(
+        "block", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(blocks - 1).cast("bigint"))))
     term = F.lower("term")
 
     def scored(v):
@@ -93,8 +100,12 @@ def suggest_terms(unknown: DataFrame, drug_vocab: DataFrame, k: int = 2) -> Data
         score = F.floor(F.lit(100) * (longer - edits) / longer).cast("int")
         return F.struct((-score).alias("neg"), v.alias("suggestion"), score.alias("score"))
 
-    best = F.slice(F.array_sort(F.transform(vocab, scored)), 1, k)
-    return (unknown.select("addon_id", "position", F.posexplode(best).alias("i", "s"))
+    def best(scores):
+        return F.slice(F.array_sort(scores), 1, k)
+
+    found = (wanted.join(vocab, "block").select("term", best(F.transform("drugs", scored)).alias("s"))
+             .groupBy("term").agg(best(F.flatten(F.collect_list("s"))).alias("s")))
+    return (unknown.join(found, "term").select("addon_id", "position", F.posexplode("s").alias("i", "s"))
             .select("addon_id", "position", (F.col("i") + 1).cast("int").alias("rank"),
                     "s.suggestion", "s.score"))
 

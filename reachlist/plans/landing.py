@@ -115,12 +115,6 @@ def sniff_delimiter(spark: SparkSession, data_dir: str) -> DataFrame:
     return tl.sniff_delimiter(t.list_files, t.list_lines)
 
 
-def read_text_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cells of every landed text list file, named by the cleaned header."""
-    t = load_tables(spark, data_dir)
-    return tl.read_text_lists(t.list_files, t.list_lines)
-
-
 def count_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records of every landed list, suppression and feed file."""
     t = load_tables(spark, data_dir)

@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachlist.operators import edit as ed
+from reachlist.operators import layouts as ly
 from reachlist.operators import report as rp
+from reachlist.session import work_dir
+from reachlist.sources import sinks
+from reachlist.sources.workbooks import header_row
 from reachlist.tables import load_tables
 
 PREPARE_LIST_KEYS_SQL = r"""
@@ -157,6 +164,78 @@ def feed_suppression(spark: SparkSession, data_dir: str) -> DataFrame:
     return ed.feed_suppression(t.list_lines.join(feeds, "file_id", "left_semi"))
 
 
+def read_with_header_file(spark: SparkSession, data_dir: str, header_workbook: str) -> DataFrame:
+    """Flagged records of the headerless feeds, every field named from a header workbook's first row.
+
+    The same records are also written, below the full header row, as pipe-delimited files in a fresh
+    folder under the session's checkpoint folder.
+    """
+    t = load_tables(spark, data_dir)
+    names = [*header_row(spark, header_workbook), *ed.FEED_LAST_FIELDS]
+    feeds = t.list_files.where(F.col("kind") == "feed").select("file_id")
+    kept = ed.flagged_feed_lines(t.list_lines.join(feeds, "file_id", "left_semi"))
+    sinks.write_lines(kept, "line", "|".join(names), work_dir(spark, f"feeds-{uuid.uuid4().hex}"))
+    return ed.named_feed_fields(kept, names)
+
+
+AGENCY_EXTRAS = {
+    "address1": "address1", "campaign_type": None, "city": "city", "cl_fname": "fname", "cl_lname": "lname",
+    "cl_me": "me", "cl_zip": "zip", "clientid": "client_id", "compasid": None, "middle_name": None,
+    "segment1": "segment1", "specialty": "specialty", "state_code": "state_code", "tier": "tier",
+    "segment2": None, "segment3": None,
+}
+
+
+def _named(columns: dict[str, str | None]) -> Column:
+    return F.array(*[F.struct(F.lit(name).alias("name"), (F.col(c) if c else F.lit(None)).cast("string").alias("value"))
+                     for name, c in columns.items()]).cast("array<struct<name:string,value:string>>")
+
+
+def target_extract(spark: SparkSession, data_dir: str, columns: Sequence[str] = ("tier", "grp")) -> DataFrame:
+    """Every job's list rows with their match keys and, as ``extras``, the columns the job carries along.
+
+    List matches carry the chosen ``columns`` in their segment modes.  Targeting jobs carry the agency
+    layout's columns when they go to an agency and match by Standard, else the chosen ones; and always
+    the column they split by.  Each campaign's rows are also written as a tab-separated extract, in a
+    fresh folder under the session's checkpoint folder: one folder for each set of extra columns, and
+    in it one for each campaign.
+    """
+    t = load_tables(spark, data_dir)
+    keys = prepare_list_keys(spark, data_dir)
+    data = [c for c in t.list_rows.columns if c not in ("row_id", "file_id", "line_no")]
+    targeting = F.col("case_type") == "Targeting"
+    kind = (F.when(targeting & (F.col("layout") == "agency") & F.col("match_mode").startswith("Standard"), "agency")
+            .when(targeting | F.col("match_mode").endswith("_Seg"), "chosen").otherwise("none"))
+    listed = {"agency": AGENCY_EXTRAS, "chosen": {c: c for c in columns}, "none": {}}
+    new = F.lit(False)
+    for name, has in listed.items():
+        new = new | ((F.col("carried") == name) & F.col("seg_variable").isin([c for c in data if c not in has]))
+    jobs = (t.campaigns.join(ly.route_layouts(t.campaigns), "campaign_id").withColumn("carried", kind)
+            .select("campaign_id", "carried", F.when(targeting & new, F.col("seg_variable")).alias("split_by")))
+    raw = t.list_rows.select("row_id", F.struct(*data).alias("raw"))
+    rows = keys.join(raw, "row_id").join(jobs, "campaign_id")
+
+    def of_row(has: dict[str, str | None]) -> dict[str, str | None]:
+        return {n: c if c is None or n.startswith("cl_") else f"raw.{c}" for n, c in has.items()}
+
+    split_value = F.coalesce(*[F.when(F.col("split_by") == c, F.col(f"raw.{c}")) for c in data])
+    extras = F.concat(
+        F.when(F.col("carried") == "agency", _named(of_row(AGENCY_EXTRAS)))
+        .when(F.col("carried") == "chosen", _named(of_row(listed["chosen"]))).otherwise(_named({})),
+        F.when(F.col("split_by").isNotNull(), F.array(F.struct(F.col("split_by").alias("name"), split_value.alias("value"))))
+        .otherwise(_named({})))
+    out = rows.select(*keys.columns, extras.alias("extras"), "carried", "split_by")
+    folder = work_dir(spark, f"extracts-{uuid.uuid4().hex}")
+    # As many sets as there are kinds of job and columns to split by, however many campaigns run.
+    for carried, split_by in sorted(jobs.select("carried", F.coalesce("split_by", F.lit(""))).distinct().collect()):
+        names = [*listed[carried], *([split_by] if split_by else [])]
+        part = out.where((F.col("carried") == carried) & (F.coalesce("split_by", F.lit("")) == split_by))
+        sinks.write_extract(
+            part.select(*keys.columns, *[F.col("extras")[i]["value"].alias(ed.segment_name(n)) for i, n in enumerate(names)]),
+            f"{folder}/{carried}-{split_by}", partition_by=("campaign_id",))
+    return out.drop("carried", "split_by")
+
+
 def latest_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most recently landed list file of each campaign."""
     return ed.latest_files(load_tables(spark, data_dir).list_files)

@@ -69,7 +69,8 @@ def split_fields(line: Column, delimiter: Column) -> Column:
 
 
 class TextListParse(NamedTuple):
-    """Cells of parsed lines, the quarantined lines and the files without a clear delimiter."""
+    """Parsed lines (also as single cells), quarantined lines and the files without a clear delimiter."""
+    records: DataFrame
     cells: DataFrame
     quarantine: DataFrame
     unclear: DataFrame
@@ -90,15 +91,15 @@ def parse_text_lines(list_files: DataFrame, list_lines: DataFrame, kinds=("list"
                .select("file_id", F.transform("fields", lambda h: sanitize(h)).alias("header")))
     data = parsed.where(F.col("line_no") != 0).join(headers, "file_id")
     fits = F.size("fields") == F.size("header")
-    cells = (data.where(fits)
-             .select("file_id", "line_no", "header",
-                     F.posexplode("fields").alias("position", "value"))
+    records = data.where(fits).select("file_id", "line_no", "header", "fields")
+    cells = (records.select("file_id", "line_no", "header",
+                            F.posexplode("fields").alias("position", "value"))
              .select("file_id", "line_no", F.col("position").cast("int"),
                      F.element_at("header", F.col("position") + 1).alias("header"), "value"))
     quarantine = data.where(~fits).select(
         "file_id", "line_no", "line", F.size("fields").alias("n_fields"),
         F.size("header").alias("n_expected"))
-    return TextListParse(cells, quarantine, unclear)
+    return TextListParse(records, cells, quarantine, unclear)
 
 
 def read_text_lists(list_files: DataFrame, list_lines: DataFrame) -> DataFrame:

@@ -127,3 +127,10 @@ def binary_paths(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Paths of the workbooks found at ``paths`` (content is not read)."""
     return (spark.read.format("binaryFile").option("pathGlobFilter", "*.[xX][lL][sS][xX]")
             .load(paths).select("path"))
+
+
+def header_row(spark: SparkSession, path: str) -> list[str]:
+    """The names in the first row of a workbook's first sheet, empty text where a cell is blank."""
+    cells = workbook_cells(spark, path).where("sheet = 0 AND row = 0").select("col", "value").collect()
+    names = {c["col"]: c["value"] for c in cells}
+    return [names.get(i) or "" for i in range(max(names, default=-1) + 1)]

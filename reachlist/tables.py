@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 TABLE_NAMES = (
     "members", "drug_lookups", "drug_vocab", "specialty_vocab", "eligibility",
     "campaigns", "addon_requests", "list_files", "list_headers", "list_rows",
-    "list_lines", "suppression_rows",
+    "list_lines", "suppression_rows", "saved_matches", "layout_clients", "list_cells",
+    "csv_files",
 )
 
 

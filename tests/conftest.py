@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 
 TABLES = ("members", "drug_lookups", "drug_vocab", "specialty_vocab", "eligibility",
           "campaigns", "addon_requests", "list_files", "list_headers", "list_rows",
-          "list_lines", "suppression_rows")
+          "list_lines", "suppression_rows", "saved_matches", "layout_clients", "list_cells", "csv_files")
 
 
 def data_root() -> str:

@@ -7,7 +7,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from reachlist.operators.addons import lookup_criteria
-from reachlist.plans import addons, landing
+from reachlist.plans import addons, intake
 from reachlist.sources.lookup_table import read_lookup_table, upsert_lookups
 from reachlist.streaming import ingest, lookups
 from tests.conftest import sf_dir
@@ -44,7 +44,7 @@ def test_ingest_micro_batch_replay(spark):
     ingest.process_lines(spark, first, files, out)
     ingest.process_lines(spark, first, files, out)          # the same batch replayed after a stop
     ingest.process_lines(spark, rest, files, out)
-    assert _rows(ingest.ingested_cells(spark, out)) == _rows(landing.read_text_lists(spark, d))
+    assert _rows(ingest.ingested_cells(spark, out)) == _rows(intake.read_text_lists(spark, d))
 
 
 def test_lookup_stream_micro_batch_replay(spark):

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reachlist.operators.headers import LIST_HEADER_CHARS
-from reachlist.plans import landing
+from reachlist.plans import intake
 from reachlist.sources.text_lists import parse_text_lines, split_fields
 from tests.conftest import sf_dir
 
@@ -50,7 +50,7 @@ def _python_parse(folder):
 def test_text_lists_equal_python_csv(spark, folder):
     d = sf_dir(folder)
     cells, quarantine, unclear = _python_parse(d)
-    assert {tuple(r) for r in landing.read_text_lists(spark, d).collect()} == cells
+    assert {tuple(r) for r in intake.read_text_lists(spark, d).collect()} == cells
     parse = parse_text_lines(spark.read.parquet(f"{d}/list_files.parquet"),
                              spark.read.parquet(f"{d}/list_lines.parquet"))
     assert {(r.file_id, r.line_no) for r in parse.quarantine.collect()} == quarantine
