@@ -76,8 +76,8 @@ def filter_flagged(df: DataFrame, position: int = 10, flag: str = "Y") -> DataFr
     return df.where(F.col(df.columns[position]) == flag)
 
 
-def prepare_list_keys(rows: DataFrame) -> DataFrame:
-    """Export keys of list rows by their campaign's match mode (column ``match_mode``).
+def prepare_list_keys(rows: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Export keys of list rows by their campaign's match mode (column ``match_mode``), then columns ``carry``.
 
     NPI, ME and ZIP lose a final ``.0``.  Standard modes keep all five keys and take first and
     last name from a non-NULL full name; Exact keeps NPI and ME; Fuzzy keeps names and ZIP.
@@ -99,6 +99,7 @@ def prepare_list_keys(rows: DataFrame) -> DataFrame:
         F.when(names, fname).alias("fname"),
         F.when(names, lname).alias("lname"),
         F.when(names, strip_float_suffix("zip")).alias("zip"),
+        *carry,
     )
 
 

@@ -119,9 +119,12 @@ aggregate(
   END,
   acc -> acc.out)
 """
-# The first counter value, from the current one up, whose suffixed name is not yet taken.
-_FREE = ("element_at(filter(sequence(acc.counter, acc.counter + size(acc.taken)), "
-         "c -> NOT array_contains(acc.taken, lower(concat(h.name, '_', c)))), 1)")
+# The first counter value, from the current one up, whose suffixed name is not yet taken: nearly always
+# the current one or the next, which are tried before all others.
+_FREE = ("CASE WHEN NOT array_contains(acc.taken, lower(concat(h.name, '_', acc.counter))) THEN acc.counter "
+         "WHEN NOT array_contains(acc.taken, lower(concat(h.name, '_', acc.counter + 1))) THEN acc.counter + 1 "
+         "ELSE element_at(filter(sequence(acc.counter, acc.counter + size(acc.taken)), "
+         "c -> NOT array_contains(acc.taken, lower(concat(h.name, '_', c)))), 1) END")
 NUMBERING_SQL = _NUMBERING.format(free=_FREE)
 
 

@@ -14,7 +14,7 @@ from reachlist.operators import report as rp
 from reachlist.session import work_dir
 from reachlist.sources import sinks
 from reachlist.sources.workbooks import header_row
-from reachlist.tables import load_tables
+from reachlist.tables import Tables, load_tables
 
 PREPARE_LIST_KEYS_SQL = r"""
 SELECT r.row_id, f.campaign_id,
@@ -112,11 +112,14 @@ FROM n
 
 def prepare_list_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each campaign's list rows projected to the keys its match mode exports."""
-    t = load_tables(spark, data_dir)
+    return ed.prepare_list_keys(_job_rows(load_tables(spark, data_dir)))
+
+
+def _job_rows(t: Tables) -> DataFrame:
+    """List rows of every campaign that matches its list, with the match mode."""
     files = t.list_files.where(F.col("kind") == "list").select("file_id", "campaign_id")
     camps = t.campaigns.where(F.col("match_mode") != "None").select("campaign_id", "match_mode")
-    rows = t.list_rows.join(files, "file_id").join(camps, "campaign_id")
-    return ed.prepare_list_keys(rows)
+    return t.list_rows.join(files, "file_id").join(camps, "campaign_id")
 
 
 def suppression_extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,7 +204,7 @@ def target_extract(spark: SparkSession, data_dir: str, columns: Sequence[str] =
     in it one for each campaign.
     """
     t = load_tables(spark, data_dir)
-    keys = prepare_list_keys(spark, data_dir)
+    keys = ("row_id", "campaign_id", "npi", "me", "fname", "lname", "zip")
     data = [c for c in t.list_rows.columns if c not in ("row_id", "file_id", "line_no")]
     targeting = F.col("case_type") == "Targeting"
     kind = (F.when(targeting & (F.col("layout") == "agency") & F.col("match_mode").startswith("Standard"), "agency")
@@ -212,8 +215,8 @@ def target_extract(spark: SparkSession, data_dir: str, columns: Sequence[str] =
         new = new | ((F.col("carried") == name) & F.col("seg_variable").isin([c for c in data if c not in has]))
     jobs = (t.campaigns.join(ly.route_layouts(t.campaigns), "campaign_id").withColumn("carried", kind)
             .select("campaign_id", "carried", F.when(targeting & new, F.col("seg_variable")).alias("split_by")))
-    raw = t.list_rows.select("row_id", F.struct(*data).alias("raw"))
-    rows = keys.join(raw, "row_id").join(jobs, "campaign_id")
+    rows = ed.prepare_list_keys(_job_rows(t).withColumn("raw", F.struct(*data)).join(jobs, "campaign_id"),
+                                carry=("raw", "carried", "split_by"))
 
     def of_row(has: dict[str, str | None]) -> dict[str, str | None]:
         return {n: c if c is None or n.startswith("cl_") else f"raw.{c}" for n, c in has.items()}
@@ -224,14 +227,14 @@ def target_extract(spark: SparkSession, data_dir: str, columns: Sequence[str] =
         .when(F.col("carried") == "chosen", _named(of_row(listed["chosen"]))).otherwise(_named({})),
         F.when(F.col("split_by").isNotNull(), F.array(F.struct(F.col("split_by").alias("name"), split_value.alias("value"))))
         .otherwise(_named({})))
-    out = rows.select(*keys.columns, extras.alias("extras"), "carried", "split_by")
+    out = rows.select(*keys, extras.alias("extras"), "carried", "split_by")
     folder = work_dir(spark, f"extracts-{uuid.uuid4().hex}")
     # As many sets as there are kinds of job and columns to split by, however many campaigns run.
     for carried, split_by in sorted(jobs.select("carried", F.coalesce("split_by", F.lit(""))).distinct().collect()):
         names = [*listed[carried], *([split_by] if split_by else [])]
         part = out.where((F.col("carried") == carried) & (F.coalesce("split_by", F.lit("")) == split_by))
         sinks.write_extract(
-            part.select(*keys.columns, *[F.col("extras")[i]["value"].alias(ed.segment_name(n)) for i, n in enumerate(names)]),
+            part.select(*keys, *[F.col("extras")[i]["value"].alias(ed.segment_name(n)) for i, n in enumerate(names)]),
             f"{folder}/{carried}-{split_by}", partition_by=("campaign_id",))
     return out.drop("carried", "split_by")
 
