@@ -21,7 +21,7 @@ from tests.conftest import duck_rows, sf_dir
 
 def plain_records(text: str) -> list[list[str]]:
     """A character-by-character reading of the same format."""
-    text = text.removeprefix("﻿")
+    text = text.removeprefix("\ufeff")
     records, i = [], 0
     while i < len(text):
         if text[i] == "\n" or text.startswith("\r\n", i):
@@ -66,7 +66,7 @@ def check_texts(spark, texts):
 
 def test_csv_records_equal_a_plain_reading(spark):
     check_texts(spark, [
-        None, "", "\n\r\n", "a,b", "﻿a,b\r\n1,2\r\n\r\n3\n4,5,6", 'a,b\n"x, ""y""\r\nz"tail,5" pipe\n""\n,',
+        None, "", "\n\r\n", "a,b", "\ufeffa,b\r\n1,2\r\n\r\n3\n4,5,6", 'a,b\n"x, ""y""\r\nz"tail,5" pipe\n""\n,',
         'a,b\n1,"never closed\n2,3', "a\n\r\r\nx\ry\n", "a,b\n" + "1," + '"' + '""x' * 50_000 + '"\n',
         "," * 999 + "\n" + ",".join(['"q"'] * 1000)])
 
