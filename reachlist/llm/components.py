@@ -12,7 +12,7 @@ def components(links: DataFrame) -> DataFrame:
     """``node, component`` for every node of ``links (a, b)``; the component is its smallest node.
 
     Each round points the neighbours of a node to the smallest node among them: first the larger
-    neighbours, then the smaller ones, until every link leads to a smallest node.  The number of
+    neighbours, then the smaller ones, until every node has one link, to a smallest node.  The number of
     rounds grows with the logarithm of the longest chain.  A node with very many links is an
     aggregate and a join that can be split, never one group in a task.  Links with a null end are
     ignored.  Every round is checkpointed, so a lost executor costs one round at most.
@@ -29,7 +29,9 @@ def components(links: DataFrame) -> DataFrame:
             F.struct("u", F.col("m").alias("v")), F.struct(F.col("v").alias("u"), F.col("m").alias("v")),
         )).alias("x")).select("x.*").where("u != v").distinct()
         links = materialize(smaller)
-        if links.join(links.select(F.col("u").alias("v")), "v", "left_semi").isEmpty():
+        # A node that still links to two smallest nodes joins their components in a later round.
+        split = links.groupBy("u").count().where("count > 1")
+        if split.isEmpty() and links.join(links.select(F.col("u").alias("v")), "v", "left_semi").isEmpty():
             break
     return links.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
         links.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct())

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reachlist.llm import repeated_passages, repeated_strings
+from reachlist.llm.components import components
 from reachlist.llm.cuckoo import CuckooFilter
 from reachlist.llm.decontamination import leaked_items
 from reachlist.llm.embedding_links import embedding_links
@@ -77,6 +78,14 @@ def test_near_duplicates_equal_all_pairs(documents, texts):
         i: (len(s), want[i], want[i] == i) for i, s in sets.items()}
 
 
+def test_components_join_whole_chains(spark):
+    long = list(range(1, 301))
+    random.Random(4).shuffle(long)
+    for chain in ([1, 4, 3, 5, 2], [7, 1, 4, 3, 5, 2, 6], long):
+        links = spark.createDataFrame(list(zip(chain, chain[1:], strict=False)), "a long, b long")
+        assert sorted(map(tuple, components(links).collect())) == [(i, 1) for i in sorted(chain)]
+
+
 def test_embedding_links_equal_all_pairs(spark):
     dice = np.random.default_rng(5)
     base = dice.standard_normal((30, 12))
