@@ -13,11 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reachlist.llm.text_arrays import Hashed, mixed, pieces
+from reachlist.session import materialize
 
 ORDER = 5
-#: Grams are told apart by so many bits of their hash, so a table of one order and language has at
-#: most four million entries however large the corpus is.
-SLOT_BITS = 22
 #: A text is rejected when each of its characters is less likely on average than the language's own
 #: by so many standard deviations of a single character.
 REJECT_DEVIATIONS = 1.5
@@ -38,9 +36,12 @@ def _code_points(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _slots(codes: np.ndarray, order: int) -> np.ndarray:
-    """Slot of the gram of ``order`` that ends at each code point (meaningless before a full gram)."""
-    every = Hashed(mixed(codes.astype(np.uint64))).every(order) >> np.uint64(64 - SLOT_BITS)
-    return np.concatenate([np.zeros(len(codes) - len(every), np.int64), every.astype(np.int64)])
+    """Slot of the gram of ``order`` that ends at each code point (meaningless before a full gram).
+
+    A slot is the gram's whole 64-bit hash, so grams keep apart however many there are.
+    """
+    every = Hashed(mixed(codes.astype(np.uint64))).every(order)
+    return np.concatenate([np.zeros(len(codes) - len(every), np.int64), every.view(np.int64)])
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,73 +71,64 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from counted()
 
 
-def kneser_ney(grams: pd.Series) -> tuple[pd.Series, pd.Series, float, float]:
-    """Log probability of every gram's last character, log back-off weight of every context, and the
-    mean and deviation of a character's surprise.
+def kneser_ney(grams: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Log probability of every gram's last character, and log back-off weight of every context.
 
-    ``grams`` has the longest gram at each character with its count.  Shorter grams count the
-    different characters before them; those at a word's start have nothing before them and keep
-    their plain count.
+    ``grams (lang, gram, n)`` has the longest gram at each character with its count.  Shorter grams
+    count the different characters before them; those at a word's start have nothing before them and
+    keep their plain count.  Returns ``lang, gram, n, log`` and ``lang, gram, log``.
     """
-    lengths = grams.index.str.len()
-    tables = {ORDER: grams[lengths == ORDER]}
+    size, shorter = F.length("gram"), F.expr("substring(gram, 2)")
+    tables = {ORDER: grams.where(size == ORDER)}
     for order in range(ORDER - 1, 0, -1):
-        before = pd.Series(1, index=tables[order + 1].index.str[1:])
-        tables[order] = pd.concat([before, grams[lengths == order]]).groupby(level=0).sum()
-    alphabet = len(tables[1]) + 1
-    logs, backs, lower = [], [], pd.Series(1 / alphabet, index=[""])
+        before = tables[order + 1].select("lang", shorter.alias("gram")).groupBy("lang", "gram").agg(F.count("*").alias("n"))
+        tables[order] = materialize(before.unionByName(grams.where(size == order)))
+    counts = tables[1]
+    for order in range(2, ORDER + 1):
+        counts = counts.unionByName(tables[order])
+    ones, twos = F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)
+    discounts = counts.groupBy("lang", size.alias("size")).agg(
+        F.when((ones > 0) & (twos > 0), ones / (ones + 2 * twos)).otherwise(0.5).alias("discount"), F.count("*").alias("kinds"))
+    contexts = counts.groupBy("lang", F.expr("left(gram, length(gram) - 1)").alias("context")).agg(
+        F.sum("n").alias("total"), F.count("*").alias("kinds"))
+    contexts = materialize(contexts.withColumn("size", F.length("context") + 1).join(
+        F.broadcast(discounts.drop("kinds")), ["lang", "size"]).withColumn("back", F.col("discount") * F.col("kinds") / F.col("total")))
+    lower = discounts.where("size = 1").select("lang", F.lit("").alias("shorter"), (1 / (F.col("kinds") + 1)).alias("lower"))
+    chances = []
     for order in range(1, ORDER + 1):
-        counts = tables[order].astype(float)
-        if counts.empty:
-            continue
-        ones, twos = (counts == 1).sum(), (counts == 2).sum()
-        discount = ones / (ones + 2 * twos) if ones and twos else 0.5
-        context = counts.index.str[:-1]
-        by = counts.groupby(context)
-        total, kinds = by.sum(), by.size()
-        back = discount * kinds / total
-        shorter = counts.index.str[1:] if order > 1 else pd.Index([""] * len(counts))
-        chance = (counts - discount) / total[context].to_numpy() + back[context].to_numpy() * lower.reindex(shorter).to_numpy()
-        lower = chance
-        logs.append(np.log(chance))
-        backs.append(np.log(back))
-    log, back = pd.concat(logs), pd.concat(backs)
-    surprise = -log.reindex(grams.index).to_numpy()
-    mean = float(np.average(surprise, weights=grams))
-    return log, back, mean, float(np.sqrt(np.average((surprise - mean) ** 2, weights=grams)))
-
-
-def _fit(rows: pa.Table) -> pa.Table:
-    """One language's model as sorted arrays of gram slots with their values."""
-    grams = rows.select(["gram", "n"]).to_pandas().set_index("gram")["n"]
-    log, back, mean, deviation = kneser_ney(grams)
-    out = []
-    for kind, values in (("log", log), ("back", back)):
-        lengths = values.index.str.len()
-        for order in range(ORDER + 1):
-            own = values[lengths == order]
-            if own.empty:
-                continue
-            codes = np.frombuffer("".join(own.index).encode("utf-32-le", "surrogatepass"), np.uint32)
+        own = contexts.where(F.col("size") == order).select("lang", "context", "total", "discount", "back")
+        chance = (F.col("n") - F.col("discount")) / F.col("total") + F.col("back") * F.col("lower")
+        chances.append(materialize(
+            tables[order].withColumn("context", F.expr("left(gram, length(gram) - 1)")).withColumn("shorter", shorter)
+            .join(own, ["lang", "context"]).join(lower, ["lang", "shorter"]).select("lang", "gram", "n", chance.alias("chance"))))
+        lower = chances[-1].select("lang", F.col("gram").alias("shorter"), F.col("chance").alias("lower"))
+    every = chances[0]
+    for chance in chances[1:]:
+        every = every.unionByName(chance)
+    return (every.select("lang", "gram", "n", F.log("chance").alias("log")),
+            contexts.select("lang", F.col("context").alias("gram"), F.log("back").alias("log")))
+
+
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Grams with their values as arrays of slots, one row for a language, kind and order in a batch."""
+    for rows in batches:
+        for (lang, kind, order), own in rows.to_pandas().groupby(["lang", "kind", "gram_order"]):
+            codes = np.frombuffer("".join(own["gram"]).encode("utf-32-le"), np.uint32)
             last = np.arange(len(own)) * order + order - 1
-            slots, first = np.unique(_slots(codes, order)[last] if order else last * 0, return_index=True)
-            context, shorter = (_slots(codes, order - 1)[last[first] - back] if order > 1 else slots * 0 for back in (1, 0))
-            out.append((kind, order, slots, own.to_numpy()[first], context, shorter))
-    kinds, orders, slots, values, contexts, shorter = zip(*out, strict=True)
-    n, places = len(out), pa.list_(pa.int64())
-    return pa.table({
-        "lang": pa.array([rows.column("lang")[0].as_py()] * n), "kind": pa.array(kinds), "gram_order": pa.array(orders, pa.int32()),
-        "slots": pa.array(slots, places), "values": pa.array(values, pa.list_(pa.float64())),
-        "contexts": pa.array(contexts, places), "shorter": pa.array(shorter, places),
-        "mean": pa.array([mean] * n), "deviation": pa.array([deviation] * n)})
+            slots = _slots(codes, order)[last] if order else last * 0
+            context, shorter = (_slots(codes, order - 1)[last - back] if order > 1 else slots * 0 for back in (1, 0))
+            yield pa.RecordBatch.from_pydict({
+                "lang": pa.array([lang], pa.string()), "kind": pa.array([kind], pa.string()), "gram_order": pa.array([order], pa.int32()),
+                "slots": pa.array([slots], pa.list_(pa.int64())), "values": pa.array([own["log"].to_numpy()], pa.list_(pa.float64())),
+                "contexts": pa.array([context], pa.list_(pa.int64())), "shorter": pa.array([shorter], pa.list_(pa.int64()))})
 
 
 class Model:
     """The languages' tables side by side: per order, sorted slots and a column of values a language."""
 
-    def __init__(self, rows: pd.DataFrame) -> None:
-        self.langs = sorted(rows["lang"].unique())
-        limits = rows.groupby("lang")[["mean", "deviation"]].first().loc[self.langs]
+    def __init__(self, rows: pd.DataFrame, limits: pd.DataFrame) -> None:
+        self.langs = sorted(limits["lang"])
+        limits = limits.set_index("lang").loc[self.langs]
         self.limits = (limits["mean"] + REJECT_DEVIATIONS * limits["deviation"]).to_numpy()
         self.tables: dict[tuple[str, int], tuple[np.ndarray, np.ndarray]] = {}
         for kind in ("back", "log"):
@@ -216,12 +208,20 @@ def fit_languages(labelled: DataFrame) -> Model | None:
     Counts cover every row.  Rows without a language are ignored.
     """
     counted = labelled.where("lang is not null").select("lang", "text").mapInArrow(_count_grams, "lang string, gram string, n long")
-    grams = counted.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    rows = grams.groupBy("lang").applyInArrow(
-        _fit, "lang string, kind string, gram_order int, slots array<long>, values array<double>, "
-        "contexts array<long>, shorter array<long>, mean double, deviation double")
-    fitted = rows.toPandas()
-    return Model(fitted) if len(fitted) else None
+    grams = materialize(counted.groupBy("lang", "gram").agg(F.sum("n").alias("n")))
+    if grams.isEmpty():
+        return None
+    logs, backs = kneser_ney(grams)
+    # A character's surprise is that of its longest gram: a full one, or one from the word's start.
+    surprise = logs.where((F.length("gram") == ORDER) | F.col("gram").startswith(_START))
+    mean = F.sum(-F.col("n") * F.col("log")) / F.sum("n")
+    square = F.sum(F.col("n") * F.col("log") * F.col("log")) / F.sum("n")
+    limits = surprise.groupBy("lang").agg(mean.alias("mean"), F.sqrt(F.greatest(square - mean * mean, F.lit(0.0))).alias("deviation"))
+    values = logs.select("lang", F.lit("log").alias("kind"), F.length("gram").alias("gram_order"), "gram", "log").unionByName(
+        backs.select("lang", F.lit("back").alias("kind"), F.length("gram").alias("gram_order"), "gram", "log"))
+    rows = values.mapInArrow(_packed, "lang string, kind string, gram_order int, slots array<long>, values array<double>, "
+                             "contexts array<long>, shorter array<long>")
+    return Model(rows.toPandas(), limits.toPandas())
 
 
 def identify_languages(documents: DataFrame, learn: Column) -> DataFrame:

@@ -16,7 +16,7 @@ from reachlist.llm.cuckoo import CuckooFilter
 from reachlist.llm.decontamination import leaked_items
 from reachlist.llm.embedding_links import embedding_links
 from reachlist.llm.jobs import held_out
-from reachlist.llm.language_id import identify_languages
+from reachlist.llm.language_id import fit_languages, identify_languages
 from reachlist.llm.line_index import LineIndex, remove_repeated_lines
 from reachlist.llm.minhash_join import near_duplicates
 from reachlist.llm.mixing import mix_sources
@@ -229,6 +229,31 @@ def test_languages_are_told_apart_on_held_out_texts(spark):
     assert all(found[i].rejected for i, _ in odd)
 
 
+def test_language_model_keeps_every_gram(spark):
+    dice = random.Random(8)
+    words = {lang: ["".join(dice.choices(letters, k=dice.randint(1, 9))) for _ in range(5000)]
+             for lang, letters in (("one", "abcdefghijklmnopqrst"), ("two", "klmnopqrstuvwxyzéж"))}
+    model = fit_languages(spark.createDataFrame([(" ".join(w), lang) for lang, w in words.items()], "text string, lang string"))
+    for lang, own in words.items():
+        tables = [Counter() for _ in range(6)]
+        for word in own:
+            marked = f"^{word}$"
+            for end in range(2, len(marked) + 1):
+                gram = marked[max(0, end - 5):end]
+                tables[len(gram)][gram] += 1
+        for order in range(4, 0, -1):
+            tables[order].update(gram[1:] for gram in tables[order + 1])
+        chance = {"": 1 / (len(tables[1]) + 1)}
+        for table in tables[1:]:
+            total, kinds, sizes = Counter(), Counter(gram[:-1] for gram in table), Counter(table.values())
+            for gram, n in table.items():
+                total[gram[:-1]] += n
+            discount = sizes[1] / (sizes[1] + 2 * sizes[2]) if sizes[1] and sizes[2] else 0.5
+            chance |= {gram: (n - discount + discount * kinds[gram[:-1]] * chance[gram[1:]]) / total[gram[:-1]] for gram, n in table.items()}
+        want = [sum(np.log(chance[f"^{w}$"[max(0, end - 5):end]]) for end in range(2, len(w) + 3)) for w in own]
+        assert model.scores(own)[:, model.langs.index(lang)] == pytest.approx(want)
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     def at(day):
         return f"2024-01-{day:02d} 00:00:00"
