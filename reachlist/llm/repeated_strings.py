@@ -10,9 +10,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reachlist.llm.places import PACKED, pack, shard_count, shared_places
+from reachlist.llm.places import PACKED, SHARD_PLACES, pack, shard_count, shared_places
 from reachlist.llm.suffix_arrays import shared_starts
 from reachlist.llm.text_arrays import Hashed, joined, least_of, mixed, pieces
+from reachlist.session import materialize
 
 #: Text in a shard and in a piece: the arrays over it take about a hundred times as much memory.
 SHARD_BYTES = PIECE_BYTES = 1 << 20
@@ -52,14 +53,36 @@ def _anchors(length: int, shards: int):
     return find
 
 
-def _stretches(length: int, shards: int):
-    """Text around every shared anchor, with all its windows; of equal stretches in a piece only the first has it."""
+def _shared(rows: pa.RecordBatch, length: int) -> tuple[_Anchored, np.ndarray]:
+    """The windows of some texts, and which of their anchors are at the places ``at``."""
+    found = _Anchored(rows, length)
+    places = rows.column("at")
+    owner = np.repeat(np.arange(len(rows)), places.value_lengths().to_numpy(zero_copy_only=False))
+    return found, np.flatnonzero(np.isin(found.anchor, places.flatten().to_numpy() + found.offsets[owner]))
+
+
+def _sizes(length: int):
+    """Bytes of different stretches, and windows, that each shared anchor has in a piece."""
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in pieces(batches, limit=PIECE_BYTES, having="at"):
+            found, shared = _shared(rows, length)
+            first, last = found.first[shared], found.last[shared]
+            kept = np.unique(found.bytes.between(first, last + length), return_index=True)[1]
+            anchors, which = np.unique(found.parts[found.anchor[shared]], return_inverse=True)
+            size = np.bincount(which[kept], (last - first + length)[kept], len(anchors))
+            windows = np.bincount(which, last - first + 1, len(anchors))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(anchors.view(np.int64)), pa.array(size.astype(np.int64)), pa.array(windows.astype(np.int64))],
+                ["anchor", "size", "windows"])
+    return measure
+
+
+def _stretches(length: int, shards: int, common: np.ndarray):
+    """Text around every shared anchor but the ``common`` ones, with all its windows; of equal stretches in a piece only the first has it."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in pieces(batches, limit=PIECE_BYTES, having="at"):
-            found = _Anchored(rows, length)
-            places = rows.column("at")
-            owner = np.repeat(np.arange(len(rows)), places.value_lengths().to_numpy(zero_copy_only=False))
-            shared = np.flatnonzero(np.isin(found.anchor, places.flatten().to_numpy() + found.offsets[owner]))
+            found, shared = _shared(rows, length)
+            shared = shared[~np.isin(found.parts[found.anchor[shared]], common)]
             first, last, anchor = found.first[shared], found.last[shared], found.anchor[shared]
             _, kept, which, copies = np.unique(found.bytes.between(first, last + length), return_index=True,
                                                return_inverse=True, return_counts=True)
@@ -76,6 +99,34 @@ def _stretches(length: int, shards: int):
     return cut
 
 
+def _windows(length: int, shards: int, common: np.ndarray):
+    """Every window of the ``common`` anchors, by the hash of all its bytes."""
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in pieces(batches, limit=PIECE_BYTES, having="at"):
+            found, shared = _shared(rows, length)
+            shared = shared[np.isin(found.parts[found.anchor[shared]], common)]
+            counts = found.last[shared] - found.first[shared] + 1
+            start = np.arange(counts.sum()) + np.repeat(found.first[shared] - np.cumsum(counts) + counts, counts)
+            owner = np.repeat(found.owner[shared], counts)
+            yield pack(rows.column("doc_id").to_numpy(), owner, start - found.offsets[owner],
+                       found.bytes.between(start, start + length), np.ones(len(start), dtype=bool), shards)
+    return deal
+
+
+def _joined_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Runs of successive window starts."""
+    for rows in batches:
+        places = rows.column("at")
+        ids = np.repeat(rows.column("doc_id").to_numpy(), places.value_lengths().to_numpy(zero_copy_only=False))
+        at = places.flatten().to_numpy()
+        order = np.lexsort((at, ids))
+        ids, at = ids[order], at[order]
+        fresh = np.flatnonzero(np.concatenate([[True], (ids[1:] != ids[:-1]) | (at[1:] > at[:-1] + 1)])[:len(at)])
+        ends = np.append(fresh[1:], len(at))[:len(fresh)] - 1
+        yield pa.RecordBatch.from_arrays([pa.array(ids[fresh]), pa.array(at[fresh]), pa.array(at[ends] + 1, pa.int32())],
+                                         ["doc_id", "first", "last"])
+
+
 def _sort(length: int):
     def sort(rows: pa.Table) -> pa.Table:
         """Runs of shared window starts in a shard's stretches."""
@@ -86,7 +137,7 @@ def _sort(length: int):
             if text is not None:
                 different.setdefault(text, []).append(i)
         whole = np.frombuffer(b"".join(different), dtype=np.uint8).astype(np.int64) + 2
-        ends = np.cumsum([len(text) for text in different])
+        ends = np.cumsum([len(text) for text in different], dtype=np.int64)
         text = np.append(np.insert(whole, ends, 1), 0)  # 1 ends a stretch, 0 the shard
         found = shared_starts(text, length) if different else np.zeros(1, dtype=bool)
         out = [np.column_stack([ids, start, start + windows])[shared]]
@@ -142,15 +193,24 @@ def remove_repeated_strings(documents: DataFrame, length: int = 400) -> DataFram
 
     Every window is grouped by its anchor (see `_Anchored`).  Windows whose anchor occurs once cannot repeat.
     The text around the others is dealt out by anchor, so equal windows meet in one shard, whose suffix
-    array finds them.  Equal stretches of text are sorted once.
+    array finds them.  Equal stretches of text are sorted once.  An anchor with more text around it than a
+    shard holds, as in a footer of very many documents, has its windows dealt out by their own hash instead.
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text").repartition("doc_id")
     # Only left joins follow: an inner one would filter the texts first and so deal them out anew.
     anchored = shared_places(texts.mapInArrow(_anchors(length, shard_count(documents, length / 16)), PACKED))
     shards = math.ceil((documents.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0) / SHARD_BYTES) + 1
-    stretches = texts.join(anchored, "doc_id", "left").mapInArrow(
-        _stretches(length, shards), "shard int, doc_id long, start int, windows int, shared boolean, stretch binary")
+    around = texts.join(materialize(anchored), "doc_id", "left")
+    sizes = around.mapInArrow(_sizes(length), "anchor long, size long, windows long")
+    large = sizes.groupBy("anchor").agg(F.sum("size").alias("size"), F.sum("windows").alias("windows")).where(F.col("size") > SHARD_BYTES).collect()
+    common = np.array([r["anchor"] for r in large], dtype=np.int64).view(np.uint64)
+    stretches = around.mapInArrow(
+        _stretches(length, shards, common), "shard int, doc_id long, start int, windows int, shared boolean, stretch binary")
     found = stretches.groupBy("shard").applyInArrow(_sort(length), "doc_id long, first int, last int")
+    if large:
+        parts = math.ceil(sum(r["windows"] for r in large) / SHARD_PLACES)
+        found = found.unionByName(shared_places(around.mapInArrow(_windows(length, parts, common), PACKED)).mapInArrow(
+            _joined_runs, "doc_id long, first int, last int"))
     runs = found.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
     return texts.join(runs, "doc_id", "left").mapInArrow(
         _remove(length), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")

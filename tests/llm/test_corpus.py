@@ -164,6 +164,32 @@ def test_repeated_strings_equal_a_recount(documents, texts):
     assert {r.doc_id for r in rows if r.n_spans} == {i for i, b in want.items() if len(b) < len((texts[i] or "").encode())}
 
 
+def _with_footer(length: int) -> dict[int, str]:
+    """Made-up documents that share a footer in different surroundings, and some a longer end."""
+    dice = random.Random(6)
+    words = ["".join(dice.choices("abcdefgh", k=5)) for _ in range(3000)]
+    footer, end = (" ".join(dice.choices(words, k=k)) for k in (length, 2 * length))
+    return {i: " ".join([*dice.choices(words, k=40), footer, end if i % 50 == 0 else " ".join(dice.choices(words, k=40))]) for i in range(300)}
+
+
+def test_a_common_footer_does_not_fill_one_shard_of_strings(spark, monkeypatch):
+    texts, limit, plain = _with_footer(8), 8000, repeated_strings._sort
+
+    def bounded(length):
+        inner = plain(length)
+
+        def sort(rows):
+            size = sum(len(t) for t in rows.column("stretch").to_pylist() if t)
+            if size > 3 * limit:
+                raise ValueError(f"{size} bytes in a shard")
+            return inner(rows)
+        return sort
+    monkeypatch.setattr(repeated_strings, "_sort", bounded)
+    monkeypatch.setattr(repeated_strings, "SHARD_BYTES", limit)
+    rows = repeated_strings.remove_repeated_strings(_frame(spark, texts), 60).collect()
+    assert {r.doc_id: bytes(r.kept) for r in rows} == {i: bytes(b) for i, b in _cut({i: list(t.encode()) for i, t in texts.items()}, 60).items()}
+
+
 def test_suffix_array_equals_sorted_suffixes():
     dice = np.random.default_rng(2)
     for _ in range(100):
