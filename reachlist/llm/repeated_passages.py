@@ -9,8 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reachlist.llm.places import PACKED, pack, shard_count, shared_places
+from reachlist.llm.places import PACKED, SHARD_PLACES, pack, shard_count, shared_places
 from reachlist.llm.text_arrays import Words, least_of, mixed, pieces
+from reachlist.session import materialize
 
 BYTES_A_WORD = 6
 
@@ -35,18 +36,37 @@ def _probes(block: int, shards: int):
     return probe
 
 
-def _around(length: int, block: int, shards: int):
+def _near(rows: pa.RecordBatch, length: int, block: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Every window of ``length`` words that holds a hit: its text, its place there, its hash, and that of its least block."""
+    words, owner, at = _places(rows)
+    windows, inside = words.windows(length)
+    near = _covered(rows, words, block - length, 1)
+    start = np.flatnonzero(inside & near[:len(inside)])
+    return owner[start], at[start], windows[start], mixed(least_of(words.windows(block)[0], length - block + 1)[start])
+
+
+def _shard(by: np.ndarray, shards: int) -> np.ndarray:
+    return ((by >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
+
+
+def _loads(length: int, block: int, shards: int):
+    """Windows that each shard would get if all were dealt by their least block."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in pieces(batches, having="at"):
+            shard, n = np.unique(_shard(_near(rows, length, block)[3], shards), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(shard), pa.array(n, pa.int64())], ["shard", "n"])
+    return count
+
+
+def _around(length: int, block: int, shards: int, full: list[int]):
     """Every window of ``length`` words that holds a hit."""
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in pieces(batches, having="at"):
-            words, owner, at = _places(rows)
-            windows, inside = words.windows(length)
-            near = _covered(rows, words, block - length, 1)
-            start = np.flatnonzero(inside & near[:len(inside)])
-            # Dealt by their least block, successive windows mostly go to one shard.
-            by = mixed(least_of(words.windows(block)[0], length - block + 1)[start])
-            yield pack(rows.column("doc_id").to_numpy(), owner[start], at[start], windows[start],
-                       np.ones(len(start), dtype=bool), shards, by=by)
+            owner, at, windows, by = _near(rows, length, block)
+            # Dealt by their least block, successive windows mostly go to one shard.  A block of very many
+            # documents would overfill it, so the windows of such a shard are dealt by their own hash.
+            by = np.where(np.isin(_shard(by, shards), full), mixed(windows), by)
+            yield pack(rows.column("doc_id").to_numpy(), owner, at, windows, np.ones(len(at), dtype=bool), shards, by=by)
     return extend
 
 
@@ -100,7 +120,10 @@ def remove_repeated_passages(documents: DataFrame, length: int = 50) -> DataFram
     # Only left joins follow: an inner one would filter the texts first and so deal them out anew.
     shards = shard_count(documents, BYTES_A_WORD)
     hits = shared_places(texts.mapInArrow(_probes(block, shards), PACKED), np.uint32)
-    windows = texts.join(hits, "doc_id", "left").mapInArrow(_around(length, block, shards), PACKED)
+    near = texts.join(materialize(hits), "doc_id", "left")
+    loads = near.mapInArrow(_loads(length, block, shards), "shard long, n long").groupBy("shard").agg(F.sum("n").alias("n"))
+    full = [r["shard"] for r in loads.where(F.col("n") > 2 * SHARD_PLACES).collect()]
+    windows = near.mapInArrow(_around(length, block, shards, full), PACKED)
     repeats = shared_places(windows)
     return texts.join(repeats, "doc_id", "left").mapInArrow(
         _cut(length), "doc_id long, n_words long, n_removed long, kept string")

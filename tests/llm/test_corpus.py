@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reachlist.llm import repeated_passages, repeated_strings
+from reachlist.llm import places, repeated_passages, repeated_strings
 from reachlist.llm.components import components
 from reachlist.llm.cuckoo import CuckooFilter
 from reachlist.llm.decontamination import leaked_items
@@ -190,6 +190,21 @@ def test_a_common_footer_does_not_fill_one_shard_of_strings(spark, monkeypatch):
     assert {r.doc_id: bytes(r.kept) for r in rows} == {i: bytes(b) for i, b in _cut({i: list(t.encode()) for i, t in texts.items()}, 60).items()}
 
 
+def test_a_common_footer_does_not_fill_one_shard_of_passages(spark, monkeypatch):
+    texts, limit, plain, largest = _with_footer(18), 300, places.shared_places, []
+
+    def watched(packed, *width):
+        if not width:
+            largest.append(packed.groupBy("shard").agg(F.sum(F.octet_length("marks")).alias("n")).agg(F.max("n")).first()[0])
+        return plain(packed, *width)
+    monkeypatch.setattr(repeated_passages, "shared_places", watched)
+    monkeypatch.setattr(places, "SHARD_PLACES", limit)
+    monkeypatch.setattr(repeated_passages, "SHARD_PLACES", limit, raising=False)
+    rows = repeated_passages.remove_repeated_passages(_frame(spark, texts), 20).collect()
+    assert {r.doc_id: r.kept for r in rows} == {i: " ".join(w) for i, w in _cut({i: t.split() for i, t in texts.items()}, 20).items()}
+    assert largest[0] <= 3 * limit
+
+
 def test_suffix_array_equals_sorted_suffixes():
     dice = np.random.default_rng(2)
     for _ in range(100):
