@@ -29,6 +29,61 @@ def _admitted(wishes: dict[tuple[int, int], int], counts: list[int], room: float
     return shares
 
 
+def _packed(large: list[int], lots: dict[tuple[int, int], int], shards: int, room: int) -> tuple[list[tuple], list[tuple]]:
+    """Shards for linked groups, largest first, each with ``room``: whole ones where they wish or else where most is left.
+
+    ``large`` has the sizes of the groups that exceed a shard, ``lots`` the number of others by wish and size.
+    Returns the runs ``lot, first, last, shard`` of the documents of each large group, and of the groups of each lot.
+    """
+    left, parts, whole = [room] * shards, [], []
+    for i, n in enumerate(large):
+        first = 0
+        while first < n:
+            best = max(range(shards), key=left.__getitem__)
+            last = min(n, first + max(1, left[best]))
+            left[best] -= last - first
+            parts.append((str(i), first, last, best))
+            first = last
+    for n in sorted({n for _, n in lots}, reverse=True):
+        waiting = []
+        for wish in range(shards):
+            count = lots.get((wish, n), 0)
+            stay = min(count, max(0, left[wish]) // n)
+            left[wish] -= stay * n
+            whole.append((f"{wish}-{n}", 0, stay, wish))
+            waiting.append((wish, stay, count))
+        for wish, first, count in waiting:
+            while first < count:
+                best = max(range(shards), key=left.__getitem__)
+                last = min(count, first + max(1, left[best] // n))
+                left[best] -= (last - first) * n
+                whole.append((f"{wish}-{n}", first, last, best))
+                first = last
+    return parts, whole
+
+
+def _gathered(linked: DataFrame, same: list[str], shards: int, total: int) -> DataFrame:
+    """``linked`` with each group that fits into a shard in one, and larger ones in as few as have room."""
+    spark, room = linked.sparkSession, total // shards
+    groups = materialize(linked.groupBy(*same, "shard").count().groupBy(same).agg(
+        F.sum("count").alias("n"), F.max_by("shard", F.struct("count", F.xxhash64("print", "shard"))).alias("wish")))
+    large = groups.where(F.col("n") > room).orderBy(F.desc("n"), *same).collect()  # fewer than there are shards
+    lots = {(r["wish"], r["n"]): r["count"] for r in groups.where(F.col("n") <= room).groupBy("wish", "n").count().collect()}
+    parts, whole = _packed([r["n"] for r in large], lots, shards, room)
+    runs = "lot string, first long, last long, to int"
+    inside = (F.col("slot") >= F.col("first")) & (F.col("slot") < F.col("last"))
+    buckets = math.ceil(total / shards / ROWS_A_BUCKET) + 1
+
+    def dealt(rows: DataFrame, plan: list[tuple]) -> DataFrame:
+        return numbered(rows, "lot", F.lit(True), buckets).join(F.broadcast(spark.createDataFrame(plan, runs)), "lot").where(inside)
+    small = dealt(groups.where(F.col("n") <= room).select(
+        *same, F.col("print").alias("doc_id"), F.concat_ws("-", "wish", "n").alias("lot")), whole).select(*same, "to")
+    keys = spark.createDataFrame([(*(r[c] for c in same), str(i)) for i, r in enumerate(large)], "print long, text_crc32 long, size long, lot string")
+    big = dealt(linked.join(F.broadcast(keys), same), parts)
+    columns = [F.col("to").alias("shard") if c == "shard" else F.col(c) for c in linked.columns]
+    return linked.join(small, same).select(columns).unionByName(big.select(columns))
+
+
 def numbered(rows: DataFrame, group: str, early: Column, buckets: int) -> DataFrame:
     """``rows`` with ``slot``: a gapless number from 0 within each ``group``, ``early`` rows first.
 
@@ -54,7 +109,8 @@ def shard_documents(documents: DataFrame, shards: int = 16, rounds: int = 3) ->
 
     Every document starts in the shard of its id's hash.  In each round, linked documents wish for the
     shard that holds most of their group, and move as far as it can hold all its linked documents.
-    At the end, shards that are over their share pass on documents, unlinked ones first.
+    Groups that are still split then move whole, the largest first, to their wished shard or the one with
+    most room; a group larger than a shard fills as few as it can.  At the end, shards that are over their share pass on documents, unlinked ones first.
     """
     text = F.col("text")
     base = materialize(documents.select(
@@ -77,6 +133,7 @@ def shard_documents(documents: DataFrame, shards: int = 16, rounds: int = 3) ->
         draw = F.pmod(F.xxhash64("doc_id", F.lit(turn)), F.lit(1 << 30)) / float(1 << 30)
         linked = wishing.withColumn(
             "shard", F.when(draw < _pick(shares, F.col("wish"), "double"), F.col("wish")).otherwise(F.col("shard"))).drop("wish")
+    linked = _gathered(linked, same, shards, total)
     rows = materialize(linked.withColumn("linked", F.lit(True)).unionByName(alone.withColumn("linked", F.lit(False))))
     held = {r["shard"]: r["count"] for r in rows.groupBy("shard").count().collect()}
     counts = [held.get(s, 0) for s in range(shards)]

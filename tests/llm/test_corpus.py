@@ -238,6 +238,16 @@ def test_shards_are_even_and_hold_copies_together(documents, texts):
     assert all(shard[i] == shard[60 + i] for i in range(5))
 
 
+def test_shards_keep_pairs_whole_beside_a_group_larger_than_a_shard(spark):
+    texts = dict(enumerate(["copy"] * 400 + [f"pair {i // 2}" for i in range(400)] + [f"alone {i}" for i in range(400)]))
+    shards = defaultdict(set)
+    rows = shard_documents(_frame(spark, texts)).collect()
+    for r in rows:
+        shards[texts[r.doc_id]].add(r.shard)
+    assert sorted(r.doc_id for r in rows) == list(texts) and set(Counter(r.shard for r in rows).values()) == {75}
+    assert len(shards.pop("copy")) == 6 and all(len(s) == 1 for s in shards.values())
+
+
 def test_leaked_items_are_found_in_long_documents(spark, documents, texts):
     item, half = texts[31] + ". An answer of seven words ends it.", texts[32]
     items = spark.createDataFrame([(1, item, "x"), (2, half, "x"), (3, None, "x"), (4, " ", "x"), (5, "Only three words", "x")],
