@@ -135,8 +135,8 @@ def embedding_links(embeddings: DataFrame, cosine: float = 0.98) -> DataFrame:
         classes.join(counts, F.col("a") == F.col("vec_id"), "left").join(joined, F.col("node") == F.col("vec_id"), "left")
         .select("label", "embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
                 F.coalesce("component", "vec_id").alias("component_id")))
-    linked = usable.join(classes, ["label", "embedding"]).select("vec_id", "n_links", "component_id")
-    out = rows.select("vec_id").join(linked, "vec_id", "left").select(
+    # Rows that no class takes have no usable vector, so each row meets one class at most, repeated ids included.
+    out = rows.join(classes, ["label", "embedding"], "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
         F.coalesce("component_id", "vec_id").alias("component_id"))
-    return out.withColumn("kept", F.col("component_id") == F.col("vec_id"))
+    return out.withColumn("kept", F.col("component_id").eqNullSafe(F.col("vec_id")))

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,12 +19,17 @@ ORDER = 5
 #: by so many standard deviations of a single character.
 REJECT_DEVIATIONS = 1.5
 CACHED_WORDS = 200_000
-_NOT_LETTERS = re.compile(r"[\W\d_]+")
+#: Labelled text that a model learns from, in bytes a language.
+SAMPLE_BYTES = 4 << 20
+_NOT_LETTERS, _LETTER = regex.compile(r"[^\p{L}\p{M}]+"), regex.compile(r"\p{L}")
 _START, _END = "^", "$"
 
 
 def _letters(word: str) -> str:
-    return word if word.isalpha() else _NOT_LETTERS.sub("", word)
+    """The letters of a word with their marks; none if it has marks alone."""
+    if word.isalpha():
+        return word
+    return _NOT_LETTERS.sub("", word) if _LETTER.search(word) else ""
 
 
 def _code_points(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -126,24 +130,26 @@ def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 class Model:
     """The languages' tables side by side: per order, sorted slots and a column of values a language."""
 
-    def __init__(self, rows: pd.DataFrame, limits: pd.DataFrame) -> None:
-        self.langs = sorted(limits["lang"])
-        limits = limits.set_index("lang").loc[self.langs]
-        self.limits = (limits["mean"] + REJECT_DEVIATIONS * limits["deviation"]).to_numpy()
+    def __init__(self, rows: pa.Table, limits: dict[str, float]) -> None:
+        self.langs = sorted(limits)
+        self.limits = np.array([limits[lang] for lang in self.langs])
         self.tables: dict[tuple[str, int], tuple[np.ndarray, np.ndarray]] = {}
-        for kind in ("back", "log"):
-            for order, part in rows[rows["kind"] == kind].groupby("gram_order"):
-                slots, first = np.unique(np.concatenate(part["slots"].tolist()), return_index=True)
-                values = np.full((len(slots), len(self.langs)), np.nan if kind == "log" else 0.0)
-                for lang, own, logs in zip(part["lang"], part["slots"], part["values"], strict=True):
-                    values[np.searchsorted(slots, own), self.langs.index(lang)] = logs
-                if kind == "log":
-                    # A gram that only some languages know gets its backed-off value in the others.
-                    contexts, shorter = (np.concatenate(part[c].tolist())[first] for c in ("contexts", "shorter"))
-                    backed = self._look_up("back", order - 1, contexts)[0]
-                    backed += self._look_up("log", order - 1, shorter)[0] if order > 1 else -np.log(len(slots) + 1)
-                    values = np.where(np.isnan(values), backed, values)
-                self.tables[kind, order] = (slots, values)
+        parts = rows.combine_chunks().to_batches()
+        packed = {c: [a.values.to_numpy() for part in parts for a in part.column(c)] for c in ("slots", "values", "contexts", "shorter")}
+        keys = list(zip(*(rows.column(c).to_pylist() for c in ("kind", "gram_order", "lang")), strict=True))
+        for kind, order in sorted({key[:2] for key in keys}):
+            own = [i for i, key in enumerate(keys) if key[:2] == (kind, order)]
+            slots, first = np.unique(np.concatenate([packed["slots"][i] for i in own]), return_index=True)
+            values = np.full((len(slots), len(self.langs)), np.nan if kind == "log" else 0.0)
+            for i in own:
+                values[np.searchsorted(slots, packed["slots"][i]), self.langs.index(keys[i][2])] = packed["values"][i]
+            if kind == "log":
+                # A gram that only some languages know gets its backed-off value in the others.
+                contexts, shorter = (np.concatenate([packed[c][i] for i in own])[first] for c in ("contexts", "shorter"))
+                backed = self._look_up("back", order - 1, contexts)[0]
+                backed += self._look_up("log", order - 1, shorter)[0] if order > 1 else -np.log(len(slots) + 1)
+                values = np.where(np.isnan(values), backed, values)
+            self.tables[kind, order] = (slots, values)
 
     def _look_up(self, kind: str, order: int, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Values at ``slots``, 0 where there is none, and whether there is one."""
@@ -221,10 +227,18 @@ def fit_languages(labelled: DataFrame) -> Model | None:
         backs.select("lang", F.lit("back").alias("kind"), F.length("gram").alias("gram_order"), "gram", "log"))
     rows = values.mapInArrow(_packed, "lang string, kind string, gram_order int, slots array<long>, values array<double>, "
                              "contexts array<long>, shorter array<long>")
-    return Model(rows.toPandas(), limits.toPandas())
+    return Model(rows.toArrow(), {r["lang"]: r["mean"] + REJECT_DEVIATIONS * r["deviation"] for r in limits.collect()})
 
 
-def identify_languages(documents: DataFrame, learn: Column) -> DataFrame:
+def _sample(labelled: DataFrame, most: int) -> DataFrame:
+    """Rows of about ``most`` bytes of text a language, chosen by a hash of their id."""
+    sizes = labelled.where("lang is not null").groupBy("lang").agg(F.sum(F.octet_length("text").cast("long")).alias("size")).collect()
+    shares = [F.lit(x) for r in sizes for x in (r["lang"], min(1.0, most / (r["size"] or 1)))]
+    draw = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 30)) / float(1 << 30)
+    return labelled.where(draw < F.element_at(F.create_map(*shares), F.col("lang"))) if sizes else labelled.limit(0)
+
+
+def identify_languages(documents: DataFrame, learn: Column, sample_bytes: int = SAMPLE_BYTES) -> DataFrame:
     """Language of every document (``doc_id, text``), learnt from the rows of ``documents`` where ``learn``.
 
     Returns ``doc_id, lang_pred, score, entropy, rejected``: the language with the lowest cross-entropy per
@@ -233,10 +247,11 @@ def identify_languages(documents: DataFrame, learn: Column) -> DataFrame:
     and rejected; so is every text when nothing could be learnt.  ``lang`` is read only to learn.
     Repeated rows give one row each; other columns are ignored.
 
-    Case, digits and punctuation are ignored, and a word's characters are predicted within the word, so
+    Models learn from about ``sample_bytes`` of text a language, so their size is bounded; they are fitted on
+    fewer texts where there are fewer.  Every document is identified from its whole text.  Case, digits and punctuation are ignored, and a word's characters are predicted within the word, so
     each distinct word is scored once.
     """
-    model = fit_languages(documents.where(learn))
+    model = fit_languages(_sample(documents.where(learn), sample_bytes))
     rows = documents.select(F.col("doc_id").cast("long"), "text")
     if model is None:
         return rows.select("doc_id", F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"),

@@ -122,7 +122,10 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (1, 2, 3), mo
     share = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
     rows = (
         sized.join(sources.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
-        .withColumn("whole", F.floor(share).cast("int")).withColumn("chance", share - F.col("whole"))
+        # A share next to a whole number is that number: the draw takes such chances for settled.
+        .withColumn("whole", F.floor(share + _EDGE).cast("int"))
+        .withColumn("chance", F.greatest(share - F.col("whole"), F.lit(0.0)))
+        .withColumn("chance", F.when(F.col("chance") > _EDGE, F.col("chance")).otherwise(0.0))
         .withColumn("draw", F.pmod(F.xxhash64("doc_id", F.lit("draw")), F.lit(1 << 30)) / float(1 << 30))
         .withColumn("n", F.col("n").cast("long")).drop("_source"))
     largest, total = sources.agg(F.max("n"), F.sum("n")).first()

@@ -9,7 +9,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reachlist.llm.places import PACKED, SHARD_PLACES, pack, shard_count, shared_places
+from reachlist.llm.places import (
+    COMMON,
+    PACKED,
+    SHARD_PLACES,
+    common_prints,
+    pack,
+    runs_of,
+    shard_of,
+    shared_places,
+    text_bytes,
+)
 from reachlist.llm.text_arrays import Words, least_of, mixed, pieces
 from reachlist.session import materialize
 
@@ -31,55 +41,34 @@ def _probes(block: int, shards: int):
             words, owner, at = _places(rows)
             windows, inside = words.windows(block)
             start = np.flatnonzero(inside)
-            yield pack(rows.column("doc_id").to_numpy(), owner[start], at[start], windows[start], at[start] % block == 0,
-                       shards, np.uint32)
+            yield pack(rows.column("row").to_numpy(), owner[start], at[start], windows[start], shards, np.uint32,
+                       asks=at[start] % block == 0)
     return probe
 
 
-def _near(rows: pa.RecordBatch, length: int, block: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Every window of ``length`` words that holds a hit: its text, its place there, its hash, and that of its least block."""
-    words, owner, at = _places(rows)
-    windows, inside = words.windows(length)
-    near = _covered(rows, words, block - length, 1)
-    start = np.flatnonzero(inside & near[:len(inside)])
-    return owner[start], at[start], windows[start], mixed(least_of(words.windows(block)[0], length - block + 1)[start])
-
-
-def _shard(by: np.ndarray, shards: int) -> np.ndarray:
-    return ((by >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
-
-
-def _loads(length: int, block: int, shards: int):
-    """Windows that each shard would get if all were dealt by their least block."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in pieces(batches, having="at"):
-            shard, n = np.unique(_shard(_near(rows, length, block)[3], shards), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(shard), pa.array(n, pa.int64())], ["shard", "n"])
-    return count
-
-
-def _around(length: int, block: int, shards: int, full: list[int]):
+def _around(length: int, block: int, shards: int, probed: int, common: np.ndarray):
     """Every window of ``length`` words that holds a hit."""
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in pieces(batches, having="at"):
-            owner, at, windows, by = _near(rows, length, block)
-            # Dealt by their least block, successive windows mostly go to one shard.  A block of very many
-            # documents would overfill it, so the windows of such a shard are dealt by their own hash.
-            by = np.where(np.isin(_shard(by, shards), full), mixed(windows), by)
-            yield pack(rows.column("doc_id").to_numpy(), owner, at, windows, np.ones(len(at), dtype=bool), shards, by=by)
+        for rows in pieces(batches, having="runs"):
+            words, owner, at = _places(rows)
+            windows, inside = words.windows(length)
+            start = np.flatnonzero(inside & _covered(rows, words, block - length, 1)[:len(inside)])
+            least = least_of(words.windows(block)[0], length - block + 1)[start]
+            # Dealt by their least block, successive windows mostly go to one shard.  A very common block would
+            # overfill it, so its windows are dealt by their own hash.
+            known = np.isin(shard_of(least, probed).astype(np.uint64) << np.uint64(32) | least & np.uint64(0xFFFFFFFF), common)
+            yield pack(rows.column("row").to_numpy(), owner[start], at[start], windows[start], shards,
+                       by=mixed(np.where(known, windows[start], least)))
     return extend
 
 
 def _covered(rows: pa.RecordBatch, words: Words, before: int, after: int) -> np.ndarray:
-    """Words from ``before`` to ``after`` (not included) of a place in ``at``, as a mask over all words."""
-    places = rows.column("at")
-    lengths = places.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-    owner = np.repeat(np.arange(len(rows)), lengths)
-    at = places.flatten().to_numpy(zero_copy_only=False) + words.first[owner]
+    """Words from ``before`` to ``after`` (not included) of a place in ``runs``, as a mask over all words."""
+    owner, start, end = runs_of(rows)
     first, last = words.first[owner], words.first[owner + 1]
     change = np.zeros(len(words.hashes) + 1, dtype=np.int64)
-    np.add.at(change, np.clip(at + before, first, last), 1)
-    np.add.at(change, np.clip(at + after, first, last), -1)
+    np.add.at(change, np.clip(start + first + before, first, last), 1)
+    np.add.at(change, np.clip(end - 1 + first + after, first, last), -1)
     return np.cumsum(change)[:-1] > 0
 
 
@@ -108,22 +97,22 @@ def remove_repeated_passages(documents: DataFrame, length: int = 50) -> DataFram
     Returns ``doc_id, n_words, n_removed, kept``: the words of the text, those removed, and the others joined
     by one space.  A word goes when a window of ``length`` words around it also starts anywhere else, in
     another document or the same one.  All windows are judged on the texts as they came.  Words are
-    taken as they are, split at ASCII white space.  A null text has no words.  Rows that repeat an id share what
-    is removed.  Other columns are ignored.
+    taken as they are, split at ASCII white space.  A null text has no words.  Rows that repeat an id, or have
+    none, are documents of their own.  Other columns are ignored.
 
     Each text's non-overlapping blocks of half that length are the index, and every rolling window of a block's
-    length probes it: a repeated window always holds a whole block.  Windows around hits are then
-    confirmed in full, and neighbours among them join to the longest repeats.
+    length probes it.  A repeated window always holds a whole block of its own text, so the blocks that another
+    place has too are the hits.  Windows around hits are then confirmed in full, and neighbours among them join
+    to the longest repeats.
     """
     block = (length + 1) // 2
-    texts = documents.select(F.col("doc_id").cast("long"), "text").repartition("doc_id")
+    texts = documents.select(F.xxhash64("doc_id", "text").alias("row"), F.col("doc_id").cast("long"), "text")
+    places = text_bytes(documents) / BYTES_A_WORD
+    shards = int(places / SHARD_PLACES) + 1
+    hits = materialize(shared_places(texts.mapInArrow(_probes(block, shards), PACKED), np.uint32,
+                                     max(SHARD_PLACES / block, places / COMMON)))
     # Only left joins follow: an inner one would filter the texts first and so deal them out anew.
-    shards = shard_count(documents, BYTES_A_WORD)
-    hits = shared_places(texts.mapInArrow(_probes(block, shards), PACKED), np.uint32)
-    near = texts.join(materialize(hits), "doc_id", "left")
-    loads = near.mapInArrow(_loads(length, block, shards), "shard long, n long").groupBy("shard").agg(F.sum("n").alias("n"))
-    full = [r["shard"] for r in loads.where(F.col("n") > 2 * SHARD_PLACES).collect()]
-    windows = near.mapInArrow(_around(length, block, shards, full), PACKED)
-    repeats = shared_places(windows)
-    return texts.join(repeats, "doc_id", "left").mapInArrow(
+    texts = texts.repartition("row")
+    around = texts.join(hits, "row", "left").mapInArrow(_around(length, block, shards, shards, common_prints(hits)), PACKED)
+    return texts.join(shared_places(around), "row", "left").mapInArrow(
         _cut(length), "doc_id long, n_words long, n_removed long, kept string")

@@ -10,7 +10,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reachlist.llm.places import PACKED, SHARD_PLACES, pack, shard_count, shared_places
+from reachlist.llm.places import (
+    COMMON,
+    PACKED,
+    RUNS,
+    SHARD_PLACES,
+    common_prints,
+    joined_runs,
+    pack,
+    run_table,
+    runs_of,
+    shared_places,
+    text_bytes,
+)
 from reachlist.llm.suffix_arrays import shared_starts
 from reachlist.llm.text_arrays import Hashed, joined, least_of, mixed, pieces
 from reachlist.session import materialize
@@ -28,7 +40,7 @@ class _Anchored:
 
     def __init__(self, rows: pa.RecordBatch, length: int) -> None:
         self.data, self.offsets = joined(rows.column("text"))
-        self.bytes = Hashed(mixed(self.data.astype(np.uint64) + np.uint64(1)))
+        self.bytes = Hashed(self.data.astype(np.uint64) + np.uint64(1))
         part = length // 2
         self.parts = self.bytes.every(part)
         starts = np.maximum(np.diff(self.offsets) - length, 0)  # the line feed after a text is not part of it
@@ -48,92 +60,65 @@ def _anchors(length: int, shards: int):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in pieces(batches, limit=PIECE_BYTES):
             found = _Anchored(rows, length)
-            yield pack(rows.column("doc_id").to_numpy(), found.owner, found.anchor - found.offsets[found.owner],
-                       found.parts[found.anchor], np.ones(len(found.anchor), dtype=bool), shards)
+            # Of equal stretches in a piece only one is sent later, so only one weighs.
+            weights = np.zeros(len(found.anchor), dtype=np.int64)
+            weights[np.unique(found.bytes.between(found.first, found.last + length), return_index=True)[1]] = 1
+            yield pack(rows.column("row").to_numpy(), found.owner, found.anchor - found.offsets[found.owner],
+                       found.parts[found.anchor], shards, weights=weights)
     return find
 
 
-def _shared(rows: pa.RecordBatch, length: int) -> tuple[_Anchored, np.ndarray]:
-    """The windows of some texts, and which of their anchors are at the places ``at``."""
+def _shared(rows: pa.RecordBatch, length: int, common: np.ndarray, among: bool) -> tuple[_Anchored, np.ndarray]:
+    """The windows of some texts, and which of their anchors are shared and ``among`` the common ones or not."""
     found = _Anchored(rows, length)
-    places = rows.column("at")
-    owner = np.repeat(np.arange(len(rows)), places.value_lengths().to_numpy(zero_copy_only=False))
-    return found, np.flatnonzero(np.isin(found.anchor, places.flatten().to_numpy() + found.offsets[owner]))
-
-
-def _sizes(length: int):
-    """Bytes of different stretches, and windows, that each shared anchor has in a piece."""
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in pieces(batches, limit=PIECE_BYTES, having="at"):
-            found, shared = _shared(rows, length)
-            first, last = found.first[shared], found.last[shared]
-            kept = np.unique(found.bytes.between(first, last + length), return_index=True)[1]
-            anchors, which = np.unique(found.parts[found.anchor[shared]], return_inverse=True)
-            size = np.bincount(which[kept], (last - first + length)[kept], len(anchors))
-            windows = np.bincount(which, last - first + 1, len(anchors))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(anchors.view(np.int64)), pa.array(size.astype(np.int64)), pa.array(windows.astype(np.int64))],
-                ["anchor", "size", "windows"])
-    return measure
+    owner, first, last = runs_of(rows)
+    change = np.zeros(len(found.data) + 1, dtype=np.int64)
+    np.add.at(change, first + found.offsets[owner], 1)
+    np.add.at(change, last + found.offsets[owner], -1)
+    shared = np.flatnonzero(np.cumsum(change)[found.anchor] > 0)
+    return found, shared[np.isin(found.parts[found.anchor[shared]], common) == among]
 
 
 def _stretches(length: int, shards: int, common: np.ndarray):
     """Text around every shared anchor but the ``common`` ones, with all its windows; of equal stretches in a piece only the first has it."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in pieces(batches, limit=PIECE_BYTES, having="at"):
-            found, shared = _shared(rows, length)
-            shared = shared[~np.isin(found.parts[found.anchor[shared]], common)]
+        for rows in pieces(batches, limit=PIECE_BYTES, having="runs"):
+            found, shared = _shared(rows, length, common, among=False)
             first, last, anchor = found.first[shared], found.last[shared], found.anchor[shared]
             _, kept, which, copies = np.unique(found.bytes.between(first, last + length), return_index=True,
                                                return_inverse=True, return_counts=True)
             texts: list[bytes | None] = [None] * len(shared)
             for i in kept:
                 texts[i] = found.data[first[i]:last[i] + length].tobytes()
-            ids = rows.column("doc_id").to_numpy()[found.owner[shared]]
+            ids = rows.column("row").to_numpy()[found.owner[shared]]
             by = np.where(np.isin(np.arange(len(shared)), kept), found.parts[anchor], mixed(ids.view(np.uint64)))
             yield pa.RecordBatch.from_arrays(
                 [pa.array((by % np.uint64(shards)).astype(np.int32)), pa.array(ids),
                  pa.array((first - found.offsets[found.owner[shared]]).astype(np.int32)),
                  pa.array((last - first + 1).astype(np.int32)), pa.array(copies[which] > 1), pa.array(texts, pa.binary())],
-                ["shard", "doc_id", "start", "windows", "shared", "stretch"])
+                ["shard", "row", "start", "windows", "shared", "stretch"])
     return cut
 
 
 def _windows(length: int, shards: int, common: np.ndarray):
     """Every window of the ``common`` anchors, by the hash of all its bytes."""
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in pieces(batches, limit=PIECE_BYTES, having="at"):
-            found, shared = _shared(rows, length)
-            shared = shared[np.isin(found.parts[found.anchor[shared]], common)]
+        for rows in pieces(batches, limit=PIECE_BYTES, having="runs"):
+            found, shared = _shared(rows, length, common, among=True)
             counts = found.last[shared] - found.first[shared] + 1
             start = np.arange(counts.sum()) + np.repeat(found.first[shared] - np.cumsum(counts) + counts, counts)
             owner = np.repeat(found.owner[shared], counts)
-            yield pack(rows.column("doc_id").to_numpy(), owner, start - found.offsets[owner],
-                       found.bytes.between(start, start + length), np.ones(len(start), dtype=bool), shards)
+            yield pack(rows.column("row").to_numpy(), owner, start - found.offsets[owner],
+                       found.bytes.between(start, start + length), shards)
     return deal
 
 
-def _joined_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of successive window starts."""
-    for rows in batches:
-        places = rows.column("at")
-        ids = np.repeat(rows.column("doc_id").to_numpy(), places.value_lengths().to_numpy(zero_copy_only=False))
-        at = places.flatten().to_numpy()
-        order = np.lexsort((at, ids))
-        ids, at = ids[order], at[order]
-        fresh = np.flatnonzero(np.concatenate([[True], (ids[1:] != ids[:-1]) | (at[1:] > at[:-1] + 1)])[:len(at)])
-        ends = np.append(fresh[1:], len(at))[:len(fresh)] - 1
-        yield pa.RecordBatch.from_arrays([pa.array(ids[fresh]), pa.array(at[fresh]), pa.array(at[ends] + 1, pa.int32())],
-                                         ["doc_id", "first", "last"])
-
-
 def _sort(length: int):
     def sort(rows: pa.Table) -> pa.Table:
         """Runs of shared window starts in a shard's stretches."""
-        ids, start, windows, shared = (rows.column(c).to_numpy() for c in ("doc_id", "start", "windows", "shared"))
-        stretches = rows.column("stretch").to_pylist()
+        ids, start, windows, shared = (rows.column(c).to_numpy() for c in ("row", "start", "windows", "shared"))
         different: dict[bytes, list[int]] = {}
-        for i, text in enumerate(stretches):
+        for i, text in enumerate(rows.column("stretch").to_pylist()):
             if text is not None:
                 different.setdefault(text, []).append(i)
         whole = np.frombuffer(b"".join(different), dtype=np.uint8).astype(np.int64) + 2
@@ -150,10 +135,11 @@ def _sort(length: int):
                 change = np.flatnonzero(np.diff(found[offset:offset + n], prepend=False, append=False))
                 runs = change.reshape(-1, 2)
             for i in owners if len(runs) else ():
+                if shared[i]:
+                    continue
                 out.append(np.column_stack([np.full(len(runs), ids[i]), runs + start[i]]))
             offset += len(text) + 1
-        columns = np.concatenate(out).T
-        return pa.table({"doc_id": columns[0].astype(np.int64), "first": columns[1].astype(np.int32), "last": columns[2].astype(np.int32)})
+        return run_table(*joined_runs(*np.concatenate(out).T.astype(np.int64)))
     return sort
 
 
@@ -163,8 +149,8 @@ def _remove(length: int):
             n_bytes, n_removed, n_spans, kept = [], [], [], []
             for text, runs in zip(rows.column("text").cast(pa.binary()).to_pylist(), rows.column("runs").to_pylist(), strict=True):
                 text, last, spans, parts, removed = text or b"", 0, 0, [], 0
-                for run in sorted((r["first"], r["last"]) for r in runs or ()):
-                    first, end = run[0], min(run[1] + length - 1, len(text))
+                for run in sorted(runs or ()):
+                    first, end = run >> 32, min((run & 0xFFFFFFFF) + length - 1, len(text))
                     if first > last or not spans:
                         parts.append(text[last:first])
                         spans += 1
@@ -188,29 +174,29 @@ def remove_repeated_strings(documents: DataFrame, length: int = 400) -> DataFram
     Returns ``doc_id, n_bytes, n_removed, n_spans, kept``: the text's UTF-8 bytes, those removed, the runs they
     form, and the rest as binary (a removed run may begin or end within a character).  A byte goes when a string of
     ``length`` bytes around it also starts anywhere else, in another document or the same one.  Strings never
-    cross documents and are judged on the texts as they came.  A null text is empty.  Rows that repeat an id share
-    what is removed.  Other columns are ignored.
+    cross documents and are judged on the texts as they came.  A null text is empty.  Rows that repeat an id, or
+    have none, are documents of their own.  Other columns are ignored.
 
     Every window is grouped by its anchor (see `_Anchored`).  Windows whose anchor occurs once cannot repeat.
     The text around the others is dealt out by anchor, so equal windows meet in one shard, whose suffix
     array finds them.  Equal stretches of text are sorted once.  An anchor with more text around it than a
     shard holds, as in a footer of very many documents, has its windows dealt out by their own hash instead.
     """
-    texts = documents.select(F.col("doc_id").cast("long"), "text").repartition("doc_id")
+    texts = documents.select(F.xxhash64("doc_id", "text").alias("row"), F.col("doc_id").cast("long"), "text")
+    size = text_bytes(documents)
+    shards = math.ceil(size / SHARD_BYTES) + 1
+    places = int(size / (length / 16) / SHARD_PLACES) + 1
+    anchored = materialize(shared_places(texts.mapInArrow(_anchors(length, places), PACKED),
+                                         common=max(SHARD_BYTES / (1.5 * length), size / COMMON)))
+    common = common_prints(anchored)
     # Only left joins follow: an inner one would filter the texts first and so deal them out anew.
-    anchored = shared_places(texts.mapInArrow(_anchors(length, shard_count(documents, length / 16)), PACKED))
-    shards = math.ceil((documents.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0) / SHARD_BYTES) + 1
-    around = texts.join(materialize(anchored), "doc_id", "left")
-    sizes = around.mapInArrow(_sizes(length), "anchor long, size long, windows long")
-    large = sizes.groupBy("anchor").agg(F.sum("size").alias("size"), F.sum("windows").alias("windows")).where(F.col("size") > SHARD_BYTES).collect()
-    common = np.array([r["anchor"] for r in large], dtype=np.int64).view(np.uint64)
-    stretches = around.mapInArrow(
-        _stretches(length, shards, common), "shard int, doc_id long, start int, windows int, shared boolean, stretch binary")
-    found = stretches.groupBy("shard").applyInArrow(_sort(length), "doc_id long, first int, last int")
-    if large:
-        parts = math.ceil(sum(r["windows"] for r in large) / SHARD_PLACES)
-        found = found.unionByName(shared_places(around.mapInArrow(_windows(length, parts, common), PACKED)).mapInArrow(
-            _joined_runs, "doc_id long, first int, last int"))
-    runs = found.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
-    return texts.join(runs, "doc_id", "left").mapInArrow(
+    texts = texts.repartition("row")
+    around = texts.join(anchored, "row", "left")
+    found = around.mapInArrow(
+        _stretches(length, shards, common), "shard int, row long, start int, windows int, shared boolean, stretch binary",
+    ).groupBy("shard").applyInArrow(_sort(length), RUNS)
+    if len(common):
+        found = found.unionByName(shared_places(around.mapInArrow(_windows(length, shards, common), PACKED)))
+    runs = found.groupBy("row").agg(F.flatten(F.collect_list("runs")).alias("runs"))
+    return texts.join(runs, "row", "left").mapInArrow(
         _remove(length), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")

@@ -81,8 +81,8 @@ class _Induced:
         return out
 
 
-def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
-    """Starts of all suffixes of ``text`` in order of their first ``depth`` values.
+def suffix_array(text: np.ndarray) -> np.ndarray:
+    """Starts of all suffixes of ``text`` in order.
 
     ``text`` holds integers from 0 to 65,535 and ends with its only 0.  The substrings between
     leftmost-smaller suffixes are sorted by induction and named; the order of those suffixes follows
@@ -101,7 +101,7 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
         names = np.zeros(len(leftmost), dtype=np.int64)
         names[order] = np.cumsum(np.concatenate([[True], prints[1:] != prints[:-1]]))
         step = 1
-        while names.max() < len(names) and 2 * step < 2 * depth:  # two values a substring at least
+        while names.max() < len(names):
             following = np.zeros(len(names), dtype=np.int64)
             following[:-step] = names[step:]
             order, keys = _sorted_pairs(names, following)
@@ -111,18 +111,48 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     return induced.sort(leftmost)
 
 
+_GROUP = 7  # values of 9 bits in a word
+
+
+def common_prefixes(text: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How many values each suffix shares with the one before it in order, by start, and where that one starts.
+
+    ``text`` holds integers below 512.  If the values before both suffixes are equal, the result is one less than
+    that of the suffix to the left.  So only the others are compared, which takes few steps in all.
+    """
+    before = np.zeros(len(text), dtype=np.int64)
+    before[order[1:]] = order[:-1]
+    last = len(text) - 1  # the first in order has none before it
+    before[last] = last
+    start = np.arange(len(text))
+    compared = np.flatnonzero((start == 0) | (before == 0) | (before == last) | (text[start - 1] != text[before - 1]))
+    padded = np.append(text, np.zeros(_GROUP, dtype=text.dtype)).astype(np.int64)
+    words = np.zeros(len(text) + 1, dtype=np.int64)
+    for k in range(_GROUP):
+        words[:-1] |= padded[k:k + len(text)] << 9 * k
+    shared = np.zeros(len(text), dtype=np.int64)
+    left = compared[compared != last]
+    while len(left):
+        a, b = left + shared[left], before[left] + shared[left]
+        change = words[a] ^ words[b]
+        equal = np.zeros(len(left), dtype=np.int64)
+        for k in range(1, _GROUP + 1):
+            equal += (change & (1 << 9 * k) - 1) == 0
+        shared[left] += equal
+        left = left[equal == _GROUP]
+    since = np.zeros(len(text), dtype=np.int64)
+    since[compared] = compared
+    np.maximum.accumulate(since, out=since)
+    return shared[since] - (start - since), before
+
+
 def shared_starts(text: np.ndarray, length: int) -> np.ndarray:
     """Whether the ``length`` values from each position of ``text`` also start elsewhere in it.
 
-    Equal beginnings are neighbours in the suffix array, so the common prefix with the neighbour on
-    either side, set down in text order, decides.
+    Equal beginnings are neighbours in the suffix array, so the common prefixes with the neighbours decide.
     """
-    order = suffix_array(text, length)
-    windows = Hashed(text.astype(np.uint64) + np.uint64(1)).every(length)
-    whole = order[order < len(windows)]
-    prints = windows[whole]
-    common = prints[1:] == prints[:-1]
+    prefixes, before = common_prefixes(text, suffix_array(text))
+    common = np.flatnonzero(prefixes >= length)
     out = np.zeros(len(text), dtype=bool)
-    out[whole[1:][common]] = True
-    out[whole[:-1][common]] = True
+    out[common] = out[before[common]] = True
     return out

@@ -14,7 +14,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 PIECE_BYTES = 2 << 20
-_BASE = 0x9E3779B97F4A7C15
+#: Hashes are polynomials modulo this prime.  Modulo a power of two, long patterned texts would collide.
+_PRIME = (1 << 61) - 1
+_BASE = 0x1E3779B97F4A7C15
 _POWERS: dict[int, np.ndarray] = {}
 
 
@@ -31,18 +33,30 @@ def mixed(values: np.ndarray) -> np.ndarray:
 
 SPACES = np.zeros(256, dtype=bool)
 SPACES[[9, 10, 11, 12, 13, 32]] = True
-_BYTES = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
+_BYTES = np.arange(1, 257, dtype=np.uint64)
 _FOLDED = _BYTES.copy()
 _FOLDED[65:91] = _BYTES[97:123]
 
 
+def _residue(values: np.ndarray) -> np.ndarray:
+    out = (values & np.uint64(_PRIME)) + (values >> np.uint64(61))
+    return np.minimum(out, out - np.uint64(_PRIME))  # an unsigned difference below 0 is very large
+
+
+def _times(a: np.ndarray, b: np.ndarray | np.uint64) -> np.ndarray:
+    """Products of residues, from halves of 31 bits."""
+    half, mask = np.uint64(31), np.uint64((1 << 31) - 1)
+    a1, a0, b1, b0 = a >> half, a & mask, b >> half, b & mask
+    middle = a0 * b1 + a1 * b0
+    return _residue((a1 * b1 << np.uint64(1)) + (middle >> np.uint64(30)) + ((middle & (mask >> np.uint64(1))) << half) + a0 * b0)
+
+
 def _powers(base: int, n: int) -> np.ndarray:
-    known = _POWERS.get(base)
-    if known is None or len(known) < n:
-        known = np.full(max(n, 1 << 16), base, dtype=np.uint64)
-        known[0] = 1
-        _POWERS[base] = np.cumprod(known, dtype=np.uint64)
-    return _POWERS[base][:n]
+    known = _POWERS.get(base, np.ones(1, dtype=np.uint64))
+    while len(known) < n:
+        known = np.concatenate([known, _times(known, np.uint64(pow(base, len(known), _PRIME)))])
+    _POWERS[base] = known
+    return known[:n]
 
 
 def least_of(values: np.ndarray, width: int) -> np.ndarray:
@@ -62,17 +76,22 @@ class Hashed:
     """Prefix sums over a sequence of 64-bit values, giving the hash of any stretch."""
 
     def __init__(self, values: np.ndarray) -> None:
+        terms = _times(_residue(values), _powers(_BASE, len(values)))
+        high, low = np.cumsum(terms >> np.uint64(31)), np.cumsum(terms & np.uint64((1 << 31) - 1))
         self.sums = np.zeros(len(values) + 1, dtype=np.uint64)
-        np.cumsum(values * _powers(_BASE, len(values)), out=self.sums[1:])
-        self.back = _powers(pow(_BASE, -1, 1 << 64), len(values) + 1)
+        self.sums[1:] = _residue(_times(_residue(high), np.uint64(1 << 31)) + _residue(low))
+        self.back = _powers(pow(_BASE, -1, _PRIME), len(values) + 1)
+
+    def _value(self, before: np.ndarray, after: np.ndarray, back: np.ndarray) -> np.ndarray:
+        return mixed(_times(_residue(after + (np.uint64(_PRIME) - before)), back))
 
     def between(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return mixed((self.sums[ends] - self.sums[starts]) * self.back[starts])
+        return self._value(self.sums[starts], self.sums[ends], self.back[starts])
 
     def every(self, length: int) -> np.ndarray:
         """Hash of each stretch of ``length`` values, by start."""
         n = max(len(self.sums) - length, 0)
-        return mixed((self.sums[length:] - self.sums[:n]) * self.back[:n])
+        return self._value(self.sums[:n], self.sums[length:], self.back[:n])
 
 
 def joined(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

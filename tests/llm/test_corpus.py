@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from reachlist.llm import places, repeated_passages, repeated_strings
 from reachlist.llm.components import components
 from reachlist.llm.cuckoo import CuckooFilter
@@ -22,7 +23,7 @@ from reachlist.llm.minhash_join import near_duplicates
 from reachlist.llm.mixing import mix_sources
 from reachlist.llm.revisits import canonical_url, resolve_revisits
 from reachlist.llm.sharding import shard_documents
-from reachlist.llm.suffix_arrays import suffix_array
+from reachlist.llm.suffix_arrays import common_prefixes, suffix_array
 
 #: Extra columns have names that the operators use inside.
 SCHEMA = "doc_id long, text string, lang string, source string, key string, shard string, at int, n int"
@@ -102,6 +103,8 @@ def test_embedding_links_equal_all_pairs(spark):
         (x, p), (y, q) = valid[a], valid[b]
         return p == q and len(x) == len(y) and x @ y / np.sqrt((x @ x) * (y @ y)) >= 0.98
     ids = [r[0] for r in rows]
+    twice = embedding_links(frame.unionByName(frame)).collect()
+    assert sorted(r.vec_id for r in twice) == sorted(2 * ids) and all(r.n_links for r in twice if r.vec_id in valid)
     want = _groups(ids, linked)
     links = {a: sum(a != b and linked(a, b) for b in ids) for a in ids}
     assert {r.vec_id: (r.n_links, r.component_id) for r in embedding_links(frame).collect()} == {i: (links[i], want[i]) for i in ids}
@@ -164,6 +167,17 @@ def test_repeated_strings_equal_a_recount(documents, texts):
     assert {r.doc_id for r in rows if r.n_spans} == {i for i, b in want.items() if len(b) < len((texts[i] or "").encode())}
 
 
+def test_patterned_words_and_passages_are_told_apart(spark):
+    """A word and its complement, for which hashes modulo a power of two collide."""
+    one = "a"
+    for _ in range(12):
+        one += one.translate(str.maketrans("ab", "ba"))
+    other = one.translate(str.maketrans("ab", "ba"))
+    frame = _frame(spark, {1: one, 2: other, 3: " ".join([one] + list("cdefg")), 4: " ".join([other] + list("cdefg"))})
+    assert all(r.kept for r in near_duplicates(frame, shingle_words=4).collect())
+    assert [r.n_removed for r in repeated_passages.remove_repeated_passages(frame, 6).collect()] == [0] * 4
+
+
 def _with_footer(length: int) -> dict[int, str]:
     """Made-up documents that share a footer in different surroundings, and some a longer end."""
     dice = random.Random(6)
@@ -193,13 +207,12 @@ def test_a_common_footer_does_not_fill_one_shard_of_strings(spark, monkeypatch):
 def test_a_common_footer_does_not_fill_one_shard_of_passages(spark, monkeypatch):
     texts, limit, plain, largest = _with_footer(18), 300, places.shared_places, []
 
-    def watched(packed, *width):
-        if not width:
-            largest.append(packed.groupBy("shard").agg(F.sum(F.octet_length("marks")).alias("n")).agg(F.max("n")).first()[0])
-        return plain(packed, *width)
+    def watched(packed, *how):
+        if not how:
+            largest.append(packed.groupBy("shard").agg(F.sum(F.octet_length("prints") / 8).alias("n")).agg(F.max("n")).first()[0])
+        return plain(packed, *how)
     monkeypatch.setattr(repeated_passages, "shared_places", watched)
-    monkeypatch.setattr(places, "SHARD_PLACES", limit)
-    monkeypatch.setattr(repeated_passages, "SHARD_PLACES", limit, raising=False)
+    monkeypatch.setattr(repeated_passages, "SHARD_PLACES", limit)
     rows = repeated_passages.remove_repeated_passages(_frame(spark, texts), 20).collect()
     assert {r.doc_id: r.kept for r in rows} == {i: " ".join(w) for i, w in _cut({i: t.split() for i, t in texts.items()}, 20).items()}
     assert largest[0] <= 3 * limit
@@ -209,7 +222,18 @@ def test_suffix_array_equals_sorted_suffixes():
     dice = np.random.default_rng(2)
     for _ in range(100):
         text = np.append(dice.integers(1, dice.integers(2, 6), dice.integers(0, 50)), 0)
-        assert suffix_array(text, 100).tolist() == sorted(range(len(text)), key=lambda i: text[i:].tolist())
+        assert suffix_array(text).tolist() == sorted(range(len(text)), key=lambda i: text[i:].tolist())
+
+
+def test_common_prefixes_equal_plain_comparison():
+    dice = np.random.default_rng(3)
+    for _ in range(100):
+        text = np.append(np.tile(dice.integers(1, 4, dice.integers(1, 30)), 3), 0)
+        order = suffix_array(text)
+        prefixes, before = common_prefixes(text, order)
+        for a, b in zip(order, order[1:], strict=False):
+            same = np.flatnonzero(text[a:] != text[b:][:len(text) - a]) if a > b else np.flatnonzero(text[b:] != text[a:][:len(text) - b])
+            assert before[b] == a and prefixes[b] == same[0]
 
 
 def test_mix_meets_the_targets_of_every_source(documents, texts):
@@ -227,6 +251,14 @@ def test_mix_meets_the_targets_of_every_source(documents, texts):
         assert all(r.taken <= 3 * r["size"] for r in own)
 
 
+def test_a_mix_next_to_whole_copies_keeps_every_source(spark):
+    texts = {i: "one two three" for i in range(40)}
+    for close in (1e-10, -1e-10):
+        rows = mix_sources(spark.createDataFrame([(i, t, "ab"[i % 2]) for i, t in texts.items()], "doc_id long, text string, source string"),
+                           weights=(1.0, 1.0 + close)).collect()
+        assert sorted(r.doc_id for r in rows) == list(texts) and {r.taken for r in rows} == {3}
+
+
 def test_shards_are_even_and_hold_copies_together(documents, texts):
     rows = shard_documents(documents, shards=4).collect()
     slots = defaultdict(list)
@@ -272,7 +304,7 @@ def test_languages_are_told_apart_on_held_out_texts(spark):
     parts = {"aa": ["ka", "lo", "mi", "ne"], "bb": ["sch", "ung", "ver", "ß"], "cc": ["ção", "que", "lh", "os"]}
     rows = [(i, " ".join("".join(dice.choices(parts[lang], k=3)) for _ in range(30)), lang, None, "", "", 0, 0)
             for i, lang in enumerate(dice.choices(list(parts), k=150))]
-    odd = [(900, None), (901, ""), (902, "12 34 !?"), (903, "жжж щщщ ъъъ ыыы эээ")]
+    odd = [(900, None), (901, ""), (902, "12 34 ½ ² \u0301 !?"), (903, "жжж щщщ ъъъ ыыы эээ")]
     frame = spark.createDataFrame(rows + [(i, t, None, None, "", "", 0, 0) for i, t in odd], SCHEMA)
     found = {r.doc_id: r for r in identify_languages(frame, ~held_out()).collect()}
     assert all(found[r[0]].lang_pred == r[2] and not found[r[0]].rejected and 0 <= found[r[0]].score <= 1 for r in rows)
@@ -305,6 +337,33 @@ def test_language_model_keeps_every_gram(spark):
         assert model.scores(own)[:, model.langs.index(lang)] == pytest.approx(want)
 
 
+def test_pipeline_keeps_clean_rows_and_takes_every_source_to_its_target(spark, tmp_path):
+    """Made-up rows with missing and repeated ids, copies and a leaked item."""
+    dice = random.Random(9)
+    words = {lang: ["".join(dice.choices(parts, k=3)) for _ in range(300)]
+             for lang, parts in (("aa", ["ka", "lo", "mi", "ne"]), ("bb", ["sch", "ung", "ver", "tz"]))}
+    plain = [(None if i % 10 == 0 else i // 2, " ".join(dice.choices(words["ab"[i % 2] * 2], k=40)), "ab"[i % 2] * 2) for i in range(200)]
+    item = " ".join(dice.choices(words["aa"], k=30))
+    extra = [*plain[:20], (900, f"{plain[0][1]} {item}", "aa"), (901, None, "aa"), (902, "12 ?", "bb")]
+    docs = spark.createDataFrame([(*r, "s" if i % 3 else None) for i, r in enumerate(plain + extra)],
+                                 "doc_id long, text string, lang string, source string")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    seen = []
+    for number, (_, stage) in enumerate(corpus_pipeline.STAGES):
+        docs = stage(spark, docs, str(tmp_path))
+        docs.write.parquet(str(tmp_path / str(number)))
+        docs = spark.read.parquet(str(tmp_path / str(number)))
+        seen.append(Counter(r.text if "text" in docs.columns else "" for r in docs.collect()))
+    texts = [t for _, t, _ in plain]
+    assert seen[0] == Counter(texts + [t for _, t, _ in extra[:21]])
+    assert seen[1] == Counter([*texts, extra[20][1]]) and seen[2] == Counter(texts)
+    # Sources weigh 1 and 2, so one gives half of its words on average and the other more than all.
+    assert abs(seen[3].total() - 200) <= 2 and seen[4].total() == seen[3].total()
+    empty = spark.createDataFrame([], "doc_id long, text string, lang string, source string")
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, empty, str(tmp_path)).count() == 0
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     def at(day):
         return f"2024-01-{day:02d} 00:00:00"
