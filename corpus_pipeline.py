@@ -20,34 +20,46 @@ from reachlist.llm.sharding import shard_documents
 from reachlist.session import work_dir
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    return docs.join(ids.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+def _keyed(docs: DataFrame, name: str = "doc_id") -> DataFrame:
+    """Rows with a key of their own as ``name``, the same in every reading: ids may be missing or repeated."""
+    return docs.withColumn(name, F.monotonically_increasing_id())
+
+
+def _without(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    gone = rows.select(F.col("doc_id").alias("_row"))
+    return _keyed(docs, "_row").join(gone, "_row", "left_anti").select(docs.columns)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in one of the corpus's languages; texts without letters or unlike all of them go."""
-    return _without(docs, identify_languages(docs, ~held_out()).where("rejected"))
+    """Documents in one of the corpus's languages.
+
+    Texts that are null or have no letter, or are unlike all languages, go; so does every text when none is labelled.
+    """
+    return _without(docs, identify_languages(_keyed(docs), ~held_out()).where("rejected"))
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document of smallest id of every group of near-duplicates."""
-    return _without(docs, near_duplicates(docs).where("not kept"))
+    """One document of every group of near-duplicates, repeated rows included; null and blank texts stay."""
+    return _without(docs, near_duplicates(_keyed(docs)).where("not kept"))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
-    return _without(docs, leaked_items(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet")))
+    """Documents that hold no benchmark item; null and blank texts hold none."""
+    return _without(docs, leaked_items(_keyed(docs), spark.read.parquet(f"{data_dir}/benchmark.parquet")))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents as often as the mix takes them: a document taken twice is there twice."""
-    copies = mix_sources(docs).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    repeated = docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.expr("sequence(1, copies)")))
+    """Documents as often as the mix takes them: a document taken twice is there twice.
+
+    Rows without a source form a source of their own.
+    """
+    copies = mix_sources(_keyed(docs)).where("copies > 0").select(F.col("doc_id").alias("_row"), "copies")
+    repeated = _keyed(docs, "_row").join(copies, "_row").withColumn("_copy", F.explode(F.expr("sequence(1, copies)")))
     return repeated.select(docs.columns)
 
 
 def sharded(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Every document of the mix with its shard and its place there."""
+    """Every document of the mix with its shard and its place there, null texts included."""
     return shard_documents(docs)
 
 
