@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,12 +11,15 @@ from reachlist.llm import embedding_links as embeddings
 from reachlist.llm import (
     decontamination,
     language_id,
+    lexical_search,
     line_index,
     minhash_join,
     mixing,
     repeated_passages,
     repeated_strings,
     sharding,
+    spelling,
+    token_counts,
 )
 
 
@@ -77,6 +82,21 @@ def remove_repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     return _digest(repeated_strings.remove_repeated_strings(_table(spark, data_dir, "documents"), length=400))
 
 
+def count_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of every document under the byte-level vocabulary in the folder that ``TOKENIZER_DIR`` names."""
+    return token_counts.count_tokens(_table(spark, data_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
+def best_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.best_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of all documents grouped with the usual spelling one edit away."""
+    return spelling.spelling_variants(spelling.count_words(_table(spark, data_dir, "documents")))
+
+
 def _digest(cleaned: DataFrame) -> DataFrame:
     """The kept text as its SHA-256."""
     return cleaned.withColumn("kept_sha256", F.sha2(F.col("kept").cast("binary"), 256)).drop("kept")

@@ -112,13 +112,14 @@ class Words:
     """The words (runs of bytes other than ASCII white space) of a batch of texts.
 
     ``hashes`` has one value a word, ``starts`` and ``ends`` its place in ``data``; the words of
-    text ``i`` are ``first[i]`` to ``first[i + 1]``.  ``fold`` takes A-Z as a-z.
+    text ``i`` are ``first[i]`` to ``first[i + 1]``.  ``fold`` takes A-Z as a-z.  ``between`` marks the bytes that
+    part words, in place of white space; a line feed must be among them.
     """
 
-    def __init__(self, texts: pa.Array, fold: bool = False) -> None:
+    def __init__(self, texts: pa.Array, fold: bool = False, between: np.ndarray = SPACES) -> None:
         self.data, self.offsets = joined(texts)
         space = np.ones(len(self.data) + 1, dtype=bool)
-        space[1:] = SPACES[self.data]
+        space[1:] = between[self.data]
         turns = np.flatnonzero(space[1:] != space[:-1])
         self.starts, self.ends = turns[::2], turns[1::2]
         self.hashes = Hashed((_FOLDED if fold else _BYTES)[self.data]).between(self.starts, self.ends)
