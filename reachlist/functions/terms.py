@@ -2,16 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Drug lists are typed joined by ", " or one per line.
 TERM_SEPARATORS = r", |\r\n|\n|\r"
 LIST_SEPARATOR = ", "
-# Stands in for the ", " inside a specialty name while a list of names is split.
-_PROTECTED = "\u001f"
 
 
 def split_terms(c: Column | str) -> Column:
@@ -30,23 +26,3 @@ def split_occupations(c: Column | str) -> Column:
 def is_blank(c: Column | str) -> Column:
     c = F.col(c) if isinstance(c, str) else c
     return c.isNull() | (F.trim(c) == "")
-
-
-def _regex_quote(s: str) -> str:
-    return "\\Q" + s.replace("\\E", "\\E\\\\E\\Q") + "\\E"
-
-
-def split_specialties(c: Column | str, comma_names: Sequence[str]) -> Column:
-    """Specialty names: split at ``", "`` except inside the listed names that contain ``", "``.
-
-    ``Oncology, Surgery, General`` gives ``Oncology`` and ``Surgery, General`` when the latter
-    is listed.  A listed name is kept whole only where it is a whole item of the list.
-    """
-    c = F.col(c) if isinstance(c, str) else c
-    protected = c
-    for name in sorted(set(comma_names), key=len, reverse=True):
-        pattern = f"(?<=^|, ){_regex_quote(name)}(?=, |$)"
-        replacement = name.replace(LIST_SEPARATOR, _PROTECTED).replace("\\", "\\\\").replace("$", "\\$")
-        protected = F.regexp_replace(protected, pattern, replacement)
-    parts = F.split(protected, LIST_SEPARATOR)
-    return F.transform(parts, lambda x: F.replace(x, F.lit(_PROTECTED), F.lit(LIST_SEPARATOR)))

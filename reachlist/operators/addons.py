@@ -1,24 +1,24 @@
 """Add-on audiences: members chosen by specialty (SDA) or by recent drug lookups (BDA).
 
-The lookup log is by far the largest table.  It is scanned once for all behavioural
-requests: each request's drug terms (widened to their therapy classes when asked) become a
-small criteria table of ``(addon_id, drug key, window)`` rows that is broadcast when its
-measured size allows, so the log is neither shuffled for the join nor skewed by a popular
-drug.  The log scan gets the overall time window as a pushed-down range filter.
-
-Counting is two-phase so a very heavy account cannot pin one task: redeliveries are removed
-on ``(addon_id, userid, lookup_id)`` (a well-spread key), then the per-member count is a
-combinable aggregate that collapses a hot member to one row per map task before the shuffle.
+The lookup log is by far the largest table.  It is scanned once for all behavioural requests, with their
+overall time window as a pushed-down range filter, and only lookups of drugs that some request wants are
+shuffled.  Redeliveries are removed on ``lookup_id``, a well-spread key.  What is left is added up per member,
+drug and day, so a very heavy account has a bounded number of rows a drug.
+
+Requests meet these totals by drug and block of days, never by drug alone: a lookup is not compared with
+requests for other times.  Blocks that lie whole in a request's window count by their own total.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reachlist.functions.terms import split_terms
 from reachlist.operators.joins import BROADCAST_MAX_ROWS, broadcast_if_small
-from reachlist.operators.terms import DEFAULT_PERIOD_DAYS, comma_specialties, request_criteria
+from reachlist.operators.terms import DEFAULT_PERIOD_DAYS, request_criteria
 
 
 def drug_key(c) -> F.Column:
@@ -53,26 +53,69 @@ def lookup_criteria(requests: DataFrame, campaigns: DataFrame, drug_vocab: DataF
     return keys.join(window, "addon_id")
 
 
+BLOCK_DAYS = 32
+
+
+def _block(at: F.Column) -> F.Column:
+    return F.floor(F.unix_date(F.to_date(at)) / BLOCK_DAYS).cast("int")
+
+
+class LookupWindows(NamedTuple):
+    """Requests cut at blocks of days, and what to read of the log for them."""
+    pieces: DataFrame
+    drugs: DataFrame
+    first: str | None
+    last: str | None
+    uneven_days: list
+    whole_blocks: bool
+
+
+def lookup_windows(criteria: DataFrame) -> LookupWindows:
+    """Prepare :func:`lookup_criteria` for :func:`count_lookups`."""
+    pieces = (criteria.withColumn("from", _block(F.col("start"))).withColumn("to", _block(F.col("end")))
+              .withColumn("block", F.explode(F.sequence("from", "to")))
+              .withColumn("whole", (F.col("block") > F.col("from")) & (F.col("block") < F.col("to"))).drop("from", "to"))
+    uneven = [F.when(F.col(c) != F.to_date(c), F.to_date(c)) for c in ("start", "end")]
+    stats = pieces.agg(F.count("*").alias("n"), F.min("start").cast("string").alias("first"), F.max("end").cast("string").alias("last"),
+                       F.array_union(*[F.collect_set(day) for day in uneven]).alias("days"), F.max("whole").alias("whole")).first()
+    small = stats["n"] <= BROADCAST_MAX_ROWS
+    drugs = criteria.select("drug_key").distinct()
+    return LookupWindows(F.broadcast(pieces) if small else pieces, F.broadcast(drugs) if small else drugs,
+                         stats["first"], stats["last"], stats["days"], bool(stats["whole"]))
+
+
+def wanted_lookups(lookups: DataFrame, windows: LookupWindows) -> DataFrame:
+    """``lookup_id, userid, looked_up_at, drug_key`` of lookups that a request may count, redeliveries included."""
+    log = lookups.where(F.col("userid").isNotNull() & F.col("drug").isNotNull())
+    if windows.first is not None:
+        kind = lookups.schema["looked_up_at"].dataType
+        log = log.where((F.col("looked_up_at") > F.lit(windows.first).cast(kind)) & (F.col("looked_up_at") < F.lit(windows.last).cast(kind)))
+    return (log.select("lookup_id", "userid", "looked_up_at", drug_key("drug").alias("drug_key"))
+            .join(windows.drugs, "drug_key", "left_semi"))
+
+
+def count_lookups(log: DataFrame, windows: LookupWindows) -> DataFrame:
+    """``addon_id, userid, n_lookups`` from :func:`wanted_lookups` without redeliveries."""
+    at, day = F.col("looked_up_at"), F.to_date("looked_up_at")
+    midnight = day.cast(log.schema["looked_up_at"].dataType)
+    # Windows begin and end at midnight, but for those on uneven days.  So noon stands for a day's other lookups.
+    exact = (at == midnight) | day.isin(windows.uneven_days)
+    totals = (log.select("userid", "drug_key", F.when(exact, at).otherwise(midnight + F.expr("interval 12 hours")).alias("at"))
+              .groupBy("userid", "drug_key", "at").agg(F.count("*").alias("n"))
+              .withColumn("block", _block(F.col("at"))).withColumn("whole", F.lit(False)))
+    if windows.whole_blocks:
+        blocks = totals.groupBy("userid", "drug_key", "block").agg(F.sum("n").alias("n"), F.max("at").alias("at"))
+        totals = totals.unionByName(blocks.withColumn("whole", F.lit(True)))
+    hits = totals.join(windows.pieces, ["drug_key", "block", "whole"]).where(
+        F.col("whole") | ((F.col("at") > F.col("start")) & (F.col("at") < F.col("end"))))
+    return hits.groupBy("addon_id", "userid").agg(F.sum("n").alias("n_lookups"))
+
+
 def lookup_counts(requests: DataFrame, campaigns: DataFrame, drug_vocab: DataFrame,
                   lookups: DataFrame) -> DataFrame:
     """``addon_id, userid, n_lookups``: distinct qualifying lookups per request and member."""
-    criteria = lookup_criteria(requests, campaigns, drug_vocab)
-    # One small aggregate sizes the criteria table and gives the overall window, which is
-    # pushed into the log scan (as text cast back to the column's type).
-    stats = criteria.agg(F.count("*").alias("n"), F.min("start").cast("string").alias("lo"),
-                         F.max("end").cast("string").alias("hi")).first()
-    log = lookups.where(F.col("userid").isNotNull() & F.col("drug").isNotNull())
-    if stats["lo"] is not None:
-        ts_type = lookups.schema["looked_up_at"].dataType
-        log = log.where((F.col("looked_up_at") > F.lit(stats["lo"]).cast(ts_type))
-                        & (F.col("looked_up_at") < F.lit(stats["hi"]).cast(ts_type)))
-    # Redeliveries go before each lookup meets the requests that want it.
-    log = log.dropDuplicates(["lookup_id"])
-    keyed = log.select( "userid", "looked_up_at", drug_key("drug").alias("drug_key"))
-    crit = F.broadcast(criteria) if stats["n"] <= BROADCAST_MAX_ROWS else criteria
-    hits = keyed.join(crit, (keyed.drug_key == crit.drug_key)
-                      & (keyed.looked_up_at > crit.start) & (keyed.looked_up_at < crit.end))
-    return hits.groupBy("addon_id", "userid").agg(F.count("*").alias("n_lookups"))
+    windows = lookup_windows(lookup_criteria(requests, campaigns, drug_vocab))
+    return count_lookups(wanted_lookups(lookups, windows).dropDuplicates(["lookup_id"]), windows)
 
 
 def _criteria_members(members: DataFrame, crit: DataFrame) -> DataFrame:
@@ -109,13 +152,13 @@ def campaign_list_matches(list_files: DataFrame, list_rows: DataFrame, members:
 
 def specialty_addon(requests: DataFrame, members: DataFrame, specialty_vocab: DataFrame,
                     list_files: DataFrame | None, list_rows: DataFrame | None,
-                    on_list: DataFrame | None = None, comma_names: list[str] | None = None) -> DataFrame:
+                    on_list: DataFrame | None = None) -> DataFrame:
     """``addon_id, campaign_id, userid``: SDA members not already on the campaign's client list.
 
     ``on_list`` may pass :func:`campaign_list_matches` when the caller has it already, or another
     audience to leave out; the list tables are not read then.
     """
-    crit = request_criteria(requests.where(F.col("kind") == "SDA"), specialty_vocab, comma_names)
+    crit = request_criteria(requests.where(F.col("kind") == "SDA"), specialty_vocab)
     chosen = _criteria_members(members, crit)
     if on_list is None:
         on_list = campaign_list_matches(list_files, list_rows, members)
@@ -126,7 +169,7 @@ def specialty_addon(requests: DataFrame, members: DataFrame, specialty_vocab: Da
 def behavior_addon(requests: DataFrame, campaigns: DataFrame, lookups: DataFrame,
                    drug_vocab: DataFrame, members: DataFrame, specialty_vocab: DataFrame,
                    list_files: DataFrame | None, list_rows: DataFrame | None,
-                   on_list: DataFrame | None = None, comma_names: list[str] | None = None) -> DataFrame:
+                   on_list: DataFrame | None = None) -> DataFrame:
     """``addon_id, userid, n_lookups``: BDA members with enough recent lookups.
 
     Members must meet the request's occupation and specialty criteria, must not be on the
@@ -134,8 +177,7 @@ def behavior_addon(requests: DataFrame, campaigns: DataFrame, lookups: DataFrame
     the same campaign.
     """
     counts = lookup_counts(requests, campaigns, drug_vocab, lookups)
-    names = comma_names if comma_names is not None else comma_specialties(specialty_vocab)
-    crit = request_criteria(requests.where(F.col("kind") == "BDA"), specialty_vocab, names)
+    crit = request_criteria(requests.where(F.col("kind") == "BDA"), specialty_vocab)
     people = members.select("userid", "occupation", "specialty")
     qualified = (counts.join(crit, "addon_id")
                  .where(F.col("n_lookups") >= F.col("min_lookups"))
@@ -151,7 +193,7 @@ def behavior_addon(requests: DataFrame, campaigns: DataFrame, lookups: DataFrame
     dedupe_campaigns = (requests.where((F.col("kind") == "BDA") & F.coalesce("dedupe", F.lit(False)))
                         .select("campaign_id").distinct())
     sda_requests = requests.join(dedupe_campaigns, "campaign_id", "left_semi")
-    sda = specialty_addon(sda_requests, members, specialty_vocab, list_files, list_rows, on_list, names)
+    sda = specialty_addon(sda_requests, members, specialty_vocab, list_files, list_rows, on_list)
     in_sda = sda.select("campaign_id", "userid").distinct().withColumn("in_sda", F.lit(True))
     kept = (kept.join(in_sda, ["campaign_id", "userid"], "left")
             .where(~(F.col("dedupe") & F.coalesce("in_sda", F.lit(False)))))

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reachlist.functions.terms import is_blank, split_occupations, split_specialties, split_terms
-from reachlist.operators.joins import bounded_values, broadcast_if_small
+from reachlist.functions.terms import LIST_SEPARATOR, is_blank, split_occupations, split_terms
+from reachlist.operators.joins import broadcast_if_small
 
 DEFAULT_PERIOD_DAYS = 31
 
@@ -28,34 +28,44 @@ def vocabulary(drug_vocab: DataFrame) -> DataFrame:
             .where(F.col("drug").isNotNull() & (F.col("drug") != "")).distinct())
 
 
-def comma_specialties(specialty_vocab: DataFrame) -> list[str]:
-    """Known specialty names that contain ``", "`` (a fixed, bounded vocabulary)."""
-    named = specialty_vocab.where(F.col("has_comma") | F.col("specialty").contains(", "))
-    return bounded_values(named, "specialty")
+def specialty_lists(requests: DataFrame, specialty_vocab: DataFrame) -> DataFrame:
+    """``specialties, specialty_list``: the names in every different non-blank specialty text.
+
+    A text is split at ``", "``, but known names that hold one stay whole: ``Oncology, Surgery, General`` gives
+    ``Oncology`` and ``Surgery, General`` when the latter is known.  From left to right, the longest known name
+    that starts at an item is taken.  Runs of items meet the vocabulary in a join, whatever its size.
+    """
+    names = specialty_vocab.where(F.contains("specialty", F.lit(LIST_SEPARATOR))).select(F.col("specialty").alias("name")).distinct()
+    longest = names.agg(F.max(F.size(F.split("name", LIST_SEPARATOR)))).first()[0] or 2
+    texts = requests.where(~is_blank("specialties")).select("specialties").distinct().withColumn(
+        "items", F.split("specialties", LIST_SEPARATOR))
+    runs = texts.select("specialties", "items", F.explode(F.expr("sequence(0, size(items) - 1)")).alias("at")).select(
+        "specialties", "items", "at", F.explode(F.expr(f"sequence(2, {longest})")).alias("n")).where("at + n <= size(items)")
+    known = (runs.select("specialties", "at", "n", F.expr("array_join(slice(items, at + 1, n), ', ')").alias("name"))
+             .join(names, "name", "left_semi").groupBy("specialties", "at").agg(F.max("n").alias("n"))
+             .groupBy("specialties").agg(F.map_from_entries(F.collect_list(F.struct("at", "n"))).alias("known")))
+    taken = F.expr("""aggregate(sequence(0, size(items) - 1), struct(0 as next, cast(array() as array<string>) as names),
+        (done, at) -> if(at < done.next, done, struct(
+            at + coalesce(try_element_at(known, at), 1) as next,
+            concat(done.names, array(array_join(slice(items, at + 1, coalesce(try_element_at(known, at), 1)), ', '))) as names)),
+        done -> done.names)""")
+    return texts.join(known, "specialties", "left").select("specialties", taken.alias("specialty_list"))
 
 
 def request_specialties(requests: DataFrame, specialty_vocab: DataFrame) -> DataFrame:
     """``addon_id, position, specialty`` for every request with non-blank specialties."""
-    names = comma_specialties(specialty_vocab)
-    return (requests.where(~is_blank("specialties"))
-            .select("addon_id", F.posexplode(split_specialties("specialties", names))
-                    .alias("position", "specialty"))
+    return (requests.join(specialty_lists(requests, specialty_vocab), "specialties")
+            .select("addon_id", F.posexplode("specialty_list").alias("position", "specialty"))
             .select("addon_id", F.col("position").cast("int"), "specialty"))
 
 
-def request_criteria(requests: DataFrame, specialty_vocab: DataFrame,
-                     comma_names: list[str] | None = None) -> DataFrame:
-    """Per request: occupation and specialty arrays, and whether any specialty qualifies.
-
-    ``comma_names`` may pass :func:`comma_specialties` when the caller has it already.
-    """
-    names = comma_names if comma_names is not None else comma_specialties(specialty_vocab)
-    return requests.select(
+def request_criteria(requests: DataFrame, specialty_vocab: DataFrame) -> DataFrame:
+    """Per request: occupation and specialty arrays, and whether any specialty qualifies."""
+    return requests.join(specialty_lists(requests, specialty_vocab), "specialties", "left").select(
         "addon_id", "campaign_id", "kind",
         split_occupations("occupations").alias("occupation_list"),
         is_blank("specialties").alias("any_specialty"),
-        F.when(~is_blank("specialties"), split_specialties("specialties", names))
-        .alias("specialty_list"),
+        "specialty_list",
         F.coalesce("min_lookups", F.lit(1)).alias("min_lookups"),
         F.coalesce("dedupe", F.lit(False)).alias("dedupe"),
     )

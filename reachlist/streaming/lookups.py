@@ -1,16 +1,17 @@
 """Per-member lookup counts of behavioural add-on requests, kept up to date by a stream.
 
-Lookup events arrive as Parquet files in a landing folder, in arrival (``received_at``)
-order, late rows and redeliveries included.  Each micro-batch joins its rows to the small,
-static criteria table (drug key and look-back window per request, broadcast when measured
-small) and stores the qualifying ``(addon_id, userid, lookup_id)`` hits it has not stored yet
-under ``hits/batch=<id>``.  A lookup counts in the window of its own ``looked_up_at``, so a row
-that arrives months late still counts where it belongs; no watermark drops it.
-
-Redeliveries count once: a hit already stored by another batch is skipped (anti-join on the
-hit key), and copies within a batch collapse.  A replayed micro-batch rewrites its own
-folder with the same rows, so a stop and restart neither loses nor repeats a hit.  The
-counts are an aggregate over the stored hits.
+Lookup events arrive as Parquet files in a landing folder, in arrival (``received_at``) order, late rows and
+redeliveries included.  The stream keeps the ids of the lookups that it has counted as keyed state, so a
+redelivery is dropped on arrival and no micro-batch reads what earlier ones stored.  A lookup counts in the
+window of its own ``looked_up_at``, so a row that arrives months late still counts where it belongs; no
+watermark drops it.
+
+Each micro-batch writes the counts that it adds under ``counts/batch=<id>``.  A replayed one starts from the
+state before it and rewrites its own folder with the same rows, so a stop and restart neither loses nor
+repeats a lookup.  The counts are the sum over all batches.
+
+The state has one small row per lookup of a wanted drug.  For a long log, let it lie on the executors' disks:
+sessions of `reachlist.session.build_session` do.
 """
 
 from __future__ import annotations
@@ -19,32 +20,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reachlist.operators.addons import drug_key, lookup_criteria
-from reachlist.operators.joins import broadcast_if_small
-
-HIT_KEY = ("addon_id", "userid", "lookup_id")
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+from reachlist.operators.addons import (
+    LookupWindows,
+    count_lookups,
+    lookup_criteria,
+    lookup_windows,
+    wanted_lookups,
+)
 
 
-def store_hits(spark: SparkSession, batch: DataFrame, criteria: DataFrame, state_dir: str,
-               batch_id: int) -> None:
-    """Store the new qualifying hits of one micro-batch (see module docstring)."""
-    rows = batch.where(F.col("userid").isNotNull() & F.col("drug").isNotNull()).select(
-        "lookup_id", "userid", "looked_up_at", drug_key("drug").alias("drug_key"))
-    hits = (rows.join(criteria, (rows.drug_key == criteria.drug_key)
-                      & (rows.looked_up_at > criteria.start) & (rows.looked_up_at < criteria.end))
-            .select(*HIT_KEY).distinct())
-    hits_path = f"{state_dir}/hits"
-    if _exists(spark, hits_path):
-        known = (spark.read.option("basePath", hits_path).parquet(hits_path)
-                 .where(F.col("batch") != batch_id).select(*HIT_KEY))
-        hits = hits.join(known, list(HIT_KEY), "left_anti")
-    hits.write.mode("overwrite").parquet(f"{hits_path}/batch={batch_id}")
+def store_counts(batch: DataFrame, windows: LookupWindows, state_dir: str, batch_id: int) -> None:
+    """Store the counts that one micro-batch of new lookups adds."""
+    count_lookups(batch, windows).write.mode("overwrite").parquet(f"{state_dir}/counts/batch={batch_id}")
 
 
 def start_lookup_stream(spark: SparkSession, landing_dir: str, schema, requests: DataFrame,
@@ -53,21 +40,21 @@ def start_lookup_stream(spark: SparkSession, landing_dir: str, schema, requests:
                         files_a_batch: int | None = None) -> StreamingQuery:
     """Start counting qualifying lookups arriving in ``landing_dir``.
 
-    A micro-batch takes every file that has arrived, or ``files_a_batch`` of them.
+    A micro-batch takes every file that has arrived, or ``files_a_batch`` of them.  The requests are those of
+    the start; new ones need a stream with a state and a checkpoint of its own.
     """
-    criteria = broadcast_if_small(lookup_criteria(requests, campaigns, drug_vocab))
+    windows = lookup_windows(lookup_criteria(requests, campaigns, drug_vocab))
     stream = spark.readStream.schema(schema)
     if files_a_batch:
         stream = stream.option("maxFilesPerTrigger", files_a_batch)
-    stream = stream.parquet(landing_dir)
-    writer = (stream.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, batch_id: store_hits(spark, df, criteria, state_dir, batch_id)))
+    fresh = wanted_lookups(stream.parquet(landing_dir), windows).dropDuplicates(["lookup_id"])
+    writer = (fresh.writeStream.option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda batch, batch_id: store_counts(batch, windows, state_dir, batch_id)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def streamed_counts(spark: SparkSession, state_dir: str) -> DataFrame:
-    """``addon_id, userid, n_lookups`` over every hit stored so far."""
-    hits_path = f"{state_dir}/hits"
-    hits = spark.read.option("basePath", hits_path).parquet(hits_path).select(*HIT_KEY)
-    return hits.groupBy("addon_id", "userid").agg(F.count("*").alias("n_lookups"))
+    """``addon_id, userid, n_lookups`` over every lookup counted so far."""
+    counts = spark.read.option("basePath", f"{state_dir}/counts").parquet(f"{state_dir}/counts")
+    return counts.groupBy("addon_id", "userid").agg(F.sum("n_lookups").alias("n_lookups"))

@@ -6,7 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from reachlist.operators.addons import lookup_criteria
+from reachlist.operators.addons import lookup_criteria, lookup_windows, wanted_lookups
 from reachlist.plans import addons, intake
 from reachlist.sources.lookup_table import read_lookup_table, upsert_lookups
 from reachlist.streaming import ingest, lookups
@@ -47,13 +47,19 @@ def test_ingest_micro_batch_replay(spark):
     assert _rows(ingest.ingested_cells(spark, out)) == _rows(intake.read_text_lists(spark, d))
 
 
-def test_lookup_stream_micro_batch_replay(spark):
+def test_lookup_stream_counts_redeliveries_once_across_restarts(spark, tmp_path):
     d = sf_dir("sf0.01")
     t = {n: spark.read.parquet(f"{d}/{n}.parquet") for n in ("addon_requests", "campaigns", "drug_vocab", "drug_lookups")}
-    criteria = lookup_criteria(t["addon_requests"], t["campaigns"], t["drug_vocab"])
-    state = tempfile.mkdtemp(prefix="reachlist-hits-")
-    log = t["drug_lookups"]
-    lookups.store_hits(spark, log.where(F.col("lookup_id") % 2 == 0), criteria, state, 0)
-    lookups.store_hits(spark, log.where(F.col("lookup_id") % 2 == 0), criteria, state, 0)   # replay
-    lookups.store_hits(spark, log, criteria, state, 1)                                      # redeliveries
-    assert _rows(lookups.streamed_counts(spark, state)) == _rows(addons.lookup_counts(spark, d))
+    log, stored = t["drug_lookups"], []
+    for part in (log.where("lookup_id % 2 = 0"), log.where("lookup_id % 3 = 0"), log):
+        part.write.mode("append").parquet(str(tmp_path / "landing"))
+        lookups.start_lookup_stream(spark, str(tmp_path / "landing"), log.schema, t["addon_requests"], t["campaigns"], t["drug_vocab"],
+                                    str(tmp_path / "state"), str(tmp_path / "checkpoint")).awaitTermination()
+        stored.append(_rows(lookups.streamed_counts(spark, str(tmp_path / "state"))))
+    assert stored[-1] == _rows(addons.lookup_counts(spark, d))
+    # A micro-batch run again after a stop replaces its own counts.
+    windows = lookup_windows(lookup_criteria(t["addon_requests"], t["campaigns"], t["drug_vocab"]))
+    batch = wanted_lookups(log, windows).dropDuplicates(["lookup_id"])
+    for _ in range(2):
+        lookups.store_counts(batch, windows, str(tmp_path / "again"), 0)
+    assert _rows(lookups.streamed_counts(spark, str(tmp_path / "again"))) == stored[-1]

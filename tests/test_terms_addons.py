@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import random
 import re
+from collections import Counter
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import Row
 
-from reachlist.functions.terms import split_specialties, split_terms
+from reachlist.functions.terms import split_terms
+from reachlist.operators.addons import lookup_counts
+from reachlist.operators.terms import request_specialties, specialty_lists
 from reachlist.plans import addons as q
 from tests.conftest import assert_same, sf_dir
 
@@ -33,11 +38,45 @@ def test_addon_queries_equal_sql(spark, job, sql, folder):
 
 def test_split_terms_and_specialties(spark):
     df = spark.createDataFrame([Row(d="red widget, Red Widget\nred widgit, , x ",
-                                    s="Oncology, Surgery, General, Surgery, Generalist")])
-    got = df.select(split_terms("d").alias("t"),
-                    split_specialties("s", ["Surgery, General"]).alias("s")).first()
-    assert got.t == ["red widget", "Red Widget", "red widgit", "x"]
-    assert got.s == ["Oncology", "Surgery, General", "Surgery", "Generalist"]
+                                    specialties="Oncology, Surgery, General, Surgery, Generalist, A, B, C, D")])
+    vocab = spark.createDataFrame([("Surgery, General",), ("A, B",), ("B, C, D",), ("A, B, C",), ("Oncology",)], "specialty string")
+    assert df.select(split_terms("d")).first()[0] == ["red widget", "Red Widget", "red widgit", "x"]
+    assert specialty_lists(df, vocab).first().specialty_list == [
+        "Oncology", "Surgery, General", "Surgery", "Generalist", "A, B, C", "D"]
+    assert specialty_lists(df, vocab.limit(0)).first().specialty_list == df.first().specialties.split(", ")
+
+
+def test_specialty_vocabularies_may_be_of_any_size(spark):
+    vocab = spark.range(150_000).selectExpr("concat('Clinic ', id, ', General') as specialty")
+    requests = spark.createDataFrame([(1, "Clinic 149999, General, Other"), (2, "General, Clinic 5"), (3, " "), (4, None)],
+                                     "addon_id long, specialties string")
+    assert sorted(map(tuple, request_specialties(requests, vocab).collect())) == [
+        (1, 0, "Clinic 149999, General"), (1, 1, "Other"), (2, 0, "General"), (2, 1, "Clinic 5")]
+
+
+def test_lookups_are_counted_to_the_instant_over_short_and_long_windows(spark):
+    dice = random.Random(5)
+    day = datetime(2025, 1, 1)
+    ends = [day, day + timedelta(days=40), day + timedelta(days=40, hours=7), day + timedelta(days=3, seconds=1)]
+    campaigns = [(i, end) for i, end in enumerate(ends)]
+    requests = [(10 * i + j, i, "BDA", "x", False, period) for i in range(len(ends)) for j, period in enumerate((1, 20, 100, 400))]
+    near = [e - timedelta(days=p) + timedelta(microseconds=m) for e in ends for p in (0, 1, 20, 100, 400) for m in (-1, 0, 1)]
+    times = near + [day - timedelta(minutes=dice.randint(-60_000, 500_000)) for _ in range(500)]
+    log = [(i, dice.randint(1, 3), "X ", at) for i, at in enumerate(times)]
+    want = Counter((r[0], user) for r in requests for _, user, _, at in log if ends[r[1]] - timedelta(days=r[5]) < at < ends[r[1]])
+    got = lookup_counts(
+        spark.createDataFrame(requests, "addon_id long, campaign_id long, kind string, drugs string, by_class boolean, period_days int"),
+        spark.createDataFrame(campaigns, "campaign_id long, as_of timestamp_ntz"),
+        spark.createDataFrame([("x", None)], "drug string, therapy_class string"),
+        spark.createDataFrame(log + log[:50], "lookup_id long, userid long, drug string, looked_up_at timestamp_ntz"))
+    assert {(r.addon_id, r.userid): r.n_lookups for r in got.collect()} == want
+
+
+def test_requests_meet_lookups_by_drug_and_time(spark, sf001):
+    plan = q.lookup_counts(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"Join Inner, .*drug_key#\d+ = drug_key#\d+.*block#\d+ = block#\d+", plan)
+    # Lookups of other drugs go before anything is grouped.
+    assert plan.index("Aggregate [lookup_id") < plan.index("Join LeftSemi")
 
 
 def _brute_specialty_addon(folder):
