@@ -12,6 +12,7 @@ backtracking, so files stay in the JVM and a long quoted field costs no more tha
 
 from __future__ import annotations
 
+import re
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -20,13 +21,20 @@ from pyspark.sql import functions as F
 from reachlist.operators.headers import dedupe_headers
 
 _QUOTED = r'"((?:[^"]++|"")*+)"?+'
-_FIELD = r'(?:"(?:[^"]++|"")*+"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 
 
-def split_record(record: Column) -> Column:
+def _field(sep: str) -> str:
+    return rf'(?:"(?:[^"]++|"")*+"?+)?+(?:[^{re.escape(sep)}\r\n]++|\r(?!\n))*+'
+
+
+def split_text(text: Column, sep: str = ",") -> Column:
+    """The records of a whole text, as they are."""
+    return F.regexp_extract_all(text, F.lit(rf"(?!\r?\n|\z){_field(sep)}(?:{re.escape(sep)}{_field(sep)})*+"), F.lit(0))
+
+
+def split_record(record: Column, sep: str = ",") -> Column:
     """The fields of one record, enclosing quotes removed."""
-    fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), F.lit(1))
+    fields = F.regexp_extract_all(F.concat(F.lit(sep), record), F.lit(f"{re.escape(sep)}({_field(sep)})"), F.lit(1))
     whole = rf"(?s)\A{_QUOTED}(.*)\z"
     return F.transform(fields, lambda f: F.when(f.startswith('"'), F.concat(
         F.replace(F.regexp_extract(f, whole, 1), F.lit('""'), F.lit('"')),
@@ -49,12 +57,12 @@ def parse_csv_lists(csv_files: DataFrame) -> CsvListParse:
     names are made safe and unique within their file.  A null or empty text gives no rows.
     """
     texts = csv_files.select("file_id", F.regexp_replace("content", "\\A\ufeff", "").alias("text"))
-    first = texts.select("file_id", F.regexp_extract("text", _RECORD, 0).alias("record")).where("record <> ''")
+    first = texts.select("file_id", F.get(split_text(F.col("text")), F.lit(0)).alias("record")).where("record <> ''")
     named = dedupe_headers(first.select(
         "file_id", F.posexplode(split_record(F.col("record"))).alias("position", "header")))
     headers = (named.groupBy("file_id").agg(F.array_sort(F.collect_list(F.struct("position", "name"))).alias("h"))
                .select("file_id", F.col("h.name").alias("header")))
-    split = texts.select("file_id", F.posexplode(F.regexp_extract_all("text", F.lit(_RECORD), F.lit(0)))
+    split = texts.select("file_id", F.posexplode(split_text(F.col("text")))
                          .alias("record_no", "record")).where("record_no > 0")
     data = split.select("file_id", F.col("record_no").cast("bigint"), "record",
                         split_record(F.col("record")).alias("fields")).join(headers, "file_id")

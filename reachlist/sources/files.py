@@ -1,22 +1,21 @@
 """Client list files on storage: comma, pipe or tab text and workbooks.
 
-Spark's CSV reader renames blank and repeated headers by itself, so the header line is read
-apart (one line, on the driver) and the data is read with a positional all-text schema; the
+Spark's CSV reader renames blank and repeated headers by itself, so the header record is read
+apart (one record, on the driver) and the data is read with a positional all-text schema; the
 header names are then sanitized, recognised and numbered with the same rules as the header
 table.  No type is inferred: identifiers keep their leading zeros.
 """
 
 from __future__ import annotations
 
-import csv
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from reachlist.operators import headers as hd
 from reachlist.sources import workbooks
-from reachlist.sources.text_lists import PIPE, TAB, count_char
+from reachlist.sources.csv_lists import split_record, split_text
+from reachlist.sources.text_lists import PIPE, TAB, count_char, split_fields
 
 
 def sniff_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
@@ -43,15 +42,17 @@ def read_delimited(spark: SparkSession, path: str, sep: str = ",", recognise: bo
     Records with another number of fields than the header are left out; with ``quarantine`` they
     are what is returned, as ``record`` text.
     """
-    first = spark.read.text(path).limit(1).collect()
-    if not first:
+    if not spark.read.text(path).where(count_char(F.col("value"), '"') % 2 == 1).isEmpty():
+        return _read_whole(spark, path, sep, recognise, quarantine)
+    # No quoted field goes on over a line break, so the file may be read in many pieces.
+    reader = spark.read.option("sep", sep).option("quote", '"').option("escape", '"')
+    first = reader.option("header", False).csv(path).first()
+    if first is None:
         raise ValueError(f"{path}: empty file")
-    raw = next(csv.reader([first[0][0]], delimiter=sep, quotechar='"'))
-    names = header_names(spark, raw, hd.LIST_RULES if recognise else None)
+    names = header_names(spark, [h or "" for h in first], hd.LIST_RULES if recognise else None)
     fields = [f"_c{i}" for i in range(len(names))]
     schema = StructType([StructField(f, StringType()) for f in [*fields, "_record"]])
-    df = (spark.read.schema(schema).option("header", True).option("sep", sep)
-          .option("quote", '"').option("escape", '"').option("mode", "PERMISSIVE")
+    df = (reader.schema(schema).option("header", True).option("mode", "PERMISSIVE")
           .option("columnNameOfCorruptRecord", "_record").option("columnPruning", False).csv(path))
     if quarantine:
         # Spark refuses to read the record column alone, so the filter looks at another one too.
@@ -60,6 +61,19 @@ def read_delimited(spark: SparkSession, path: str, sep: str = ",", recognise: bo
     return df.where(F.col("_record").isNull()).select(*fields).toDF(*names)
 
 
+def _read_whole(spark: SparkSession, path: str, sep: str, recognise: bool, quarantine: bool) -> DataFrame:
+    """A file whose quoted fields may hold line breaks: each file is one text, cut into records."""
+    texts = spark.read.text(path, wholetext=True).select(F.regexp_replace("value", "\\A\ufeff", "").alias("text"))
+    records = texts.select(F.posexplode(split_text(F.col("text"), sep)).alias("at", "record")).withColumn(
+        "fields", split_record(F.col("record"), sep))
+    names = header_names(spark, records.where("at = 0").first()["fields"], hd.LIST_RULES if recognise else None)
+    fits = F.size("fields") == len(names)
+    if quarantine:
+        return records.where((F.col("at") > 0) & ~fits).select("record")
+    return records.where((F.col("at") > 0) & fits).select(
+        *(F.nullif(F.col("fields")[i], F.lit("")).alias(f"_c{i}") for i in range(len(names)))).toDF(*names)
+
+
 def read_csv_list(spark: SparkSession, path: str) -> DataFrame:
     return read_delimited(spark, path, ",")
 
@@ -104,30 +118,20 @@ def latest_file(spark: SparkSession, folder: str) -> str | None:
     return row["m"]["path"] if row and row["m"] else None
 
 
-# Names given to the five filler fields a headerless feed carries after its named fields.
-FEED_FILLERS = ("filler1", "filler2", "filler3", "filler4", "filler5")
-
-
-def read_with_header_names(spark: SparkSession, data_path: str, names: list[str], sep: str = "|") -> DataFrame:
-    """A headerless feed named from a separate header row plus five filler names."""
-    all_names = [*names, *FEED_FILLERS]
-    schema = StructType([StructField(n, StringType()) for n in all_names])
-    return spark.read.schema(schema).option("header", False).option("sep", sep).option("quote", "\u0000").csv(data_path)
-
-
 def list_headers(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """``path, position, header`` of the first line of every text list file at ``paths``.
 
-    The first line of a file is the one from its first block that was read first; each file's
-    delimiter is decided over the whole file, as for reading.
+    The first line of a file is the one from its first block that was read first.  ``.csv`` files are
+    comma-separated; for others the delimiter is decided over the whole file, as for reading.
     """
-    from reachlist.sources.text_lists import split_fields
     lines = spark.read.text(paths).select(
         F.col("_metadata.file_path").alias("path"),
         F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id()).alias("at"),
         "value")
     first = lines.groupBy("path").agg(F.min_by("value", "at").alias("line"))
     delim = sniff_files(spark, paths).select("path", "delimiter")
-    parsed = first.join(delim, "path").where(F.col("delimiter") != "unknown").select(
-        "path", F.posexplode(split_fields(F.col("line"), F.col("delimiter"))).alias("position", "header"))
+    commas = F.lower("path").endswith(".csv")
+    fields = F.when(commas, split_record(F.regexp_replace("line", "^\ufeff|\r$", ""))).otherwise(split_fields(F.col("line"), F.col("delimiter")))
+    parsed = first.join(delim, "path").where(commas | (F.col("delimiter") != "unknown")).select(
+        "path", F.posexplode(fields).alias("position", "header"))
     return parsed.select("path", F.col("position").cast("int"), "header")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import os
 import tempfile
 import time
@@ -13,7 +14,7 @@ from reachlist.sources import files
 
 def _write(folder, name, text):
     path = os.path.join(folder, name)
-    with open(path, "w") as fh:
+    with open(path, "w", newline="") as fh:
         fh.write(text)
     return path
 
@@ -43,15 +44,12 @@ def test_sniff_counts_quoted_characters(spark):
     assert (row.pipes, row.tabs, row.delimiter) == (3, 2, "|")
 
 
-def test_latest_file_and_feed_names(spark):
+def test_latest_file(spark):
     d = tempfile.mkdtemp(prefix="reachlist-latest-")
     _write(d, "old.csv", "a\n1\n")
     time.sleep(1.1)
     newest = _write(d, "new.csv", "a\n2\n")
     assert files.latest_file(spark, d).endswith(os.path.basename(newest))
-    feed = _write(d, "feed.dat", "1|2|3|4|5|6\n")
-    df = files.read_with_header_names(spark, feed, ["rec"])
-    assert df.columns == ["rec", *files.FEED_FILLERS] and df.first().filler5 == "6"
 
 
 def test_records_of_another_width_go_to_quarantine(spark):
@@ -60,3 +58,18 @@ def test_records_of_another_width_go_to_quarantine(spark):
     path = _write(d, "w.csv", "id,flag\n1,N\n2,Y,surplus\n3\n4,N\n")
     assert [r.id for r in files.read_csv_list(spark, path).select("id").collect()] == ["1", "4"]
     assert [r.record for r in files.read_delimited(spark, path, quarantine=True).collect()] == ["2,Y,surplus", "3"]
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+@pytest.mark.parametrize("name,sep", [("a.csv", ","), ("b.txt", "|"), ("c.txt", "\t")])
+def test_quoted_line_breaks_stay_in_their_field(spark, name, sep, end):
+    d = tempfile.mkdtemp(prefix="reachlist-breaks-")
+    # Made-up list: fields with line breaks, delimiters and doubled quotes; one record of another width.
+    records = [["id", "note\nof the list", f"a{sep}b"], ["1", "two\nlines", ""], ["2", f'say ""{sep} ""', "x"], ["3", "\nthree\n\n", "y"], ["4"]]
+    text = end.join(sep.join(f'"{f}"' if set(f) & {"\n", sep, '"'} else f for f in r) for r in records) + end
+    path = _write(d, name, text.replace("\r\n", "\n") if end == "\n" else text)
+    with open(path, newline="") as file:
+        want = [tuple(f or None for f in r) for r in csv.reader(file, delimiter=sep)]
+    got = files.read_delimited(spark, path, sep, recognise=False)
+    assert [tuple(r) for r in got.collect()] == want[1:-1]
+    assert [r.record for r in files.read_delimited(spark, path, sep, quarantine=True).collect()] == ["4"]
