@@ -47,9 +47,13 @@ def item_postings(items: DataFrame) -> DataFrame:
 
 
 class Index:
-    """Postings of some items by term, with the largest weight in each block of items."""
+    """Postings of some items by term, with the largest weight in each block of items.
 
-    def __init__(self, ids: np.ndarray, terms: np.ndarray, weights: np.ndarray, longest: int) -> None:
+    ``missing`` has, for each item, how many of its words a text may lack.  Without that many of its heaviest
+    terms an item still scores ``least``, so no text that holds enough of it scores lower.
+    """
+
+    def __init__(self, ids: np.ndarray, terms: np.ndarray, weights: np.ndarray, longest: int, missing: dict[int, int]) -> None:
         self.stride = longest
         self.ids, items = np.unique(ids, return_inverse=True)
         self.terms, places = np.unique(terms.view(np.uint64), return_inverse=True)
@@ -59,9 +63,12 @@ class Index:
         order = np.argsort(items, kind="stable")
         cuts = np.cumsum(np.bincount(items))[:-1]
         self.items = list(zip(np.split(places[order], cuts), np.split(weights[order], cuts), strict=True))
+        self.least = np.array([own.sum() - np.sort(own)[::-1][:missing[int(i)]].sum() for i, (_, own) in zip(self.ids, self.items, strict=True)])
+        self.least -= 1e-5  # for rounding
+        self.block_least = np.minimum.reduceat(self.least, np.arange(0, len(self.ids), BLOCK_ITEMS))
 
-    def search(self, words: Words, least: float) -> dict[tuple[int, int], float]:
-        """Best score of every item in every text where a passage scores ``least`` or more.
+    def search(self, words: Words) -> dict[tuple[int, int], float]:
+        """Best score of every item in every text where a passage scores its ``least`` or more.
 
         Passages are two strides long and start at every stride, so each item fits in one whole.
         """
@@ -82,7 +89,7 @@ class Index:
         starts = np.flatnonzero(np.diff(passage, prepend=-1))
         sizes = np.diff(np.append(starts, len(term)))
         # A passage, then a block of items, is left out once its largest weights cannot reach the score.
-        hopeful = np.add.reduceat(self.top[term], starts) >= least
+        hopeful = np.add.reduceat(self.top[term], starts) >= self.least.min()
         term, passage = term[np.repeat(hopeful, sizes)], passage[starts[hopeful]]
         ends = np.cumsum(sizes[hopeful])
         starts = ends - sizes[hopeful]
@@ -91,13 +98,13 @@ class Index:
             first, last = starts[chunk], ends[min(chunk + 1_000, len(ends)) - 1]
             bounds = np.add.reduceat(self.tops[term[first:last]], starts[chunk:chunk + 1_000] - first, axis=0)
             present = np.zeros(len(self.terms), dtype=bool)
-            for row, block in zip(*np.nonzero(bounds >= least), strict=True):
+            for row, block in zip(*np.nonzero(bounds >= self.block_least), strict=True):
                 own = term[starts[chunk + row]:ends[chunk + row]]
                 present[own] = True
                 for i in range(block * BLOCK_ITEMS, min((block + 1) * BLOCK_ITEMS, len(self.items))):
                     score = self.items[i][1][present[self.items[i][0]]].sum()
                     key = int(texts[passage[chunk + row]]), i
-                    if score >= least and score > found.get(key, 0):
+                    if score >= self.least[i] and score > found.get(key, 0):
                         found[key] = float(score)
                 present[own] = False
         return found
@@ -113,7 +120,7 @@ def _parts(text: str, width: int) -> tuple[int, np.ndarray, int]:
     return width, shingles, min(max(question - width + 1, 1), len(shingles))
 
 
-def _search(shared, least: float, overlap: float):
+def _search(shared, overlap: float):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         indexes, parts = shared.value
         for rows in pieces(batches):
@@ -121,7 +128,7 @@ def _search(shared, least: float, overlap: float):
             windows: dict[tuple[int, int], np.ndarray] = {}
             out = defaultdict(list)
             for index in indexes:
-                for (text, item), score in index.search(words, least).items():
+                for (text, item), score in index.search(words).items():
                     width, shingles, question = parts[int(index.ids[item])]
                     if (text, width) not in windows:
                         own = words.hashes[words.first[text]:words.first[text + 1]]
@@ -140,15 +147,15 @@ def _search(shared, least: float, overlap: float):
     return search
 
 
-def leaked_items(documents: DataFrame, items: DataFrame, overlap: float = 0.8, least_score: float = 0.6,
-                 shingle_words: int = 5) -> DataFrame:
+def leaked_items(documents: DataFrame, items: DataFrame, overlap: float = 0.8, shingle_words: int = 5) -> DataFrame:
     """Benchmark items (``item_id, text``) that documents (``doc_id, text``) contain.
 
     Returns ``doc_id, item_id, score, question_overlap, answer_overlap``, one row a document and item, for items of
     which the document holds at least ``overlap`` of the word shingles, question and answer taken
     together; an item's last sentence counts as its answer.  An item shorter than a shingle must
-    occur whole.  ``score`` is the best BM25 score of a passage, as a share of what the item scores on itself;
-    passages below ``least_score`` are not looked at further.  A-Z count as a-z.  Null and blank texts, of documents
+    occur whole.  ``score`` is the best BM25 score of a passage, as a share of what the item scores on itself.
+    Passages are as long as two of the longest items; only those whose score shows that they lack too many words
+    of an item are not compared with it.  A-Z count as a-z.  Null and blank texts, of documents
     or items, match nothing.  Repeated document rows give repeated results; of items with one id the
     longest text counts.  Other columns are ignored.
 
@@ -165,11 +172,12 @@ def leaked_items(documents: DataFrame, items: DataFrame, overlap: float = 0.8, l
         own = F.pmod(F.xxhash64("item_id"), F.lit(passes)) == turn
         rows = postings.where(own).toPandas().sort_values(["item_id", "term"])
         parts = {r["item_id"]: _parts(r["text"], shingle_words) for r in items.where(own).toLocalIterator()}
+        missing = {i: int((1 - overlap) * len(shingles) + 1e-9) for i, (_, shingles, _) in parts.items()}
         group = rows["item_id"].rank(method="dense").astype(int) // INDEX_ITEMS
-        indexes = [Index(part["item_id"].to_numpy(), part["term"].to_numpy(), part["weight"].to_numpy(), int(part["length"].max()))
+        indexes = [Index(part["item_id"].to_numpy(), part["term"].to_numpy(), part["weight"].to_numpy(), int(part["length"].max()), missing)
                    for _, part in rows.groupby(group)]
         found.append(documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-            _search(spark.sparkContext.broadcast((indexes, parts)), least_score, overlap),
+            _search(spark.sparkContext.broadcast((indexes, parts)), overlap),
             "doc_id long, item_id long, score double, question_overlap double, answer_overlap double"))
     empty = spark.createDataFrame([], "doc_id long, item_id long, score double, question_overlap double, answer_overlap double")
     return reduce(DataFrame.unionByName, found) if found else empty

@@ -299,6 +299,16 @@ def test_leaked_items_are_found_in_long_documents(spark, documents, texts):
     assert {(r.doc_id, r.item_id) for r in found} == want
 
 
+def test_leaks_without_their_rarest_word_are_found(spark):
+    """Made-up items of common words with one rare word each, at the start, which the leaked copies lack."""
+    dice = random.Random(7)
+    words = ["".join(dice.choices("abcde", k=4)) for _ in range(40)]
+    items = [(i, " ".join([f"rare{i}", *dice.choices(words, k=30)])) for i in range(50)]
+    leaks = {i: f"{' '.join(dice.choices(words, k=60))} {text.split(' ', 1)[1]} {' '.join(dice.choices(words, k=60))}" for i, text in items}
+    found = leaked_items(_frame(spark, leaks), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(i, i) for i in leaks}
+
+
 def test_languages_are_told_apart_on_held_out_texts(spark):
     dice = random.Random(4)
     parts = {"aa": ["ka", "lo", "mi", "ne"], "bb": ["sch", "ung", "ver", "ß"], "cc": ["ção", "que", "lh", "os"]}
