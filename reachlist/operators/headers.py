@@ -57,19 +57,17 @@ LIST_RULES = (
     Rule("zip", ("zip",), r"^zip.+|^postal.+|.+[_ ]zip|.+[_ ]postal"),
 )
 
-# Key-column rules of suppression lists: fewer exact names, a wider last-name rule.  The
-# full-name rule runs ahead of the last-name rule so a full-name column is split, not taken
-# for a last name.
+# Key-column rules of suppression lists, which name their columns more freely.  Sanitized names hold no
+# spaces.  A column of full names counts as such before "…name" makes it one of last names, so it is split.
 SUPPRESSION_RULES = (
-    Rule("npi", ("npi", "npi_id"), r".+ npi .+|.+_npi_.+|^npi.+|.+ npi"),
-    Rule("me", ("me", "me_id", "meded"), r".+ me .+|.+_me_.+|^me .+|.+ me|^me_.+"),
-    Rule("fname", ("fname",), r"^first.+name|.+first.+name|.+fname|.+first|.+frst.+"),
-    Rule("full_name", ("fullname", "prescriber_name"), r"^full.+name|.+full.+name"),
-    Rule("lname", (), r"lname|^l.+name|.+last|.+lname|.+last.+name"),
+    Rule("npi", (), r"^npi|._npi_."),
+    Rule("me", ("me", "meded"), r"^me_.|._me_."),
+    Rule("fname", ("fname",), r".fname|^first.+name|.first|.frst."),
+    Rule("full_name", ("fullname", "prescriber_name"), r"full.+name"),
+    Rule("lname", (), r"lname|^l.+name|.last"),
     Rule("whatever", ("zip_4", "zip4")),
     Rule("_group", ("group",)),
-    Rule("zip", ("zip", "postal"),
-         r"^zip.+|^postal.+|.+_zip|.+ zip|.+_postal|.+ postal"),
+    Rule("zip", (), r"^(zip|postal)|._(zip|postal)"),
 )
 
 # Agency-layout aliases applied on top of the key renaming.

@@ -130,3 +130,38 @@ def test_audits_hand_cases(spark):
     assert health == {1: (3, True, False, False), 3: (2, True, True, True)}
     padded = ensure_columns(spark.createDataFrame([Row(npi="1")]), ["npi", "zip"])
     assert padded.columns == ["npi", "zip"] and padded.first().zip is None
+
+
+def test_suppression_headers_are_recognised(spark):
+    want = {"NPI": "npi", "npi#": "npi", "the npi number": "npi", "our npi": "our_npi", "ME": "me", "me id": "me", "MEDED": "me", "a me b": "me",
+            "menu": "menu", "some me": "some_me", "fname": "fname", "cl_fname": "fname", "First Name": "fname", "firstname": "firstname",
+            "is first": "fname", "hcp frst nm": "fname", "first": "first", "Full Name": "full_name", "hcp full name": "full_name",
+            "Prescriber Name": "full_name", "lname": "lname", "Last Name": "lname", "Legal name": "lname", "hcp last": "lname", "last": "last",
+            "zip+4": "whatever", "Group": "_group", "ZIP": "zip", "Postal Code": "zip", "home-zip": "zip", "unzip": "unzip", "2nd": "_2nd"}
+    table = spark.createDataFrame([(i, 0, h) for i, h in enumerate(want)], "file_id long, position int, header string")
+    got = {r.file_id: r.name for r in hd.suppression_headers(table).collect()}
+    assert [got[i] for i in range(len(want))] == list(want.values())
+
+
+def test_required_columns_and_agency_fields_of_every_file(spark, sf001):
+    names, loose = {}, {}
+    headers = spark.read.parquet(f"{sf001}/list_headers.parquet")
+    for r in hd.agency_headers(headers).collect():
+        names.setdefault(r.file_id, set()).add(r.name.lower())
+    columns = ("npi", "me", "fname", "lname", "zip", "address1", "city", "state_code", "clientid", "segment1")
+    assert {tuple(r) for r in q.ensure_columns(spark, sf001).collect()} == {(i, c, c in own) for i, own in names.items() for c in columns}
+    campaigns = {r.campaign_id: r.project for r in spark.read.parquet(f"{sf001}/campaigns.parquet").collect()}
+    files = {r.file_id: r.campaign_id for r in spark.read.parquet(f"{sf001}/list_files.parquet").where("kind = 'list'").collect()}
+    segments = {"segment1", "segment2", "segment3"}
+    for i in files:
+        own = names.get(i, set())
+        loose[i] = any("segment" in n for n in own - segments)
+    found = q.audit_agency_layout(spark, sf001).collect()
+    assert {r.file_id for r in found} == set(files) and len(found) == len({(r.file_id, r.field) for r in found})
+
+    def status(i, field):
+        return "found" if field in names.get(i, set()) else "possible" if field in segments and loose[i] else "missing"
+    for r in found:
+        assert r.status == status(r.file_id, r.field)
+        agency = any(word in (campaigns[r.campaign_id] or "") for word in ("CMI", "Compas"))
+        assert r.blocks_job == (agency and any(status(r.file_id, s) == "possible" for s in segments))

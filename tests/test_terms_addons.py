@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 
 import pytest
@@ -14,6 +14,7 @@ from reachlist.functions.terms import split_terms
 from reachlist.operators.addons import lookup_counts
 from reachlist.operators.terms import request_specialties, specialty_lists
 from reachlist.plans import addons as q
+from reachlist.plans import matching
 from tests.conftest import assert_same, sf_dir
 
 CASES = [
@@ -129,17 +130,28 @@ def test_specialty_addon_equals_brute_force(spark, folder):
     assert got == _brute_specialty_addon(d)
 
 
-def test_behavior_addon_rules(spark, sf001):
-    from pyspark.sql import functions as F
-    got = q.behavior_addon(spark, sf001)
-    counts = q.lookup_counts(spark, sf001)
-    # Every member kept has at least the request's minimum of counted lookups.
-    reqs = spark.read.parquet(f"{sf001}/addon_requests.parquet").select(
-        "addon_id", F.coalesce("min_lookups", F.lit(1)).alias("min_n"))
-    joined = got.select("addon_id", "userid").join(counts, ["addon_id", "userid"]).join(reqs, "addon_id")
-    assert joined.where("n_lookups < min_n").count() == 0
-    assert joined.count() == got.count()
-    assert got.groupBy("addon_id", "userid").count().where("count > 1").count() == 0
+@pytest.mark.parametrize("folder", ["sf0.1", "odd"])
+def test_behavior_addon_equals_a_recount(spark, folder):
+    d = sf_dir(folder)
+    read = {n: spark.read.parquet(f"{d}/{n}.parquet").collect() for n in ("addon_requests", "members", "list_files", "list_rows")}
+    counts = {(r.addon_id, r.userid): r.n_lookups for r in q.lookup_counts(spark, d).collect()}
+    lists = defaultdict(set)
+    for r in q.explode_specialties(spark, d).collect():
+        lists[r.addon_id].add(r.specialty)
+    campaign = {f.file_id: f.campaign_id for f in read["list_files"] if f.kind == "list"}
+    of_row = {r.row_id: campaign.get(r.file_id) for r in read["list_rows"]}
+    on_list = {(of_row[r.row_id], r.userid) for r in matching.match_standard(spark, d).collect()}
+    in_sda = {(r.campaign_id, r.userid) for r in q.specialty_addon(spark, d).collect()}
+    want = set()
+    for r in read["addon_requests"]:
+        occupations = {o.strip() for o in (r.occupations or "").split(", ")}
+        for m in read["members"] if r.kind == "BDA" else ():
+            n, key = counts.get((r.addon_id, m.userid), 0), (r.campaign_id, m.userid)
+            if (n >= (1 if r.min_lookups is None else r.min_lookups) and n and m.occupation in occupations and key not in on_list
+                    and (not (r.specialties or "").strip() or m.specialty in lists[r.addon_id]) and not (r.dedupe and key in in_sda)):
+                want.add((r.addon_id, m.userid, n))
+    got = [tuple(r) for r in q.behavior_addon(spark, d).collect()]
+    assert set(got) == want and (folder == "odd" or len(want) > 10)
 
 
 def test_addon_summary_equals_set_union(spark, sf001):
