@@ -6,10 +6,19 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def apart(*keys: str) -> Column:
+    """One more column to group by where the groups are joined back on ``keys``.
+
+    The groups are then dealt otherwise than the join needs, so it has an exchange of its own on either side, and
+    adaptive execution can split a key that very many rows share.
+    """
+    return F.xxhash64(*keys, F.lit("apart")).alias("_apart")
+
+
 def deal(members: DataFrame, group: str, member: str, weight: str, limit: int) -> DataFrame:
     """Rows of ``members`` with ``cell, block, task``: what to compare together, and where.
 
@@ -17,7 +26,7 @@ def deal(members: DataFrame, group: str, member: str, weight: str, limit: int) -
     of blocks is a cell of its own, so every pair of members meets in exactly one cell:
     the one of both their blocks.  ``task`` gathers cells up to about the limit.
     """
-    sizes = members.groupBy(group).agg(F.sum(weight).alias("_weight"), F.count("*").alias("_n"))
+    sizes = members.groupBy(group, apart(group)).agg(F.sum(weight).alias("_weight"), F.count("*").alias("_n"))
     sizes = sizes.where("_n > 1").select(group, F.ceil(F.col("_weight") / limit).cast("int").alias("_blocks"), "_weight")
     total = sizes.agg(F.sum(F.col("_weight") * F.greatest("_blocks", F.lit(1)))).first()[0] or 0
     tasks = max(1, math.ceil(total / limit))

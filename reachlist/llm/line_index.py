@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reachlist.llm.cuckoo import CuckooFilter
+from reachlist.llm.cells import apart
 from reachlist.llm.text_arrays import pieces
 from reachlist.session import materialize
 
@@ -106,7 +107,8 @@ class LineIndex:
         keys = touched.select("shard", "key").distinct()
 
         def repeated(rows: DataFrame) -> DataFrame:
-            return rows.join(keys, ["shard", "key"], "left_semi").groupBy("shard", "key").count().where("count > 1").drop("count")
+            # Counted first: a line of very many documents is one row when it meets the keys.
+            return rows.groupBy("shard", "key").count().where("count > 1").drop("count").join(keys, ["shard", "key"], "left_semi")
 
         before, after = repeated(self.references), repeated(references)
         changes = after.join(before, ["shard", "key"], "left_anti").withColumn("added", F.lit(True)).union(
@@ -135,12 +137,13 @@ class LineIndex:
         """
         # A line that very many documents share fills its shard; such a shard is probed in several groups.
         groups = self.references.groupBy("shard").count().select("shard", F.ceil(F.col("count") / GROUP_KEYS).cast("int").alias("groups"))
+        groups = F.broadcast(groups)  # one row for 32 MB of text
         dealt = self.references.join(groups, "shard").withColumn("part", F.pmod(F.xxhash64("doc_id"), "groups"))
         filters = self.filters.join(groups, "shard").withColumn("part", F.explode(F.expr("sequence(0L, groups - 1L)")))
         maybe = dealt.drop("groups").groupBy("shard", "part").cogroup(filters.drop("groups").groupBy("shard", "part")).applyInArrow(
             _probe, "key binary, doc_id long")
         maybe = materialize(maybe)
-        counts = maybe.groupBy("key").agg(F.count("*").alias("n"), F.min("doc_id").alias("first")).where("n > 1")
+        counts = maybe.groupBy("key", apart("key")).agg(F.count("*").alias("n"), F.min("doc_id").alias("first")).where("n > 1")
         drops = maybe.join(counts, "key").where("doc_id != first").groupBy("doc_id").agg(F.collect_list("key").alias("keys"))
         return documents.select(F.col("doc_id").cast("long"), "text").join(drops, "doc_id", "left").mapInArrow(
             _cut(self.least), "doc_id long, n_lines long, n_dropped long, kept string")

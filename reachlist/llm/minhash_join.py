@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reachlist.llm.cells import deal, runs
+from reachlist.llm.cells import apart, deal, runs
 from reachlist.llm.components import components
 from reachlist.llm.text_arrays import Words, mixed, pieces
 from reachlist.session import materialize
@@ -153,7 +153,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     filled = signed.where("n_shingles > 0")
     classes = filled.groupBy("n_shingles", "fingerprint", "signature").agg(F.min("doc_id").alias("doc_id"))
     keys = classes.mapInArrow(_keys, "doc_id long, key long")
-    hubs = keys.groupBy("key").agg(F.min("doc_id").alias("hub"), F.count("*").alias("n")).where("n > 1")
+    hubs = keys.groupBy("key", apart("key")).agg(F.min("doc_id").alias("hub"), F.count("*").alias("n")).where("n > 1")
     members = materialize(keys.join(hubs, "key").select("hub", "doc_id").distinct())
     wanted = members.select("doc_id").distinct()
     sets = texts.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]).mapInArrow(

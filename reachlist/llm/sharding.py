@@ -7,6 +7,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reachlist.llm.cells import apart
 from reachlist.session import materialize
 
 ROWS_A_BUCKET = 100_000
@@ -119,13 +120,14 @@ def shard_documents(documents: DataFrame, shards: int = 16, rounds: int = 3) ->
         F.when(text.isNotNull(), F.xxhash64(text)).alias("print"),
         F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int").alias("shard")))
     same = ["print", "text_crc32", "size"]
-    groups = base.where("print is not null").groupBy(same).agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    groups = base.where("print is not null").groupBy(*same, apart(*same)).agg(F.count("*").alias("n")).where("n > 1").drop("n")
     linked = materialize(base.join(groups, same, "left_semi"))
     alone = base.join(groups, same, "left_anti")
     total = base.count()
     for turn in range(rounds):
         tally = linked.groupBy(*same, "shard").count()
-        wish = tally.groupBy(same).agg(F.max_by("shard", F.struct("count", F.xxhash64("print", "shard"))).alias("wish"))
+        wish = tally.groupBy(*same, apart(*same)).agg(
+            F.max_by("shard", F.struct("count", F.xxhash64("print", "shard"))).alias("wish")).drop("_apart")
         wishing = materialize(linked.join(wish, same))
         held = {(r["shard"], r["wish"]): r["count"] for r in wishing.groupBy("shard", "wish").count().collect()}
         counts = [sum(n for (here, _), n in held.items() if here == s) for s in range(shards)]

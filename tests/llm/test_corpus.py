@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from reachlist.llm import places, repeated_passages, repeated_strings
+from reachlist.llm.cells import deal
 from reachlist.llm.components import components
 from reachlist.llm.cuckoo import CuckooFilter
 from reachlist.llm.decontamination import leaked_items
@@ -396,6 +397,23 @@ def test_revisits_take_the_latest_earlier_response(spark):
     assert [r[0] for r in urls.collect()] == ["https://b.example/", "b/c"]
 
 
+def test_a_hot_group_is_split_where_its_size_is_joined_back(spark):
+    members = spark.range(60_000).selectExpr("if(id % 10 < 8, 7, id) as hub", "id as doc_id", "1 as one").repartition(16)
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2"}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        dealt = deal(members, "hub", "doc_id", "one", 100_000)
+        assert len(dealt.collect()) == 48_000
+        assert "skew=true" in dealt._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+
+
 def test_empty_tables_give_empty_results(spark):
     empty = spark.createDataFrame([], SCHEMA)
     items = spark.createDataFrame([], "item_id long, text string")
