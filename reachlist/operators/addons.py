@@ -79,7 +79,7 @@ def lookup_windows(criteria: DataFrame) -> LookupWindows:
     stats = pieces.agg(F.count("*").alias("n"), F.min("start").cast("string").alias("first"), F.max("end").cast("string").alias("last"),
                        F.array_union(*[F.collect_set(day) for day in uneven]).alias("days"), F.max("whole").alias("whole")).first()
     small = stats["n"] <= BROADCAST_MAX_ROWS
-    drugs = criteria.select("drug_key").distinct()
+    drugs = criteria.select("drug_key")
     return LookupWindows(F.broadcast(pieces) if small else pieces, F.broadcast(drugs) if small else drugs,
                          stats["first"], stats["last"], stats["days"], bool(stats["whole"]))
 

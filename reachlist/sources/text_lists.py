@@ -32,6 +32,11 @@ def count_char(line: Column, ch: str) -> Column:
     return F.length(line) - F.length(F.replace(line, F.lit(ch), F.lit("")))
 
 
+def clear_delimiter(pipes: str, tabs: str) -> Column:
+    """The more frequent delimiter, ``|`` or ``tab``; ``unknown`` when both are as frequent."""
+    return (F.when(F.col(pipes) > F.col(tabs), "|").when(F.col(tabs) > F.col(pipes), "tab").otherwise("unknown"))
+
+
 def sniff_delimiter(list_files: DataFrame, list_lines: DataFrame) -> DataFrame:
     """``file_id, pipes, tabs, delimiter`` (``|``, ``tab`` or ``unknown``) per text file with lines."""
     txt = list_files.where(is_text_file(F.col("file_name"))).select("file_id")
@@ -39,9 +44,7 @@ def sniff_delimiter(list_files: DataFrame, list_lines: DataFrame) -> DataFrame:
               .groupBy("file_id")
               .agg(F.sum(count_char(F.col("line"), PIPE)).cast("bigint").alias("pipes"),
                    F.sum(count_char(F.col("line"), TAB)).cast("bigint").alias("tabs")))
-    delim = (F.when(F.col("pipes") > F.col("tabs"), "|")
-             .when(F.col("tabs") > F.col("pipes"), "tab").otherwise("unknown"))
-    return counts.select("file_id", "pipes", "tabs", delim.alias("delimiter"))
+    return counts.select("file_id", "pipes", "tabs", clear_delimiter("pipes", "tabs").alias("delimiter"))
 
 
 # A field in quotes, where two quotes stand for one, with whatever follows it up to the delimiter.
@@ -87,6 +90,11 @@ def parse_text_lines(list_files: DataFrame, list_lines: DataFrame, kinds=("list"
     unclear = sniffed.where(F.col("delimiter") == "unknown")
     parsed = lines.join(clear, "file_id").select(
         "file_id", "line_no", "line", split_fields(F.col("line"), F.col("delimiter")).alias("fields"))
+    return by_header(parsed, unclear)
+
+
+def by_header(parsed: DataFrame, unclear: DataFrame) -> TextListParse:
+    """Sort lines ``(file_id, line_no, line, fields)`` by whether they fit their file's header, its line 0."""
     headers = (parsed.where(F.col("line_no") == 0)
                .select("file_id", F.transform("fields", lambda h: sanitize(h)).alias("header")))
     data = parsed.where(F.col("line_no") != 0).join(headers, "file_id")
