@@ -17,6 +17,7 @@ PIECE_BYTES = 2 << 20
 #: Hashes are polynomials modulo this prime.  Modulo a power of two, long patterned texts would collide.
 _PRIME = (1 << 61) - 1
 _BASE = 0x1E3779B97F4A7C15
+_STRETCH = 1 << 15
 _POWERS: dict[int, np.ndarray] = {}
 
 
@@ -44,6 +45,17 @@ def _residue(values: np.ndarray) -> np.ndarray:
 
 
 def _times(a: np.ndarray, b: np.ndarray | np.uint64) -> np.ndarray:
+    """Products of residues, a stretch at a time, so that what lies between stays small."""
+    if len(a) <= _STRETCH:
+        return _product(a, b)
+    out = np.empty(len(a), dtype=np.uint64)
+    for start in range(0, len(a), _STRETCH):
+        part = slice(start, start + _STRETCH)
+        out[part] = _product(a[part], b[part] if np.ndim(b) else b)
+    return out
+
+
+def _product(a: np.ndarray, b: np.ndarray | np.uint64) -> np.ndarray:
     """Products of residues, from halves of 31 bits."""
     half, mask = np.uint64(31), np.uint64((1 << 31) - 1)
     a1, a0, b1, b0 = a >> half, a & mask, b >> half, b & mask
