@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from reachlist.functions.terms import split_terms
 from reachlist.operators.joins import BROADCAST_MAX_ROWS, broadcast_if_small
 from reachlist.operators.terms import DEFAULT_PERIOD_DAYS, request_criteria
+from reachlist.session import materialize
 
 
 def drug_key(c) -> F.Column:
@@ -71,7 +72,8 @@ class LookupWindows(NamedTuple):
 
 
 def lookup_windows(criteria: DataFrame) -> LookupWindows:
-    """Prepare :func:`lookup_criteria` for :func:`count_lookups`."""
+    """Prepare :func:`lookup_criteria` for :func:`count_lookups`; the small criteria are computed once."""
+    criteria = materialize(criteria)
     pieces = (criteria.withColumn("from", _block(F.col("start"))).withColumn("to", _block(F.col("end")))
               .withColumn("block", F.explode(F.sequence("from", "to")))
               .withColumn("whole", (F.col("block") > F.col("from")) & (F.col("block") < F.col("to"))).drop("from", "to"))
