@@ -26,3 +26,9 @@ def split_occupations(c: Column | str) -> Column:
 def is_blank(c: Column | str) -> Column:
     c = F.col(c) if isinstance(c, str) else c
     return c.isNull() | (F.trim(c) == "")
+
+
+def closeness(a: Column, b: Column) -> Column:
+    """How alike two texts are, from 0 to 100: the share of the longer one that no edit touches, rounded down."""
+    longer = F.greatest(F.length(a), F.length(b))
+    return F.floor(F.lit(100) * (longer - F.levenshtein(a, b)) / longer).cast("int")

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reachlist.functions.terms import split_terms
@@ -202,6 +202,17 @@ def behavior_addon(requests: DataFrame, campaigns: DataFrame, lookups: DataFrame
     return kept.select("addon_id", "userid", "n_lookups")
 
 
+def sizes_by_threshold(counted: DataFrame) -> DataFrame:
+    """``addon_id, min_lookups, members``: an add-on's size at every number of lookups that a member has.
+
+    ``counted`` has ``addon_id, userid, n_lookups``.  It is first added up per number of lookups, so the
+    running total from the highest number down goes over few rows, however many members an add-on has.
+    """
+    sizes = counted.groupBy("addon_id", F.col("n_lookups").alias("min_lookups")).agg(F.count("*").alias("n"))
+    down = Window.partitionBy("addon_id").orderBy(F.desc("min_lookups"))
+    return sizes.select("addon_id", "min_lookups", F.sum("n").over(down).alias("members"))
+
+
 def eligible_members(eligibility: DataFrame, members: DataFrame) -> DataFrame:
     """``userid, product, earliest_grant``: distinct grants of known members, product normalised."""
     grants = eligibility.select("userid", F.lower(F.trim("product")).alias("product"), "granted_at")

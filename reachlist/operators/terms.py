@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reachlist.functions.terms import LIST_SEPARATOR, is_blank, split_occupations, split_terms
+from reachlist.functions.terms import LIST_SEPARATOR, closeness, is_blank, split_occupations, split_terms
 from reachlist.operators.joins import broadcast_if_small
 
 DEFAULT_PERIOD_DAYS = 31
@@ -105,9 +105,7 @@ def suggest_terms(unknown: DataFrame, drug_vocab: DataFrame, k: int = 2) -> Data
     term = F.lower("term")
 
     def scored(v):
-        longer = F.greatest(F.length(term), F.length(v))
-        edits = F.levenshtein(term, F.lower(v))
-        score = F.floor(F.lit(100) * (longer - edits) / longer).cast("int")
+        score = closeness(term, F.lower(v))
         return F.struct((-score).alias("neg"), v.alias("suggestion"), score.alias("score"))
 
     def best(scores):

@@ -25,6 +25,11 @@ def modes_using(tier: int) -> list[str]:
     return [m for m, ts in MODE_TIERS.items() if tier in ts]
 
 
+def tier_uses() -> dict[int, str]:
+    """Per tier the SQL condition, on ``match_mode``, under which a list row uses it."""
+    return {t: "match_mode IN ({})".format(", ".join(f"'{m}'" for m in modes_using(t))) for t in ALL_TIERS}
+
+
 def campaign_list_rows(campaigns: DataFrame, list_files: DataFrame, list_rows: DataFrame,
                        carry: Sequence[str] = ()) -> DataFrame:
     """List rows of files of kind ``list`` whose campaign has a match mode other than None."""
@@ -53,8 +58,7 @@ def matched_rows(campaigns: DataFrame, list_files: DataFrame, list_rows: DataFra
     rows = campaign_list_rows(campaigns, list_files, list_rows, carry)
     payload = ("campaign_id", "match_mode", *carry)
     keyed = list_keys(rows, *payload)
-    uses = {t: "match_mode IN ({})".format(", ".join(f"'{m}'" for m in modes_using(t))) for t in ALL_TIERS}
-    cands = tier_candidates(keyed, member_keys(members), ALL_TIERS, left_carry=payload, uses=uses)
+    cands = tier_candidates(keyed, member_keys(members), ALL_TIERS, left_carry=payload, uses=tier_uses())
     # Payload columns are the same on every candidate of a row.
     aggs = tier_aggregates(ALL_TIERS) + [F.min(c).alias(c) for c in payload]
     summary = cands.groupBy("row_id").agg(*aggs)
@@ -73,14 +77,18 @@ def matched_audience(campaigns: DataFrame, list_files: DataFrame, list_rows: Dat
             .select("campaign_id", "userid", "r.row_id", *[f"r.{c}" for c in carry]))
 
 
+def cleaned_keys(rows: DataFrame, *carry: str | Column) -> DataFrame:
+    """Match keys of suppression records, cleaned for comparison, after the columns ``carry``."""
+    return rows.select(
+        *carry, match_id("npi").alias("k_npi"), match_id("me").alias("k_me"),
+        match_name("first_name").alias("k_fname"), match_name("last_name").alias("k_lname"),
+        match_zip("zip").alias("k_zip"))
+
+
 def suppression_keys(list_files: DataFrame, suppression_rows: DataFrame) -> DataFrame:
     """Cleaned keys of the rows of every campaign's suppression files."""
     files = list_files.where(F.col("kind") == "suppression").select("file_id", "campaign_id")
-    return suppression_rows.join(files, "file_id").select(
-        F.col("row_id").alias("supp_row_id"), "campaign_id",
-        match_id("npi").alias("k_npi"), match_id("me").alias("k_me"),
-        match_name("first_name").alias("k_fname"), match_name("last_name").alias("k_lname"),
-        match_zip("zip").alias("k_zip"))
+    return cleaned_keys(suppression_rows.join(files, "file_id"), F.col("row_id").alias("supp_row_id"), "campaign_id")
 
 
 def suppressed_members(list_files: DataFrame, suppression_rows: DataFrame, members: DataFrame,

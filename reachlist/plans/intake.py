@@ -13,7 +13,7 @@ from reachlist.operators import layouts as ly
 from reachlist.operators import terms as tm
 from reachlist.session import materialize, work_dir
 from reachlist.sources import sinks
-from reachlist.sources.csv_lists import parse_csv_lists
+from reachlist.sources.csv_lists import delivered_headers, parse_csv_lists
 from reachlist.sources.text_lists import is_text_file, parse_text_lines
 from reachlist.tables import Tables, load_tables
 
@@ -39,6 +39,12 @@ def read_csv_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse.cells
 
 
+def read_list_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Header names of every delivered text and comma-separated file, read from the files themselves."""
+    t = load_tables(spark, data_dir)
+    return delivered_headers(t.list_files, t.list_lines, t.csv_files)
+
+
 def _landed_records(t: Tables, files: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Records of the list files, those of the wrong width, and the ids of the readable files."""
     text = parse_text_lines(files, t.list_lines)

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reachlist.operators.headers import dedupe_headers
+from reachlist.sources.text_lists import PIPE, TAB, count_char, is_text_file
 
 _QUOTED = r'"((?:[^"]++|"")*+)"?+'
 
@@ -27,9 +28,19 @@ def _field(sep: str) -> str:
     return rf'(?:"(?:[^"]++|"")*+"?+)?+(?:[^{re.escape(sep)}\r\n]++|\r(?!\n))*+'
 
 
+def _record(sep: str) -> str:
+    return rf"(?!\r?\n|\z){_field(sep)}(?:{re.escape(sep)}{_field(sep)})*+"
+
+
 def split_text(text: Column, sep: str = ",") -> Column:
     """The records of a whole text, as they are."""
-    return F.regexp_extract_all(text, F.lit(rf"(?!\r?\n|\z){_field(sep)}(?:{re.escape(sep)}{_field(sep)})*+"), F.lit(0))
+    return F.regexp_extract_all(text, F.lit(_record(sep)), F.lit(0))
+
+
+def header_fields(text: Column, sep: str = ",") -> Column:
+    """The fields of a text's first record, read no further; NULL when it has no record."""
+    record = F.regexp_extract(F.regexp_replace(text, "\\A\ufeff", ""), _record(sep), 0)
+    return F.when(record != "", split_record(record, sep))
 
 
 def split_record(record: Column, sep: str = ",") -> Column:
@@ -74,3 +85,24 @@ def parse_csv_lists(csv_files: DataFrame) -> CsvListParse:
     quarantine = data.where(~fits).select("file_id", "record_no", "record", F.size("fields").alias("n_fields"),
                                           F.size("header").alias("n_expected"))
     return CsvListParse(records, cells, quarantine, headers)
+
+
+def delivered_headers(list_files: DataFrame, list_lines: DataFrame, csv_files: DataFrame) -> DataFrame:
+    """``file_id, position, header``: the header row of every list and suppression file, names as delivered.
+
+    ``.txt`` files are read from their raw lines: line 0 is the header, split at the more frequent of pipe
+    and tab over the whole file, or at commas when neither leads.  ``.csv`` files are read from their whole
+    text.  Other files, and those without a header, give no rows.
+    """
+    files = list_files.where(F.col("kind").isin("list", "suppression")).select("file_id", "file_name")
+    text = (list_lines.join(files.where(is_text_file(F.col("file_name"))), "file_id", "left_semi")
+            .groupBy("file_id").agg(
+                F.sum(count_char(F.col("line"), PIPE)).alias("pipes"), F.sum(count_char(F.col("line"), TAB)).alias("tabs"),
+                F.min(F.when(F.col("line_no") == 0, F.col("line"))).alias("line")))
+    line = F.col("line")
+    from_text = text.select("file_id", F.when(F.col("pipes") > F.col("tabs"), header_fields(line, PIPE))
+                            .when(F.col("tabs") > F.col("pipes"), header_fields(line, TAB))
+                            .otherwise(header_fields(line)).alias("fields"))
+    from_csv = (csv_files.join(files.where(F.lower("file_name").endswith(".csv")), "file_id", "left_semi")
+                .select("file_id", header_fields(F.col("content")).alias("fields")))
+    return from_text.unionByName(from_csv).select("file_id", F.posexplode("fields").alias("position", "header"))
