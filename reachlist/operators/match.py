@@ -17,7 +17,8 @@ are NULL and produce no key, so they never match each other.
 The fuzzy 3PT variant allows one edit in the last name without comparing every pair of a
 ZIP and first-name block: each distinct last name is expanded into its one-deletion variants
 and names join on (ZIP, first name, variant).  Two names within one edit always share a
-variant, so the candidates are exact after a final ``levenshtein`` check.
+variant, so the candidates are exact after a final ``levenshtein`` check.  For more edits, names
+are cut into segments, one of which is always left whole.
 """
 
 from __future__ import annotations
@@ -148,12 +149,36 @@ def _deletion_variants(c: str) -> Column:
     )
 
 
+def _segments(c: str, edits: int) -> Column:
+    # The name cut into one more even segment than edits, each with the name's length and its place.
+    n = f"length({c})"
+    return F.expr(f"""transform(sequence(0, {edits}), i -> concat_ws(':', {n}, i, substr(
+        {c}, int(i * {n} div {edits + 1}) + 1, int((i + 1) * {n} div {edits + 1}) - int(i * {n} div {edits + 1}))))""")
+
+
+def _segment_probes(c: str, edits: int) -> Column:
+    """The segments that a name within ``edits`` edits of ``c`` may share with it, as :func:`_segments` writes them.
+
+    With fewer edits than segments, some segment ``i`` is free of edits, has ``i`` of them before it and the
+    others after it.  That bounds how far it can have moved, from either end, for every length of the other name.
+    """
+    own, parts = f"length({c})", edits + 1
+    moved = f"sequence(greatest(-i, {own} - n - {edits} + i), least(i, {own} - n + {edits} - i))"
+    places = f"""transform({moved}, d -> struct(
+        int(i * n div {parts}) + d AS at, int((i + 1) * n div {parts}) - int(i * n div {parts}) AS size))"""
+    inside = f"filter({places}, p -> p.at >= 0 AND p.at + p.size <= {own})"
+    probes = f"transform({inside}, p -> concat_ws(':', n, i, substr({c}, p.at + 1, p.size)))"
+    by_length = f"flatten(transform(sequence(0, {edits}), i -> {probes}))"
+    return F.expr(f"""array_distinct(flatten(transform(
+        sequence(greatest(1, {own} - {edits}), {own} + {edits}), n -> {by_length})))""")
+
+
 def fuzzy_name_zip_candidates(left: DataFrame, members: DataFrame, max_edits: int = 1,
                               left_id: str = "row_id") -> DataFrame:
     """3PT candidates with equal ZIP and first name and last names within ``max_edits`` edits.
 
-    ``max_edits`` 0 is the exact 3PT join; 1 uses one-deletion variants as the join key.  Names,
-    not rows, are paired: the list side is its distinct (ZIP, first, last) names and the member
+    ``max_edits`` 0 is the exact 3PT join, 1 joins on one-deletion variants and more on shared segments,
+    of which names within that many edits always have one.  Names, not rows, are paired: the list side is its distinct (ZIP, first, last) names and the member
     side one row per name with its least id and member count, so repeated rows and members who
     share a name never multiply.  Each list name's close member names are summed into one
     candidate row, joined back to the list rows that carry it.  Columns as
@@ -161,16 +186,18 @@ def fuzzy_name_zip_candidates(left: DataFrame, members: DataFrame, max_edits: in
     """
     if max_edits <= 0:
         return tier_candidates(left, members, (NAME_ZIP,), left_id)
-    if max_edits > 1:
-        raise ValueError("only up to one edit in the last name is supported")
+    if max_edits == 1:
+        probes, index = _deletion_variants("l_lname"), _deletion_variants("m_lname")
+    else:
+        probes, index = _segment_probes("l_lname", max_edits), _segments("m_lname", max_edits)
     keys = ("k_zip", "k_fname")
     cond = F.col("k_zip").isNotNull() & F.col("k_fname").isNotNull() & F.col("k_lname").isNotNull()
     rows = left.where(cond).select(left_id, *keys, "k_lname")
     list_names = (rows.select(*keys, F.col("k_lname").alias("l_lname")).distinct()
-                  .select("*", F.explode(_deletion_variants("l_lname")).alias("variant")))
+                  .select("*", F.explode(probes).alias("variant")))
     member_names = (members.where(cond).groupBy(*keys, F.col("k_lname").alias("m_lname"))
                     .agg(F.min("userid").alias("m_userid"), F.count("*").alias("m_n"))
-                    .select("*", F.explode(_deletion_variants("m_lname")).alias("variant")))
+                    .select("*", F.explode(index).alias("variant")))
     pairs = list_names.join(member_names, [*keys, "variant"])
     close = (pairs.where(F.levenshtein("l_lname", "m_lname", max_edits) >= 0)
              .select(*keys, "l_lname", "m_lname", "m_userid", "m_n").distinct())
@@ -238,7 +265,7 @@ def match_me(list_rows: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def match_name_zip(list_rows: DataFrame, members: DataFrame, max_edits: int = 0) -> DataFrame:
-    """3PT: match by first name, last name and ZIP; ``max_edits=1`` allows one edit in the last name."""
+    """3PT: match by first name, last name and ZIP; ``max_edits`` allows that many edits in the last name."""
     cands = fuzzy_name_zip_candidates(list_keys(list_rows), member_keys(members), max_edits)
     return best_match(cands, (NAME_ZIP,))
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import Row
 
@@ -87,6 +89,21 @@ def test_fuzzy_equals_brute_force(spark, folder):
         sorted(map(tuple, brute.collect()))
 
 
+@pytest.mark.parametrize("edits", [2, 3, 5])
+def test_more_edits_equal_brute_force(spark, edits):
+    """Random made-up names of few letters, short and long, so that edits fall anywhere."""
+    from pyspark.sql import functions as F
+    rng = random.Random(edits)
+    names = ["".join(rng.choices("ABÉ", k=rng.randint(1, 14))) for _ in range(400)]
+    rows = spark.createDataFrame(list(enumerate(names[:200])), "row_id long, k_lname string")
+    members = spark.createDataFrame(list(enumerate(names[200:])), "userid long, k_lname string")
+    rows, members = (df.withColumns({"k_zip": F.lit("01234"), "k_fname": F.lit("ANN")}) for df in (rows, members))
+    got = m.fuzzy_name_zip_candidates(rows, members, edits).select("row_id", "userid", "n_cand")
+    near = rows.alias("l").join(members.alias("r"), F.levenshtein("l.k_lname", "r.k_lname") <= edits)
+    want = near.groupBy("row_id").agg(F.min("userid"), F.count("*"))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
 def test_exact_rows_subset_of_standard(spark, sf001):
     exact = {r.row_id for r in q.match_npi_me(spark, sf001).collect()}
     standard = {r.row_id for r in q.match_standard(spark, sf001).collect()}
