@@ -6,10 +6,12 @@ import csv
 import os
 import tempfile
 import time
+import tracemalloc
+import zipfile
 
 import pytest
 
-from reachlist.sources import files
+from reachlist.sources import files, workbooks
 
 
 def _write(folder, name, text):
@@ -73,3 +75,39 @@ def test_quoted_line_breaks_stay_in_their_field(spark, name, sep, end):
     got = files.read_delimited(spark, path, sep, recognise=False)
     assert [tuple(r) for r in got.collect()] == want[1:-1]
     assert [r.record for r in files.read_delimited(spark, path, sep, quarantine=True).collect()] == ["4"]
+
+
+def _workbook(path, sheet_rows):
+    """Write a workbook of one sheet with the given XML rows, made up for these tests."""
+    main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as z:
+        z.writestr("xl/workbook.xml", f'<workbook {main}><sheets><sheet name="List" sheetId="1"/></sheets></workbook>')
+        z.writestr("xl/sharedStrings.xml", f"<sst {main}><si><t>npi</t></si><si><r><t>ti</t></r><r><t>er</t></r></si></sst>")
+        with z.open("xl/worksheets/sheet1.xml", "w") as part:
+            part.write(f"<worksheet {main}><sheetData>".encode())
+            for row in sheet_rows:
+                part.write(row.encode())
+            part.write(b"</sheetData></worksheet>")
+
+
+def test_workbook_cells_of_every_kind(spark, tmp_path):
+    path = str(tmp_path / "kinds.xlsx")
+    _workbook(path, ['<row r="1"><c r="A1" t="s"><v>0</v></c><c r="C1" t="s"><v>1</v></c></row>',
+                     '<row r="2"><c r="A2"><v>12</v></c><c r="B2"/><c r="C2" t="b"><v>1</v></c></row>',
+                     '<row><c t="inlineStr"><is><t>x</t></is></c><c t="str"><v></v></c></row>'])
+    cells = workbooks.workbook_cells(spark, path).select("row", "col", "value").collect()
+    assert [tuple(c) for c in cells] == [(0, 0, "npi"), (0, 2, "tier"), (1, 0, "12"), (1, 2, "TRUE"), (2, 0, "x"), (2, 1, "")]
+
+
+def test_large_sheets_are_read_in_little_memory(tmp_path):
+    def peak(rows):
+        path = tmp_path / f"{rows}.xlsx"
+        _workbook(path, (f'<row r="{i + 1}"><c r="A{i + 1}"><v>{i}</v></c><c r="B{i + 1}"><v>{-i}</v></c></row>' for i in range(rows)))
+        content = path.read_bytes()
+        tracemalloc.start()
+        cells = sum(1 for _ in workbooks.decode_workbook(content))
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert cells == 2 * rows
+        return most - len(content)
+    assert peak(40_000) < peak(2_000) + 500_000

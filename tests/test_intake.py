@@ -204,3 +204,34 @@ def test_layout_sheet_rules(spark):
     assert list(out["novartis", 0]) == [name for name, _ in ly.CLIENT_LAYOUTS["novartis"]]
     assert list(out["sanofi", 1]) == list(out["other", 1]) == agency
     assert out["other", 0] == {"city": "city"}
+
+
+OWN_FIELDS = {
+    "amgen": {"cma_id": "c:cma_id", "primary_keycode": "c:primary_keycode", "me_number": "me", "npi_number": "npi",
+              "first_name": "first_name", "last_name": "last_name", "address1": "address1", "city": "city",
+              "state_cd": "state_code", "zip": "zip", "email_address": "c:email_address"},
+    "biogen": {"VEEVA_NETWORK_ID": "c:vnid"},
+    "merck": {"Customer_id": "c:customer_id", "Campaign_id": "c:campaign_id", "Wave_id": "c:wave_id",
+              "Tactic_id": "c:tactic_id", "Product_id": "c:product_id"},
+    "sanofi": {"cct_id": "c:cct_id", "npi_number": "npi", "finder_number": "c:finder_number", "me_number": "me",
+               "first_name": "first_name", "middle_name": "c:middle_name", "last_name": "last_name", "address1": "address1",
+               "city": "city", "state": "state_code", "zip": "zip", "country": "c:country",
+               "email_address": "c:email_address", "keycode": "c:keycode", "brand": "c:brand", "tactic": "c:tactic",
+               "vendor": "c:vendor"},
+}
+
+
+@pytest.mark.parametrize("client", OWN_FIELDS)
+def test_client_files_carry_each_field_in_order(spark, client):
+    """Made-up rows whose every value names its column: list columns as such, the client's own with ``c:`` before."""
+    columns = ["npi", "me", "first_name", "last_name", "zip", "address1", "city", "state_code"]
+    list_rows = spark.createDataFrame([(1, 1, 1, *columns, None, None, None, None)],
+                                      "row_id long, file_id long, line_no int, " + ", ".join(
+                                          f"{c} string" for c in [*columns, "client_id", "segment1", "specialty", "tier"]))
+    own = {v.removeprefix("c:") for v in OWN_FIELDS[client].values() if v.startswith("c:")}
+    cells = spark.createDataFrame([(1, name.upper(), f"c:{name}") for name in own], "row_id long, header string, value string")
+    matched = list_rows.selectExpr("*", "5L AS campaign_id", "7L AS userid", "'m' AS member_npi", "'client' AS layout",
+                                   f"'{client.title()}' AS manufacturer")
+    got = ly.layout_by_sheet(matched, ly.standard_layout_sheet(spark), list_rows, cells, ["city"]).orderBy("position").collect()
+    assert [(r.field, r.value) for r in got] == list(OWN_FIELDS[client].items())
+    assert {r.layout for r in got} == {"client"}

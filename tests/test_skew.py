@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
+
+from pyspark.sql import functions as F
 
 from reachlist.operators import addons as ad
 from reachlist.operators import match as m
+from reachlist.operators.report import rank_distinct
 
 
 def test_hot_list_key_matches_exactly(spark):
@@ -133,3 +137,19 @@ def test_repeated_suppression_keys_name_each_member_once(spark):
     plan = suppressed_members(files, rows, members)._jdf.queryExecution().executedPlan().toString()
     # Keys are made distinct per campaign before they meet the members.
     assert "HashAggregate(keys=[campaign_id" in plan
+
+
+def test_ranks_of_values_that_begin_alike_are_shared_out(spark):
+    values = [f"https://example.org/list/{i * 7919 % 20011:05d}" for i in range(20_000)] + ["é", "Z", "a"]
+    rows = spark.createDataFrame([(1, v) for v in values] + [(2, "b"), (2, "B")], "g long, value string")
+    as_if_large = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    for name, value in as_if_large.items():
+        spark.conf.set(name, value)
+    try:
+        got = rank_distinct(rows, "g", "value").withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for name in as_if_large:
+            spark.conf.unset(name)
+    assert {r.value: r["rank"] for r in got if r.g == 1} == {v: i for i, v in enumerate(sorted(values))}
+    assert {r.value: r["rank"] for r in got if r.g == 2} == {"B": 0, "b": 1}
+    assert max(Counter(r.task for r in got).values()) < len(values) * 0.6
