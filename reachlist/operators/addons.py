@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reachlist.functions.terms import split_terms
-from reachlist.operators.joins import BROADCAST_MAX_ROWS, broadcast_if_small
+from reachlist.operators.joins import BROADCAST_MAX_BYTES, broadcast_if_small, total_bytes
 from reachlist.operators.terms import DEFAULT_PERIOD_DAYS, request_criteria
 from reachlist.session import materialize
 
@@ -38,7 +38,7 @@ def lookup_criteria(requests: DataFrame, campaigns: DataFrame, drug_vocab: DataF
     terms = (bda.select("addon_id", F.coalesce("by_class", F.lit(False)).alias("by_class"),
                         F.explode(split_terms("drugs")).alias("term"))
              .select("addon_id", "by_class", drug_key("term").alias("drug_key")))
-    # The vocabulary is broadcast once its row count is checked.
+    # The vocabulary is broadcast once its size is checked.
     vocab = broadcast_if_small(drug_vocab.select(drug_key("drug").alias("vkey"), "therapy_class"))
     classes = (terms.where("by_class").join(vocab.where(F.col("therapy_class").isNotNull()),
                                            F.col("drug_key") == F.col("vkey"))
@@ -78,9 +78,9 @@ def lookup_windows(criteria: DataFrame) -> LookupWindows:
               .withColumn("block", F.explode(F.sequence("from", "to")))
               .withColumn("whole", (F.col("block") > F.col("from")) & (F.col("block") < F.col("to"))).drop("from", "to"))
     uneven = [F.when(F.col(c) != F.to_date(c), F.to_date(c)) for c in ("start", "end")]
-    stats = pieces.agg(F.count("*").alias("n"), F.min("start").cast("string").alias("first"), F.max("end").cast("string").alias("last"),
+    stats = pieces.agg(total_bytes(pieces).alias("size"), F.min("start").cast("string").alias("first"), F.max("end").cast("string").alias("last"),
                        F.array_union(*[F.collect_set(day) for day in uneven]).alias("days"), F.max("whole").alias("whole")).first()
-    small = stats["n"] <= BROADCAST_MAX_ROWS
+    small = stats["size"] <= BROADCAST_MAX_BYTES
     drugs = criteria.select("drug_key")
     return LookupWindows(F.broadcast(pieces) if small else pieces, F.broadcast(drugs) if small else drugs,
                          stats["first"], stats["last"], stats["days"], bool(stats["whole"]))

@@ -12,6 +12,7 @@ from pyspark.sql import Row
 
 from reachlist.functions.terms import split_terms
 from reachlist.operators.addons import lookup_counts
+from reachlist.operators.joins import broadcast_if_small
 from reachlist.operators.terms import request_specialties, specialty_lists
 from reachlist.plans import addons as q
 from reachlist.plans import matching
@@ -211,3 +212,11 @@ def test_specialty_requests_join_on_occupation_and_specialty(spark, sf001):
     # Requests naming specialties meet members on both columns, so a popular occupation's
     # members are not paired with requests that want other specialties.
     assert re.search(r"Join \[occupation#\d+, specialty#\d+\], \[occupation#\d+, specialty#\d+\]", plan)
+
+
+def test_broadcasts_depend_on_bytes(spark):
+    """Few long rows are too large where many short ones are not."""
+    def hinted(df):
+        return "ResolvedHint" in broadcast_if_small(df, max_bytes=10_000)._jdf.queryExecution().analyzed().toString()
+    assert hinted(spark.range(500)) and hinted(spark.range(0))
+    assert not hinted(spark.range(2).selectExpr("repeat('x', 6000) AS text"))
