@@ -6,9 +6,10 @@ redelivery is dropped on arrival and no micro-batch reads what earlier ones stor
 window of its own ``looked_up_at``, so a row that arrives months late still counts where it belongs; no
 watermark drops it.
 
-Each micro-batch writes the counts that it adds under ``counts/batch=<id>``.  A replayed one starts from the
-state before it and rewrites its own folder with the same rows, so a stop and restart neither loses nor
-repeats a lookup.  The counts are the sum over all batches.
+Each micro-batch writes the daily totals per member and drug that it adds under ``totals/batch=<id>``.  A
+replayed one starts from the state before it and rewrites its own folder with the same rows, so a stop and restart
+neither loses nor repeats a lookup.  Requests meet the sum over all batches when the counts are read: a lookup
+counts for very many requests, and so stored counts would outgrow the log.
 
 The state has one small row per lookup of a wanted drug.  For a long log, let it lie on the executors' disks:
 sessions of `reachlist.session.build_session` do.
@@ -23,6 +24,8 @@ from pyspark.sql.streaming import StreamingQuery
 from reachlist.operators.addons import (
     LookupWindows,
     count_lookups,
+    counting_tasks,
+    daily_totals,
     lookup_criteria,
     lookup_windows,
     wanted_lookups,
@@ -30,8 +33,9 @@ from reachlist.operators.addons import (
 
 
 def store_counts(batch: DataFrame, windows: LookupWindows, state_dir: str, batch_id: int) -> None:
-    """Store the counts that one micro-batch of new lookups adds."""
-    count_lookups(batch, windows).write.mode("overwrite").parquet(f"{state_dir}/counts/batch={batch_id}")
+    """Store what one micro-batch of new lookups adds to the counts, and the criteria that it was read for."""
+    windows.criteria.write.mode("overwrite").parquet(f"{state_dir}/criteria/batch={batch_id}")
+    daily_totals(batch, windows).write.mode("overwrite").parquet(f"{state_dir}/totals/batch={batch_id}")
 
 
 def start_lookup_stream(spark: SparkSession, landing_dir: str, schema, requests: DataFrame,
@@ -56,5 +60,8 @@ def start_lookup_stream(spark: SparkSession, landing_dir: str, schema, requests:
 
 def streamed_counts(spark: SparkSession, state_dir: str) -> DataFrame:
     """``addon_id, userid, n_lookups`` over every lookup counted so far."""
-    counts = spark.read.option("basePath", f"{state_dir}/counts").parquet(f"{state_dir}/counts")
-    return counts.groupBy("addon_id", "userid").agg(F.sum("n_lookups").alias("n_lookups"))
+    criteria, stored = (spark.read.option("basePath", f"{state_dir}/{name}").parquet(f"{state_dir}/{name}").drop("batch")
+                        for name in ("criteria", "totals"))
+    windows = lookup_windows(criteria.distinct())
+    totals = stored.groupBy("userid", "drug_key", "at").agg(F.sum("n").alias("n"))
+    return count_lookups(totals, windows, counting_tasks(stored, windows))

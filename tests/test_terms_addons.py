@@ -220,3 +220,28 @@ def test_broadcasts_depend_on_bytes(spark):
         return "ResolvedHint" in broadcast_if_small(df, max_bytes=10_000)._jdf.queryExecution().analyzed().toString()
     assert hinted(spark.range(500)) and hinted(spark.range(0))
     assert not hinted(spark.range(2).selectExpr("repeat('x', 6000) AS text"))
+
+
+def _above(df, join):
+    """The executed plan from the result down to ``join``."""
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert join in plan
+    return plan.split(join)[0]
+
+
+def test_specialty_addon_members_stay_where_they_are_found(spark, sf001):
+    assert "Exchange" not in _above(q.specialty_addon(spark, sf001), "Join [occupation#")
+
+
+@pytest.mark.parametrize("query", [q.lookup_counts, q.behavior_addon])
+def test_lookup_counts_are_added_up_where_they_arise(spark, sf001, query):
+    assert "Exchange" not in _above(query(spark, sf001), "explode(addons#")
+
+
+@pytest.mark.parametrize("query", [q.addon_summary, q.behavior_addon_sizes, q.extend_prior_match])
+def test_addon_members_are_not_joined_with_other_audiences(spark, sf001, query):
+    df = query(spark, sf001)
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert not re.search(r"Join \[campaign_id#\w+, userid#\w+\]", plan)
