@@ -15,7 +15,7 @@ from reachlist.operators.addons import lookup_counts
 from reachlist.operators.joins import broadcast_if_small
 from reachlist.operators.terms import request_specialties, specialty_lists
 from reachlist.plans import addons as q
-from reachlist.plans import matching
+from reachlist.plans import jobs, matching
 from tests.conftest import assert_same, sf_dir
 
 CASES = [
@@ -239,7 +239,7 @@ def test_lookup_counts_are_added_up_where_they_arise(spark, sf001, query):
     assert "Exchange" not in _above(query(spark, sf001), "explode(addons#")
 
 
-@pytest.mark.parametrize("query", [q.addon_summary, q.behavior_addon_sizes, q.extend_prior_match])
+@pytest.mark.parametrize("query", [q.addon_summary, q.behavior_addon_sizes, q.extend_prior_match, jobs.suppress_scoped])
 def test_addon_members_are_not_joined_with_other_audiences(spark, sf001, query):
     df = query(spark, sf001)
     df.collect()
