@@ -2,8 +2,8 @@
 
 The lookup log is by far the largest table.  It is scanned once for all behavioural requests, with their
 overall time window as a pushed-down range filter, and only lookups of drugs that some request wants are
-shuffled.  Redeliveries are removed on ``lookup_id``, a well-spread key.  What is left is added up per member,
-drug and day, so a very heavy account has a bounded number of rows a drug.
+shuffled, once: all lookups of a member go to one task.  There redeliveries, which name the same member, are removed,
+and what is left is added up per drug and day, so a very heavy account has a bounded number of rows a drug.
 
 Requests meet these totals by drug and block of days, never by drug alone: a lookup is not compared with
 requests for other times.  Blocks that lie whole in a request's window count by their own total.
@@ -100,23 +100,25 @@ def lookup_windows(criteria: DataFrame) -> LookupWindows:
 
 
 def wanted_lookups(lookups: DataFrame, windows: LookupWindows) -> DataFrame:
-    """``lookup_id, userid, looked_up_at, drug_key`` of lookups that a request may count, redeliveries included."""
+    """``lookup_id, userid, at, drug_key`` of lookups that a request may count, redeliveries included.
+
+    Windows begin and end at midnight, but for those on uneven days.  So ``at`` is noon for a day's other lookups.
+    """
     log = lookups.where(F.col("userid").isNotNull() & F.col("drug").isNotNull())
     if windows.first is not None:
         kind = lookups.schema["looked_up_at"].dataType
         log = log.where((F.col("looked_up_at") > F.lit(windows.first).cast(kind)) & (F.col("looked_up_at") < F.lit(windows.last).cast(kind)))
-    return (log.select("lookup_id", "userid", "looked_up_at", drug_key("drug").alias("drug_key"))
+    at, day = F.col("looked_up_at"), F.to_date("looked_up_at")
+    midnight = day.cast(log.schema["looked_up_at"].dataType)
+    exact = (at == midnight) | day.isin(windows.uneven_days)
+    return (log.select("lookup_id", "userid", F.when(exact, at).otherwise(midnight + F.expr("interval 12 hours")).alias("at"),
+                       drug_key("drug").alias("drug_key"))
             .join(windows.drugs, "drug_key", "left_semi"))
 
 
-def daily_totals(log: DataFrame, windows: LookupWindows) -> DataFrame:
+def daily_totals(log: DataFrame) -> DataFrame:
     """``userid, drug_key, at, n`` from :func:`wanted_lookups` without redeliveries."""
-    at, day = F.col("looked_up_at"), F.to_date("looked_up_at")
-    midnight = day.cast(log.schema["looked_up_at"].dataType)
-    # Windows begin and end at midnight, but for those on uneven days.  So noon stands for a day's other lookups.
-    exact = (at == midnight) | day.isin(windows.uneven_days)
-    return (log.select("userid", "drug_key", F.when(exact, at).otherwise(midnight + F.expr("interval 12 hours")).alias("at"))
-            .groupBy("userid", "drug_key", "at").agg(F.count("*").alias("n")))
+    return log.groupBy("userid", "drug_key", "at").agg(F.count("*").alias("n"))
 
 
 def counting_tasks(drug_times: DataFrame, windows: LookupWindows) -> int:
@@ -127,20 +129,25 @@ def counting_tasks(drug_times: DataFrame, windows: LookupWindows) -> int:
     asked = windows.pieces.select("drug_key", "block", F.size("addons").alias("asked"))
     pairs = (drug_times.groupBy("drug_key", _block(F.col("at")).alias("block")).agg(F.sum("n").alias("n"))
              .join(asked, ["drug_key", "block"]).agg(F.sum(F.col("n").cast("double") * F.col("asked"))).first()[0] or 0)
-    return max(drug_times.sparkSession.sparkContext.defaultParallelism, int(pairs // HITS_PER_TASK) + 1)
+    # With fewer partitions than other tables have, a join with these would deal the lookups again.
+    spark = drug_times.sparkSession
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")), int(pairs // HITS_PER_TASK) + 1)
 
 
-def lookup_hits(totals: DataFrame, windows: LookupWindows, tasks: int, people: DataFrame | None = None) -> DataFrame:
+def lookup_hits(totals: DataFrame, windows: LookupWindows, people: DataFrame | None = None) -> DataFrame:
     """``addon_id, userid, n``, and the columns of ``people``, for the :func:`daily_totals` that each request counts.
 
-    All totals of a member lie in one of ``tasks`` tasks before they meet the requests.  There are far more
-    pairs of member and request than lookups, and so they can be added up where they arise.
+    ``totals`` are dealt by ``userid``, into :func:`counting_tasks`.  There are far more pairs of member and
+    request than lookups, and so they can be added up where they arise.
     """
-    rows = totals.withColumn("block", _block(F.col("at"))).withColumn("whole", F.lit(False))
+    rows = totals.withColumn("block", _block(F.col("at")))
     if windows.whole_blocks:
-        blocks = rows.groupBy("userid", "drug_key", "block").agg(F.sum("n").alias("n"), F.max("at").alias("at"))
-        rows = rows.unionByName(blocks.withColumn("whole", F.lit(True)))
-    rows = rows.repartition(tasks, "userid")
+        # A total counts by itself and in its block's.  Both come from one pass, so a member's rows stay in their task.
+        rows = (rows.withColumn("whole", F.explode(F.array(F.lit(False), F.lit(True))))
+                .groupBy("userid", "drug_key", "block", "whole", F.when(~F.col("whole"), F.col("at")).alias("at"))
+                .agg(F.sum("n").alias("n")))
+    else:
+        rows = rows.withColumn("whole", F.lit(False))
     if people is not None:
         rows = rows.join(people, "userid")
     return (rows.join(windows.pieces, ["drug_key", "block", "whole"]).withColumn("addon_id", F.explode("addons"))
@@ -149,23 +156,22 @@ def lookup_hits(totals: DataFrame, windows: LookupWindows, tasks: int, people: D
             .drop("whole", "at", "start", "end"))
 
 
-def count_lookups(totals: DataFrame, windows: LookupWindows, tasks: int) -> DataFrame:
-    """``addon_id, userid, n_lookups`` from :func:`daily_totals`."""
-    return lookup_hits(totals, windows, tasks).groupBy("addon_id", "userid").agg(F.sum("n").alias("n_lookups"))
+def count_lookups(totals: DataFrame, windows: LookupWindows) -> DataFrame:
+    """``addon_id, userid, n_lookups`` from :func:`daily_totals` as :func:`lookup_hits` takes them."""
+    return lookup_hits(totals, windows).groupBy("addon_id", "userid").agg(F.sum("n").alias("n_lookups"))
 
 
-def _dealt_totals(lookups: DataFrame, windows: LookupWindows) -> tuple[DataFrame, int]:
+def _dealt_totals(lookups: DataFrame, windows: LookupWindows) -> DataFrame:
     log = wanted_lookups(lookups, windows)
-    tasks = counting_tasks(log.select("drug_key", F.col("looked_up_at").alias("at"), F.lit(1).alias("n")), windows)
-    return daily_totals(log.dropDuplicates(["lookup_id"]), windows), tasks
+    tasks = counting_tasks(log.select("drug_key", "at", F.lit(1).alias("n")), windows)
+    return daily_totals(log.repartition(tasks, "userid").dropDuplicates(["lookup_id", "userid"]))
 
 
 def lookup_counts(requests: DataFrame, campaigns: DataFrame, drug_vocab: DataFrame,
                   lookups: DataFrame) -> DataFrame:
     """``addon_id, userid, n_lookups``: distinct qualifying lookups per request and member."""
     windows = lookup_windows(lookup_criteria(requests, campaigns, drug_vocab))
-    totals, tasks = _dealt_totals(lookups, windows)
-    return count_lookups(totals, windows, tasks)
+    return count_lookups(_dealt_totals(lookups, windows), windows)
 
 
 ANY_SPECIALTY = ""
@@ -257,7 +263,7 @@ def behavior_addon(requests: DataFrame, campaigns: DataFrame, lookups: DataFrame
     the same campaign.  ``on_list``, ``grants`` and ``audience`` are those of :func:`specialty_addon`.
     """
     windows = lookup_windows(lookup_criteria(requests, campaigns, drug_vocab))
-    totals, tasks = _dealt_totals(lookups, windows)
+    totals = _dealt_totals(lookups, windows)
     # A member who is not on the client list is in a specialty add-on when its rules choose them.
     chosen = F.collect_set(F.struct("occupation", "specialty")).alias("sda_rules")
     sda = specialty_rules(requests, specialty_vocab).groupBy("campaign_id").agg(chosen)
@@ -270,7 +276,7 @@ def behavior_addon(requests: DataFrame, campaigns: DataFrame, lookups: DataFrame
     in_sda = F.exists("sda_rules", lambda r: (r["occupation"] == F.col("occupation")) & (
         (r["specialty"] == ANY_SPECIALTY) | F.coalesce(r["specialty"] == _specialty_key("specialty"), F.lit(False))))
     marks = [] if audience is None else ["in_audience"]
-    return (lookup_hits(totals, windows, tasks, candidate_members(members, on_list, grants, audience)).join(crit, "addon_id")
+    return (lookup_hits(totals, windows, candidate_members(members, on_list, grants, audience)).join(crit, "addon_id")
             .where(_holds("occupation_list", "occupation") & (F.col("any_specialty") | _holds("specialty_list", "specialty")))
             .where(_allowed() & ~F.coalesce(in_sda, F.lit(False)))
             .withColumn("in_audience", _holds("matched_by", "campaign_id"))

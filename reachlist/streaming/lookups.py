@@ -35,7 +35,7 @@ from reachlist.operators.addons import (
 def store_counts(batch: DataFrame, windows: LookupWindows, state_dir: str, batch_id: int) -> None:
     """Store what one micro-batch of new lookups adds to the counts, and the criteria that it was read for."""
     windows.criteria.write.mode("overwrite").parquet(f"{state_dir}/criteria/batch={batch_id}")
-    daily_totals(batch, windows).write.mode("overwrite").parquet(f"{state_dir}/totals/batch={batch_id}")
+    daily_totals(batch).write.mode("overwrite").parquet(f"{state_dir}/totals/batch={batch_id}")
 
 
 def start_lookup_stream(spark: SparkSession, landing_dir: str, schema, requests: DataFrame,
@@ -63,5 +63,5 @@ def streamed_counts(spark: SparkSession, state_dir: str) -> DataFrame:
     criteria, stored = (spark.read.option("basePath", f"{state_dir}/{name}").parquet(f"{state_dir}/{name}").drop("batch")
                         for name in ("criteria", "totals"))
     windows = lookup_windows(criteria.distinct())
-    totals = stored.groupBy("userid", "drug_key", "at").agg(F.sum("n").alias("n"))
-    return count_lookups(totals, windows, counting_tasks(stored, windows))
+    dealt = stored.repartition(counting_tasks(stored, windows), "userid")
+    return count_lookups(dealt.groupBy("userid", "drug_key", "at").agg(F.sum("n").alias("n")), windows)
