@@ -243,8 +243,7 @@ def test_lookups_are_shuffled_once(spark, sf001):
     df = q.lookup_counts(spark, sf001)
     df.collect()
     plan = df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
-    # The other exchange deals the few drugs that requests name.
-    assert sorted(re.findall(r"Exchange hashpartitioning\((\w+)", plan)) == ["drug_key", "userid"]
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["userid"]
 
 
 @pytest.mark.parametrize("query", [q.addon_summary, q.behavior_addon_sizes, q.extend_prior_match, jobs.suppress_scoped])
